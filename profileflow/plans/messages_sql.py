@@ -171,7 +171,7 @@ FROM cls
 
 DISTINCT_USERS_BY_NATIONALITY_SQL = MESSAGE_FIELDS_SQL + """
 , latest AS (
-    SELECT email, arg_max(nat, (insertion_timestamp, seq)) AS nat
+    SELECT email, arg_max_null(nat, (insertion_timestamp, seq)) AS nat
     FROM cls WHERE reject_reason IS NULL GROUP BY email
 )
 SELECT nat, count(*) AS users FROM latest WHERE nat IS NOT NULL GROUP BY nat

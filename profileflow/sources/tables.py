@@ -35,12 +35,27 @@ def read_analytics_docs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ANALYTICS_DOC_SCHEMA).parquet(path)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
+
+    Profile payloads are parsed, validated and encrypted row by row, which is CPU-bound. A
+    large landed topic has many Parquet row groups and is read in parallel as it is; a small
+    one may be a single row group, which Spark reads in one task. Only then are the rows
+    dealt round-robin to one partition per core (even under key skew); otherwise the scan
+    is left untouched and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(tables_dir, MESSAGES))
+    return spread_for_cpu(read_messages(spark, table_path(tables_dir, MESSAGES)))
 
 
 def responses_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_responses(spark, table_path(tables_dir, RESPONSES))
+    return spread_for_cpu(read_responses(spark, table_path(tables_dir, RESPONSES)))
 
 
 def analytics_docs_in(spark: SparkSession, tables_dir: str) -> DataFrame:
