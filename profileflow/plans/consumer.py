@@ -37,6 +37,7 @@ class ConsumerOutput:
     analytics: str
     rejects: str
     fanout: str
+    latest: str
 
 
 def write_curated(
@@ -44,14 +45,22 @@ def write_curated(
     curated: DataFrame,
     out: ConsumerOutput,
     load_id: str,
+    maintain_latest: bool = False,
 ) -> None:
-    """Fan one curated load out to the three stores, history first."""
+    """Fan one curated load out to the stores, history first.
+
+    Each write is idempotent for a given load, so a load written again after a failure
+    (a replayed micro-batch) leaves every table as one successful write would.
+    """
     curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.upsert_history(spark, out.history, P.history_rows(curated))
+        history_rows = P.history_rows(curated)
+        store.upsert_history(spark, out.history, history_rows)
         store.write_load(P.analytics_rows(curated), out.analytics, load_id)
         store.write_load(P.rejects(curated), out.rejects, load_id)
         store.write_load(_fanout_log(curated), out.fanout, load_id)
+        if maintain_latest:
+            store.upsert_latest(spark, out.latest, history_rows)
     finally:
         curated.unpersist()
 
@@ -66,7 +75,12 @@ def _fanout_log(curated: DataFrame) -> DataFrame:
 def output_at(root: str) -> ConsumerOutput:
     paths = store.table_paths(root)
     return ConsumerOutput(
-        root, paths["history"], paths["analytics"], paths["rejects"], paths["fanout"]
+        root,
+        paths["history"],
+        paths["analytics"],
+        paths["rejects"],
+        paths["fanout"],
+        paths["latest"],
     )
 
 
@@ -150,15 +164,20 @@ def _one_row(counts: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def ingest_counts(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
-    """Messages received, accepted (one analytics document each), rejected, and history rows."""
-    out = consumer_tables(spark, tables_dir, key)
+def counts_of(spark: SparkSession, out: ConsumerOutput) -> DataFrame:
+    """Received, accepted, rejected and history rows of a consumer output, from its logs.
+
+    Reads the per-load delivery log and the reject table; the history row count comes
+    from Parquet footers, without reading history rows.
+    """
     counts = (
-        _count(store.read_analytics(spark, out.analytics), "accepted")
+        store.read_fanout(spark, out.fanout)
+        .where(F.col("store") == "analytics")
+        .agg(F.lit("accepted").alias("what"), F.sum("messages").alias("n"))
         .unionByName(_count(store.read_rejects(spark, out.rejects), "rejected"))
-        .unionByName(_count(store.read_history(spark, out.history), "history_rows"))
+        .unionByName(_count(store.read_history(spark, out.history).select(), "history_rows"))
     )
-    row = _one_row(counts, ["accepted", "rejected", "history_rows"])
+    row = _one_row(counts, ["accepted", "rejected", "history_rows"]).fillna(0)
     return row.select(
         (F.col("accepted") + F.col("rejected")).alias("received"),
         "accepted",
@@ -167,6 +186,11 @@ def ingest_counts(spark: SparkSession, tables_dir: str, key: bytes | None = None
     )
 
 
+def ingest_counts(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Messages received, accepted (one analytics document each), rejected, and history rows."""
+    return counts_of(spark, consumer_tables(spark, tables_dir, key))
+
+
 def fan_out(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
     """Rows stored and accepted messages delivered, per store, for one consumer run."""
     out = consumer_tables(spark, tables_dir, key)

@@ -21,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from profileflow.operators.history import INGEST_DATE, resolve_keys, with_ingest_date
 from profileflow.schemas import ANALYTICS_COLUMNS, HISTORY_COLUMNS
@@ -106,15 +107,17 @@ def read_fanout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_history_partitions(rows: DataFrame, path: str) -> None:
-    """Write rows into their date partitions, one file per date where sizes allow.
+    """Write rows into their date partitions with few files per date.
 
-    ``rebalance`` on the date lets adaptive execution merge small partitions and split a
-    date that is too large for one task, so the table neither fills with one small file per
-    task and date nor funnels a busy day through one task.
+    Range partitioning on (date, email) gives each task a contiguous run of dates, so the
+    table does not fill with one small file per task and date; the sampled range bounds
+    split a busy day over several tasks by email, so no day funnels through one task.
+    Inside each file rows are clustered by email, newest first, which keeps Parquet
+    row-group statistics selective for lookups by email.
     """
     (
         rows.select(*HISTORY_COLUMNS, "seq", INGEST_DATE)
-        .hint("rebalance", INGEST_DATE)
+        .repartitionByRange(INGEST_DATE, "email")
         .sortWithinPartitions(INGEST_DATE, "email", F.col("insertion_timestamp").desc())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -152,6 +155,46 @@ def _remove_own_dir(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
+LATEST_BUCKET = "email_bucket"
+
+
+def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int = 16) -> None:
+    """Keep, per email, the version with the greatest (insertion_timestamp, seq).
+
+    The table is partitioned by a hash bucket of the email; a load reads and rewrites only
+    the buckets its users fall in. A stored row is replaced only by a newer version, so a
+    late message never displaces a newer one and a replayed load changes nothing.
+    """
+    new = newest_per_email(
+        rows.select(*HISTORY_COLUMNS, "seq").withColumn(
+            LATEST_BUCKET, F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int")
+        )
+    )
+    if _exists(spark, path):
+        touched = new.select(LATEST_BUCKET).distinct()
+        stored = spark.read.parquet(path).join(touched, LATEST_BUCKET, "left_semi")
+        merged = newest_per_email(stored.unionByName(new))
+        staging = fresh_output_dir(spark, "latest-merge")
+        merged.write.mode("errorifexists").parquet(staging)
+        merged = spark.read.parquet(staging)
+    else:
+        staging, merged = None, new
+    (
+        merged.repartition(LATEST_BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LATEST_BUCKET)
+        .parquet(path)
+    )
+    if staging:
+        _remove_own_dir(spark, staging)
+
+
+def newest_per_email(rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy("email").orderBy(F.col("insertion_timestamp").desc(), F.col("seq").desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
     """Write one load of an append-only table, replacing that load if it was written before."""
     (
@@ -164,5 +207,5 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
 
 
 def table_paths(root: str) -> dict[str, str]:
-    """Locations of the three tables below an output root."""
-    return {name: os.path.join(root, name) for name in ("history", "analytics", "rejects", "fanout")}
+    """Locations of the stored tables below an output root."""
+    return {name: os.path.join(root, name) for name in ("history", "analytics", "rejects", "fanout", "latest")}

@@ -62,6 +62,22 @@ def analytics_docs_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_analytics_docs(spark, table_path(tables_dir, ANALYTICS_DOCS))
 
 
+def _stream_files(
+    spark: SparkSession, schema, path: str, max_files_per_trigger: int | None
+) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(jpath):
+        # A stream source watches a folder: watch the file's folder for this name only.
+        reader = reader.option("pathGlobFilter", jpath.getName())
+        path = str(jpath.getParent())
+    return reader.parquet(path)
+
+
 def stream_messages(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -70,17 +86,11 @@ def stream_messages(
     Progress (which files were taken) lives in the query's checkpoint, so a restart
     resumes where the last run stopped.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return _stream_files(spark, MESSAGE_SCHEMA, path, max_files_per_trigger)
 
 
 def stream_responses(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Landed API responses read as a stream of new files, with the declared schema."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return _stream_files(spark, RESPONSE_SCHEMA, path, max_files_per_trigger)
