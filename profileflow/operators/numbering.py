@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from profileflow.session import checkpoint_root
+
 _PID = "_range_id"
 _LOCAL = "_range_row"
 
@@ -32,6 +34,7 @@ def number_rows(
     ``order`` should be a total order (break ties with a unique column) for a stable result.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(

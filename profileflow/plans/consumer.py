@@ -203,3 +203,32 @@ def fan_out(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> D
     return rows.select(F.col("what").alias("store"), F.col("n").alias("rows")).join(
         sent, "store"
     ).select("store", "rows", F.col("messages").cast("long"))
+
+
+def history_upsert_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    boundary: int | None = None,
+    key: bytes | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Build history from messages before ``boundary``, then merge the later load into it.
+
+    The later load inserts new keys and replaces stored keys it writes with a higher seq;
+    the merge is run twice to show it is idempotent. Without a boundary the middle of the
+    seq range is used (one small aggregate).
+    """
+    require_utc(spark)
+    k = resolve_key(spark, key)
+    messages = tables.messages_in(spark, tables_dir)
+    if boundary is None:
+        lo, hi = messages.agg(F.min("seq"), F.max("seq")).first()
+        boundary = (lo + hi) // 2 if lo is not None else 0
+    path = fresh_output_dir(spark, "merge")
+    early = messages.where(F.col("seq") < boundary)
+    late = messages.where(F.col("seq") >= boundary)
+    store.upsert_history(spark, path, P.history_rows(P.curated_profiles(early, k, as_of)))
+    late_rows = P.history_rows(P.curated_profiles(late, k, as_of))
+    store.upsert_history(spark, path, late_rows)
+    store.upsert_history(spark, path, late_rows)
+    return store.read_history(spark, path).select(*P.HISTORY_COLUMNS)

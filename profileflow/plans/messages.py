@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from profileflow.functions import derive, timestamps
 from profileflow.operators import profiles as P
+from profileflow.operators.reports import rank_by_count
 from profileflow.session import require_utc, resolve_key
 from profileflow.sources import tables
 
@@ -194,3 +195,15 @@ def minimise_analytics(
     """Each accepted message as a reduced analytics document (no email, phone or cell)."""
     k = resolve_key(spark, key)
     return P.analytics_rows(P.curated_profiles(_messages(spark, tables_dir), k, as_of))
+
+
+def nationality_ranking(messages: DataFrame) -> DataFrame:
+    """Accepted messages per non-NULL nationality, ranked by count then nationality."""
+    accepted = P.accepted(P.plain_profiles(messages)).select("seq", "nat")
+    counts = (
+        P.dedupe_by_seq(accepted)
+        .where(F.col("nat").isNotNull())
+        .groupBy("nat")
+        .agg(F.count("*").alias("users"))
+    )
+    return rank_by_count(counts, "nat", "users")

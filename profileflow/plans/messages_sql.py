@@ -182,3 +182,35 @@ SELECT email, count(DISTINCT insertion_timestamp) AS versions,
        min(insertion_timestamp) AS first_seen, max(insertion_timestamp) AS last_seen
 FROM cls WHERE reject_reason IS NULL GROUP BY email
 """
+
+STREAM_NATIONALITY_COUNTS_SQL = MESSAGE_FIELDS_SQL + """
+SELECT nat, count(*) AS users FROM cls
+WHERE reject_reason IS NULL AND nat IS NOT NULL GROUP BY nat
+"""
+
+STREAM_AVERAGE_AGE_SQL = MESSAGE_FIELDS_SQL + """
+SELECT avg(2024 - year(dob_date)) AS average_age, count(*) AS messages
+FROM cls WHERE reject_reason IS NULL
+"""
+
+STREAM_TOP_EMAIL_DOMAINS_SQL = MESSAGE_FIELDS_SQL + """
+, d AS (
+    SELECT lower(regexp_extract(email, '@([^@]*)$', 1)) AS email_domain FROM cls
+    WHERE reject_reason IS NULL AND contains(email, '@') AND regexp_extract(email, '@([^@]*)$', 1) <> ''
+)
+SELECT email_domain, messages, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT email_domain, count(*) AS messages,
+           row_number() OVER (ORDER BY count(*) DESC, email_domain ASC) AS rank
+    FROM d GROUP BY email_domain
+) WHERE rank <= 10
+"""
+
+FAN_OUT_SQL = MESSAGE_FIELDS_SQL + """
+SELECT 'history' AS store,
+       (SELECT count(*) FROM (SELECT DISTINCT email, insertion_timestamp FROM cls
+                              WHERE reject_reason IS NULL)) AS rows,
+       count(*) AS messages
+FROM cls WHERE reject_reason IS NULL
+UNION ALL
+SELECT 'analytics', count(*), count(*) FROM cls WHERE reject_reason IS NULL
+"""

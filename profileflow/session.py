@@ -9,12 +9,16 @@ Written tables go below the shared folder the cluster names in
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 # Session setting holding the 16-byte column key as hex, for callers that do not pass one.
 KEY_CONF = "spark.profileflow.pii.key"
+# Environment variable holding the key as hex, read when neither argument nor setting gives one.
+KEY_ENV = "PROFILEFLOW_PII_KEY"
 
 # Hides binary literals (such as a key) from plans, event logs and error messages.
 REDACTION_REGEX = "(?i)0x[0-9A-F]{16,}|X'[0-9A-F]{16,}'"
@@ -52,14 +56,22 @@ def require_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster it must be set (a machine-local folder is not visible to executors). Only
+    a local-mode session without one, where driver and executors share the machine, gets
+    a fresh folder of its own.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; jobs write their tables below that shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; jobs write their tables below that shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="profileflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -69,11 +81,11 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def resolve_key(spark: SparkSession, key: bytes | str | None) -> bytes:
-    """The 16-byte AES key: given directly, as hex, or from the session setting."""
+    """The 16-byte AES key: given directly, as hex, or from the session setting or environment."""
     if key is None:
-        key = spark.conf.get(KEY_CONF, None)
+        key = spark.conf.get(KEY_CONF, None) or os.environ.get(KEY_ENV)
         if key is None:
-            raise ValueError(f"no encryption key given and {KEY_CONF} is not set")
+            raise ValueError(f"no encryption key given and neither {KEY_CONF} nor {KEY_ENV} is set")
     if isinstance(key, str):
         key = bytes.fromhex(key)
     if len(key) != 16:
