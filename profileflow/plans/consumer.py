@@ -125,10 +125,12 @@ def consumer_tables(
 def curate_profiles_batch(
     spark: SparkSession, tables_dir: str, key: bytes | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Run the consumer job into a fresh output folder and return the written history."""
-    out = run_consumer_batch(
-        spark, tables.messages_in(spark, tables_dir), fresh_output_dir(spark, "consumer"), key, as_of
-    )
+    """Run the consumer job over ``tables_dir`` and return the written history.
+
+    The job's tables become the session's consumer tables for that input, so the reports
+    that follow read them instead of running the job again (a rerun would change nothing).
+    """
+    out = consumer_tables(spark, tables_dir, key, as_of)
     return store.read_history(spark, out.history).select(*P.HISTORY_COLUMNS)
 
 

@@ -4,7 +4,7 @@ Every job works in UTC: birth-date parts, ages and insertion dates are defined i
 UTC, so :func:`require_utc` pins the session zone before a plan is built.
 
 Written tables go below the shared folder the cluster names in
-``spark.checkpoint.dir``; jobs never fall back to a machine-local temporary folder.
+``spark.checkpoint.dir``; on a cluster the jobs refuse to run without it.
 """
 
 from __future__ import annotations
