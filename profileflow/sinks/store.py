@@ -2,9 +2,10 @@
 
 * **history** – partitioned by ``ingest_date`` (UTC date of the insertion time), rows
   clustered by email and newest first inside each file. Columns: the 20 history columns,
-  ``seq`` of the writing message and the partition column. Writes are upserts: only the
-  dates a load touches are rewritten (dynamic partition overwrite), merged with what they
-  held, so repeating a load leaves the table as it was.
+  ``seq`` of the writing message and the partition column. Writes are upserts: a load
+  whose keys are all new is appended; one that repeats stored keys rewrites only the dates
+  it touches (dynamic partition overwrite), merged with what they held, so repeating a
+  load leaves the table as it was.
 * **analytics** – append-only documents, one per accepted message, partitioned by
   ``load_id``. A load is rewritten as a whole when it is written again, so a replayed
   batch replaces, not repeats, its rows.
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from profileflow.operators.history import INGEST_DATE, resolve_keys, with_ingest_date
-from profileflow.schemas import ANALYTICS_COLUMNS, HISTORY_COLUMNS
+from profileflow.schemas import ANALYTICS_COLUMNS, HISTORY_COLUMNS, HISTORY_KEY
 from profileflow.session import fresh_output_dir
 
 LOAD_ID = "load_id"
@@ -106,7 +107,7 @@ def read_fanout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FANOUT_STORE_SCHEMA).parquet(path)
 
 
-def _write_history_partitions(rows: DataFrame, path: str) -> None:
+def _write_history_partitions(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows into their date partitions with few files per date.
 
     Range partitioning on (date, email) gives each task a contiguous run of dates, so the
@@ -119,7 +120,7 @@ def _write_history_partitions(rows: DataFrame, path: str) -> None:
         rows.select(*HISTORY_COLUMNS, "seq", INGEST_DATE)
         .repartitionByRange(INGEST_DATE, "email")
         .sortWithinPartitions(INGEST_DATE, "email", F.col("insertion_timestamp").desc())
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(INGEST_DATE)
         .parquet(path)
@@ -130,17 +131,30 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Merge history rows (with ``seq``) into the table at ``path``.
 
     A new key is inserted; a stored key is replaced when the new row has a higher ``seq``.
-    Only the insertion dates present in ``rows`` are read and rewritten: the stored side is
-    narrowed by a semi-join on the partition column, which Spark turns into dynamic
-    partition pruning. The merged rows are first written to a staging table below the
-    checkpoint folder, so the final overwrite never reads the files it replaces.
+
+    Keys rarely repeat, so the stored side is first probed with the load's keys, reading
+    only the key columns of the insertion dates the load touches (a semi-join on the
+    partition column, which Spark turns into dynamic partition pruning):
+
+    * no stored key repeats: the load is appended as new files (work in proportion to the
+      load, not to the dates it touches);
+    * some key repeats (versions in the same millisecond, or a load written again after a
+      failure): the touched dates are merged and rewritten. The merged rows go to a
+      staging table below the checkpoint folder first, so the overwrite never reads the
+      files it replaces.
     """
-    new = with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))
+    new = resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq")))
     if not _exists(spark, path):
-        _write_history_partitions(resolve_keys(new), path)
+        _write_history_partitions(new, path)
         return
     touched = new.select(INGEST_DATE).distinct()
     stored = read_history(spark, path).join(touched, INGEST_DATE, "left_semi")
+    repeated = stored.select(INGEST_DATE, *HISTORY_KEY).join(
+        new.select(INGEST_DATE, *HISTORY_KEY), [INGEST_DATE, *HISTORY_KEY], "left_semi"
+    )
+    if repeated.isEmpty():
+        _write_history_partitions(new, path, mode="append")
+        return
     merged = resolve_keys(stored.unionByName(new))
     staging = fresh_output_dir(spark, "history-merge")
     merged.write.mode("errorifexists").parquet(staging)
