@@ -214,3 +214,42 @@ FROM cls WHERE reject_reason IS NULL
 UNION ALL
 SELECT 'analytics', count(*), count(*) FROM cls WHERE reject_reason IS NULL
 """
+
+FLATTEN_PROFILE_SQL = MESSAGE_FIELDS_SQL + """
+SELECT seq,
+       j->>'gender' AS gender,
+       j->'name'->>'title' AS name_title,
+       j->'name'->>'first' AS name_first,
+       j->'name'->>'last' AS name_last,
+       street_number AS location_street_number,
+       j->'location'->'street'->>'name' AS location_street_name,
+       j->'location'->>'city' AS location_city,
+       j->'location'->>'state' AS location_state,
+       j->'location'->>'country' AS location_country,
+       j->'location'->>'postcode' AS location_postcode,
+       j->'location'->'coordinates'->>'latitude' AS location_coordinates_latitude,
+       j->'location'->'coordinates'->>'longitude' AS location_coordinates_longitude,
+       j->'location'->'timezone'->>'offset' AS location_timezone_offset,
+       j->'location'->'timezone'->>'description' AS location_timezone_description,
+       j->>'email' AS email,
+       j->'login'->>'uuid' AS login_uuid,
+       j->'login'->>'username' AS login_username,
+       j->'login'->>'password' AS login_password,
+       j->'login'->>'salt' AS login_salt,
+       j->'login'->>'md5' AS login_md5,
+       j->'login'->>'sha1' AS login_sha1,
+       j->'login'->>'sha256' AS login_sha256,
+       j->'dob'->>'date' AS dob_date,
+       CASE WHEN json_type(j->'dob'->'age') IN ('BIGINT', 'UBIGINT') THEN try_cast(j->'dob'->'age' AS INTEGER) END AS dob_age,
+       j->'registered'->>'date' AS registered_date,
+       CASE WHEN json_type(j->'registered'->'age') IN ('BIGINT', 'UBIGINT') THEN try_cast(j->'registered'->'age' AS INTEGER) END AS registered_age,
+       j->>'phone' AS phone,
+       j->>'cell' AS cell,
+       j->'id'->>'name' AS id_name,
+       j->'id'->>'value' AS id_value,
+       j->'picture'->>'large' AS picture_large,
+       j->'picture'->>'medium' AS picture_medium,
+       j->'picture'->>'thumbnail' AS picture_thumbnail,
+       j->>'nat' AS nat
+FROM cls WHERE j IS NOT NULL
+"""

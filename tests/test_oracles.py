@@ -31,6 +31,7 @@ PAIRS = [
     (messages.complete_name, messages_sql.COMPLETE_NAME_SQL),
     (messages.complete_address, messages_sql.COMPLETE_ADDRESS_SQL),
     (messages.dedupe_redeliveries, messages_sql.DEDUPE_REDELIVERIES_SQL),
+    (messages.flatten_profile, messages_sql.FLATTEN_PROFILE_SQL),
     (history.distinct_users_by_nationality, messages_sql.DISTINCT_USERS_BY_NATIONALITY_SQL),
     (reports.scan_analytics, reports_sql.SCAN_ANALYTICS_SQL),
     (reports.coerce_dates, reports_sql.COERCE_DATES_SQL),
@@ -54,7 +55,7 @@ def test_odd_tables(spark, odd, query, sql):
     assert_same_rows(rows_of(query(spark, odd)), duck(odd, sql))
 
 
-@pytest.mark.parametrize("query,sql", PAIRS[:16], ids=[q.__name__ for q, _ in PAIRS[:16]])
+@pytest.mark.parametrize("query,sql", PAIRS[:17], ids=[q.__name__ for q, _ in PAIRS[:17]])
 def test_sf001_tables(spark, sf001, query, sql):
     assert_same_rows(rows_of(query(spark, sf001)), duck(sf001, sql))
 
