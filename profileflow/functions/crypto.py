@@ -7,6 +7,10 @@ encrypted email is part of its key and lookups encrypt the searched email the sa
 
 ``base64`` may wrap its output with CRLF every 76 characters depending on a session
 setting; the breaks are removed so that stored keys never depend on that setting.
+
+``aes_encrypt`` sets up a cipher for every value, which makes encryption the largest CPU
+cost of curation; each field is therefore encrypted once per message and the same
+ciphertext feeds every store.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ def _key(key: bytes) -> Column:
 def encrypt(value: Column, key: bytes) -> Column:
     """Base64 ciphertext of ``value`` (NULL stays NULL)."""
     cipher = F.aes_encrypt(value.cast("binary"), _key(key), F.lit("ECB"), F.lit("PKCS"))
-    return F.translate(F.base64(cipher), "\r\n", "")
+    return F.replace(F.base64(cipher), F.lit("\r\n"), F.lit(""))
 
 
 def decrypt(value: Column, key: bytes) -> Column:

@@ -27,7 +27,11 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-PARSE_SCHEMA = T.StructType(PROFILE_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+def with_corrupt_column(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+
+
+PARSE_SCHEMA = with_corrupt_column(PROFILE_SCHEMA)
 
 # JSON white space; a payload holding only these is empty.
 _BLANK_RE = r"^[ \t\n\r]*$"
@@ -43,12 +47,14 @@ def is_valid_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def with_parsed_profile(df: DataFrame, text_col: str = "value_text") -> DataFrame:
-    """Append the 12 profile fields (and the corrupt-record marker) parsed from ``text_col``.
+def with_parsed_profile(
+    df: DataFrame, text_col: str = "value_text", schema: T.StructType = PROFILE_SCHEMA
+) -> DataFrame:
+    """Append the profile fields of ``schema`` (and the corrupt-record marker) parsed from text.
 
     Every input row gives exactly one output row; text that does not parse gives NULLs.
     """
-    parsed = F.from_json(F.col(text_col), PARSE_SCHEMA, JSON_OPTIONS)
+    parsed = F.from_json(F.col(text_col), with_corrupt_column(schema), JSON_OPTIONS)
     return df.select("*", F.inline_outer(F.array(parsed)))
 
 

@@ -22,6 +22,7 @@ from profileflow.functions import crypto, derive, payload, timestamps
 from profileflow.schemas import (
     ANALYTICS_COLUMNS,
     CORRUPT_COLUMN,
+    CURATION_SCHEMA,
     ENCRYPTED_COLUMNS,
     HISTORY_COLUMNS,
     PROFILE_COLUMNS,
@@ -58,9 +59,13 @@ def reject_reason() -> Column:
     )
 
 
-def parsed(messages: DataFrame) -> DataFrame:
-    """Decoded and parsed messages with ``dob_date`` and ``reject_reason``; copies kept."""
-    df = payload.with_parsed_profile(decoded(messages))
+def parsed(messages: DataFrame, schema: T.StructType = CURATION_SCHEMA) -> DataFrame:
+    """Decoded and parsed messages with ``dob_date`` and ``reject_reason``; copies kept.
+
+    ``schema`` chooses the profile leaves to build: the curation leaves by default, the
+    full profile where every leaf is needed.
+    """
+    df = payload.with_parsed_profile(decoded(messages), schema=schema)
     df = df.withColumn("dob_date", timestamps.parse_iso_millis(F.col("dob.date")))
     return df.withColumn("reject_reason", reject_reason())
 
@@ -120,9 +125,14 @@ def curated_profiles(
     """Every message with reject reason, derived columns and the five fields encrypted.
 
     Columns: seq, arrival_ts, reject_reason, the 19 profile columns, insertion_timestamp,
-    age and email_domain. Copies are kept; rejected rows carry whatever parsed.
+    age and email_domain. Copies are kept. Rejected rows are only ever stored as position,
+    time and reason, so their personal fields are blanked rather than encrypted.
     """
-    return encrypt_fields(plain_profiles(messages, as_of), key)
+    plain = plain_profiles(messages, as_of)
+    ok = F.col("reject_reason").isNull()
+    return plain.withColumns(
+        {c: F.when(ok, crypto.encrypt(F.col(c), key)) for c in ENCRYPTED_COLUMNS}
+    )
 
 
 def dedupe_by_seq(df: DataFrame) -> DataFrame:
@@ -177,9 +187,9 @@ def flatten(parsed_df: DataFrame) -> DataFrame:
     return parsed_df.select("seq", *_leaf_columns(PROFILE_SCHEMA, []))
 
 
-def parsed_objects(messages: DataFrame) -> DataFrame:
+def parsed_objects(messages: DataFrame, schema: T.StructType = CURATION_SCHEMA) -> DataFrame:
     """Parsed rows of messages whose payload is valid UTF-8 JSON holding an object."""
-    df = parsed(messages)
+    df = parsed(messages, schema)
     return df.where(
         F.col("reject_reason").isNull()
         | ~F.col("reject_reason").isin("bad_payload", "malformed_json")

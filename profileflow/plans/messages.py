@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from profileflow.functions import derive, timestamps
 from profileflow.operators import profiles as P
 from profileflow.operators.reports import rank_by_count
+from profileflow.schemas import PROFILE_SCHEMA
 from profileflow.session import require_utc, resolve_key
 from profileflow.sources import tables
 
@@ -58,7 +59,8 @@ def flatten_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Internal: holds plaintext personal data.
     """
-    return P.dedupe_by_seq(P.flatten(P.parsed_objects(_messages(spark, tables_dir))))
+    objects = P.parsed_objects(_messages(spark, tables_dir), PROFILE_SCHEMA)
+    return P.dedupe_by_seq(P.flatten(objects))
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def derive_age(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS
 
 def validate_age(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stated age next to completed years since birth, flagged, nothing dropped."""
-    df = P.accepted(P.parsed(_messages(spark, tables_dir))).select(
+    df = P.accepted(P.parsed(_messages(spark, tables_dir), PROFILE_SCHEMA)).select(
         "seq",
         F.col("dob.age").alias("stated_age"),
         derive.completed_years(F.col("dob_date"), as_of).alias("computed_age"),

@@ -56,6 +56,33 @@ PROFILE_SCHEMA = _struct(
 
 PROFILE_FIELDS = [f.name for f in PROFILE_SCHEMA.fields]
 
+# The leaves curation reads. Parsing against this narrower schema lets the JSON reader skip
+# the login block, coordinates, stated ages and two picture URLs instead of building them;
+# syntax errors anywhere in the text are still detected.
+CURATION_SCHEMA = _struct(
+    ("gender", _S),
+    ("name", _struct(("first", _S), ("last", _S))),
+    (
+        "location",
+        _struct(
+            ("street", _struct(("number", _I), ("name", _S))),
+            ("city", _S),
+            ("state", _S),
+            ("country", _S),
+            ("postcode", _S),
+            ("timezone", _struct(("offset", _S), ("description", _S))),
+        ),
+    ),
+    ("email", _S),
+    ("dob", _struct(("date", _S),)),
+    ("registered", _struct(("date", _S),)),
+    ("phone", _S),
+    ("cell", _S),
+    ("id", _struct(("name", _S), ("value", _S))),
+    ("picture", _struct(("thumbnail", _S),)),
+    ("nat", _S),
+)
+
 # Column that from_json fills with the raw text when any part of a record fails to convert.
 CORRUPT_COLUMN = "_corrupt_record"
 

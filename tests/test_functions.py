@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from profileflow.functions import crypto
 from profileflow.operators import profiles as P
+from profileflow.schemas import PROFILE_SCHEMA
 
 
 def _plain(spark, payloads):
@@ -30,7 +31,7 @@ def test_golden_record(spark):
 
 
 def test_completed_years(spark):
-    rows = P.parsed(messages(spark, [golden()])).select(
+    rows = P.parsed(messages(spark, [golden()]), PROFILE_SCHEMA).select(
         F.col("dob.age").alias("stated"),
         P.derive.completed_years(F.col("dob_date")).alias("computed"),
     ).collect()
