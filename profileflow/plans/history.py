@@ -25,9 +25,17 @@ DEFAULT_T1 = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
 DEFAULT_AS_OF_TIME = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
 
+# One reader per stored table: the table has a folder per insertion date, and reusing the
+# reader lists those folders once instead of once per query.
+_READERS: dict[str, DataFrame] = {}
+
+
 def stored_history(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
     """The history table written by the consumer job over ``tables_dir``."""
-    return store.read_history(spark, consumer_tables(spark, tables_dir, key).history)
+    path = consumer_tables(spark, tables_dir, key).history
+    if path not in _READERS:
+        _READERS[path] = store.read_history(spark, path)
+    return _READERS[path]
 
 
 def lookup_by_email(
