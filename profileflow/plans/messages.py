@@ -176,7 +176,7 @@ def encrypt_pii(spark: SparkSession, tables_dir: str, key: bytes | None = None)
 
 
 def reencrypt_pii(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
-    """Name and address encrypted a second time, as the original analytics writer stored them."""
+    """Name and address encrypted a second time, for stores that hold them doubly encrypted."""
     k = resolve_key(spark, key)
     once = encrypt_pii(spark, tables_dir, k).select("seq", "complete_name", "complete_address")
     return P.encrypt_fields(once, k, ["complete_name", "complete_address"])

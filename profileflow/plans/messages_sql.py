@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the per-message queries, written independently of Spark.
+"""DuckDB statements of the per-message results, written independently of Spark.
 
 Each constant is a complete statement over a view named ``profile_messages``. It restates
 the message rules from the raw columns with DuckDB's own JSON and time functions, so a

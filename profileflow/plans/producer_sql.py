@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reply queries, over a view named ``api_responses``."""
+"""DuckDB statements of the reply results, over a view named ``api_responses``; tests compare the queries with them."""
 
 _ENVELOPE = """
 WITH r AS (

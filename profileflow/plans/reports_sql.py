@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the report queries, over a view named ``analytics_docs``."""
+"""DuckDB statements of the report results, over a view named ``analytics_docs``; tests compare the queries with them."""
 
 _STORED_DATE = r"""CASE
     WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\.[0-9]{{3}}Z')

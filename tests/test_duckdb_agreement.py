@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement gives the same rows as DuckDB on it."""
+"""Each query with a DuckDB statement of its result gives the same rows as DuckDB."""
 
 from __future__ import annotations
 
