@@ -209,3 +209,17 @@ def nationality_ranking(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
     )
     return rank_by_count(counts, "nat", "users")
+
+
+def ingest_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival day: messages received, accepted, and rejected by reason.
+
+    A monitoring view of the feed: a jump in one reason points at a broken producer.
+    """
+    classified = P.classified(P.parsed(_messages(spark, tables_dir)))
+    reason = F.col("reject_reason")
+    return classified.groupBy(F.to_date("arrival_ts").alias("day")).agg(
+        F.count("*").alias("received"),
+        F.count_if(reason.isNull()).alias("accepted"),
+        *[F.count_if(reason == r).alias(r) for r in ("bad_payload", "malformed_json", "missing_contact", "bad_dob")],
+    )

@@ -253,3 +253,13 @@ SELECT seq,
        j->>'nat' AS nat
 FROM cls WHERE j IS NOT NULL
 """
+
+INGEST_BY_DAY_SQL = MESSAGE_FIELDS_SQL + """
+SELECT CAST(arrival_ts AS DATE) AS day, count(*) AS received,
+       count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reject_reason = 'bad_payload') AS bad_payload,
+       count(*) FILTER (WHERE reject_reason = 'malformed_json') AS malformed_json,
+       count(*) FILTER (WHERE reject_reason = 'missing_contact') AS missing_contact,
+       count(*) FILTER (WHERE reject_reason = 'bad_dob') AS bad_dob
+FROM cls GROUP BY 1
+"""

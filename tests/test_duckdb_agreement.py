@@ -19,6 +19,7 @@ PAIRS = [
     (messages.reject_invalid, messages_sql.REJECT_INVALID_SQL),
     (messages.quarantine_rejects, messages_sql.QUARANTINE_REJECTS_SQL),
     (messages.reject_reason_counts, messages_sql.REJECT_REASON_COUNTS_SQL),
+    (messages.ingest_by_day, messages_sql.INGEST_BY_DAY_SQL),
     (messages.decode_payload, messages_sql.DECODE_PAYLOAD_SQL),
     (messages.parse_dob, messages_sql.PARSE_DOB_SQL),
     (messages.parse_registration, messages_sql.PARSE_REGISTRATION_SQL),
@@ -55,7 +56,7 @@ def test_odd_tables(spark, odd, query, sql):
     assert_same_rows(rows_of(query(spark, odd)), duck(odd, sql))
 
 
-@pytest.mark.parametrize("query,sql", PAIRS[:17], ids=[q.__name__ for q, _ in PAIRS[:17]])
+@pytest.mark.parametrize("query,sql", PAIRS[:18], ids=[q.__name__ for q, _ in PAIRS[:18]])
 def test_sf001_tables(spark, sf001, query, sql):
     assert_same_rows(rows_of(query(spark, sf001)), duck(sf001, sql))
 
