@@ -147,12 +147,8 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
     if not _exists(spark, path):
         _write_history_partitions(new, path)
         return
-    touched = new.select(INGEST_DATE).distinct()
-    stored = read_history(spark, path).join(touched, INGEST_DATE, "left_semi")
-    repeated = stored.select(INGEST_DATE, *HISTORY_KEY).join(
-        new.select(INGEST_DATE, *HISTORY_KEY), [INGEST_DATE, *HISTORY_KEY], "left_semi"
-    )
-    if repeated.isEmpty():
+    stored = stored_on_touched_dates(spark, path, new)
+    if repeated_keys(stored, new).isEmpty():
         _write_history_partitions(new, path, mode="append")
         return
     merged = resolve_keys(stored.unionByName(new))
@@ -162,6 +158,19 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
     _remove_own_dir(spark, staging)
 
 
+def stored_on_touched_dates(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
+    """Stored history rows on the insertion dates ``new`` touches (pruned at run time)."""
+    touched = new.select(INGEST_DATE).distinct()
+    return read_history(spark, path).join(touched, INGEST_DATE, "left_semi")
+
+
+def repeated_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored keys that ``new`` writes again; reads only the key columns."""
+    return stored.select(INGEST_DATE, *HISTORY_KEY).join(
+        new.select(INGEST_DATE, *HISTORY_KEY), [INGEST_DATE, *HISTORY_KEY], "left_semi"
+    )
+
+
 def _remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     jvm = spark.sparkContext._jvm

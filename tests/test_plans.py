@@ -51,3 +51,21 @@ def test_history_reads(spark, sf001):
     assert "EqualTo(email," in lookup
     latest = _plan(H.newest_versions(hist, 2))
     assert "WindowGroupLimit" in latest
+
+
+def test_upsert_probe_reads_only_touched_dates_and_key_columns(spark, sf001):
+    import tempfile
+
+    from profileflow.operators.history import resolve_keys, with_ingest_date
+    from profileflow.schemas import HISTORY_COLUMNS
+
+    cur = P.curated_profiles(tables.messages_in(spark, sf001), TEST_KEY)
+    path = tempfile.mkdtemp(prefix="probe-") + "/history"
+    store.upsert_history(spark, path, P.history_rows(cur.where(F.col("seq") < 1500)))
+    new = resolve_keys(with_ingest_date(P.history_rows(cur.where(F.col("seq") >= 2500)).select(*HISTORY_COLUMNS, "seq")))
+    probe = store.repeated_keys(store.stored_on_touched_dates(spark, path, new), new)
+    probe.isEmpty()
+    plan = _plan(probe)
+    assert "dynamicpruning" in plan.lower()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "complete_name" not in scan and "email" in scan
