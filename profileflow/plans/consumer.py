@@ -234,3 +234,16 @@ def history_upsert_merge(
     store.upsert_history(spark, path, late_rows)
     store.upsert_history(spark, path, late_rows)
     return store.read_history(spark, path).select(*P.HISTORY_COLUMNS)
+
+
+def ensure_tables(spark: SparkSession, tables_dir: str, key: bytes | None = None, database: str = "profiles") -> DataFrame:
+    """Register the consumer's stored tables in the catalog and report their row counts."""
+    from profileflow.sinks.catalog import ensure_tables as create
+
+    out = consumer_tables(spark, tables_dir, key)
+    names = create(spark, database, {"history": out.history, "analytics": out.analytics, "rejects": out.rejects})
+    counts = None
+    for name in names:
+        one = spark.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"))
+        counts = one if counts is None else counts.unionByName(one)
+    return counts

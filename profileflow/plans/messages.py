@@ -223,3 +223,13 @@ def ingest_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(reason.isNull()).alias("accepted"),
         *[F.count_if(reason == r).alias(r) for r in ("bad_payload", "malformed_json", "missing_contact", "bad_dob")],
     )
+
+
+def parse_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested profile struct of every message holding a JSON object.
+
+    Internal: holds plaintext personal data.
+    """
+    objects = P.parsed_objects(_messages(spark, tables_dir), PROFILE_SCHEMA)
+    profile = F.struct(*[F.col(f.name) for f in PROFILE_SCHEMA.fields]).alias("profile")
+    return P.dedupe_by_seq(objects.select("seq", profile))

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profileflow.functions import derive
 from profileflow.operators import profiles as P
@@ -33,6 +34,10 @@ from profileflow.streaming.progress import bind_output_to_checkpoint, run_to_com
 DEFAULT_AS_OF = derive.DEFAULT_AS_OF
 
 
+# Name of the per-batch metrics (distinct messages received) in the query's progress events.
+INGEST_METRICS = "ingest"
+
+
 def deduplicated_messages(stream: DataFrame) -> DataFrame:
     """Each topic position once; the seen positions are kept in the state store."""
     return stream.dropDuplicates(["seq"])
@@ -63,7 +68,7 @@ def run_consumer_stream(
 
     stream = deduplicated_messages(
         tables.stream_messages(spark, source_path, max_files_per_trigger)
-    )
+    ).observe(INGEST_METRICS, F.count(F.lit(1)).alias("received"))
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     run_to_completion(writer, name=None)
     return out
