@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from profileflow.functions import crypto, derive, payload, timestamps
 from profileflow.schemas import (
     ANALYTICS_COLUMNS,
-    CORRUPT_COLUMN,
     CURATION_SCHEMA,
     ENCRYPTED_COLUMNS,
     HISTORY_COLUMNS,
@@ -197,7 +196,6 @@ def parsed_objects(messages: DataFrame, schema: T.StructType = CURATION_SCHEMA)
 
 
 __all__ = [
-    "CORRUPT_COLUMN",
     "accepted",
     "analytics_rows",
     "classified",
