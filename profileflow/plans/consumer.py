@@ -16,7 +16,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.functions import derive
@@ -56,20 +56,26 @@ def write_curated(
     try:
         history_rows = P.history_rows(curated)
         store.upsert_history(spark, out.history, history_rows)
-        store.write_load(P.analytics_rows(curated), out.analytics, load_id)
+        sent = Observation(f"delivered-{load_id}")
+        documents = P.analytics_rows(curated).observe(sent, F.count(F.lit(1)).alias("messages"))
+        store.write_load(documents, out.analytics, load_id)
         store.write_load(P.rejects(curated), out.rejects, load_id)
-        store.write_load(_fanout_log(curated), out.fanout, load_id)
+        store.write_load(_fanout_log(spark, sent.get["messages"]), out.fanout, load_id)
         if maintain_latest:
             store.upsert_latest(spark, out.latest, history_rows)
     finally:
         curated.unpersist()
 
 
-def _fanout_log(curated: DataFrame) -> DataFrame:
-    """Distinct accepted messages handed to each store by this load (one row per store)."""
-    sent = P.accepted(curated).select("seq").distinct().agg(F.count("*").alias("messages"))
-    stores = F.explode(F.array(F.lit("history"), F.lit("analytics"))).alias("store")
-    return sent.select(stores, "messages")
+def _fanout_log(spark: SparkSession, messages: int) -> DataFrame:
+    """Distinct accepted messages handed to each store by this load (one row per store).
+
+    Both stores are fed from the same persisted, validated rows, so one count (observed
+    while the analytics documents were written) holds for both.
+    """
+    return spark.createDataFrame(
+        [("history", messages), ("analytics", messages)], "store string, messages long"
+    )
 
 
 def output_at(root: str) -> ConsumerOutput:

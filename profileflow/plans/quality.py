@@ -8,7 +8,7 @@ from profileflow.operators import approx as A
 from profileflow.operators import audit
 from profileflow.operators import profiles as P
 from profileflow.plans.consumer import consumer_tables
-from profileflow.schemas import PROFILE_SCHEMA
+from profileflow.schemas import AUDIT_SCHEMA
 from profileflow.session import require_utc
 from profileflow.sinks import store
 from profileflow.sources import tables
@@ -39,7 +39,7 @@ def pii_leak_audit(spark: SparkSession, tables_dir: str, key: bytes | None = Non
     """Audit every text column of the consumer's stored tables; fail on any leak."""
     require_utc(spark)
     out = consumer_tables(spark, tables_dir, key)
-    secrets = audit.secrets_by_seq(P.parsed(tables.messages_in(spark, tables_dir), PROFILE_SCHEMA))
+    secrets = audit.secrets_by_seq(P.parsed(tables.messages_in(spark, tables_dir), AUDIT_SCHEMA))
     report = (
         audit.audit_table(store.read_history(spark, out.history), "history", secrets)
         .unionByName(audit.audit_table(store.read_analytics(spark, out.analytics), "analytics", secrets))

@@ -83,6 +83,15 @@ CURATION_SCHEMA = _struct(
     ("nat", _S),
 )
 
+# The leaves the personal-data audit compares stored values with.
+AUDIT_SCHEMA = _struct(
+    ("email", _S),
+    ("login", _struct(("password", _S),)),
+    ("dob", _struct(("date", _S),)),
+    ("phone", _S),
+    ("cell", _S),
+)
+
 # Column that from_json fills with the raw text when any part of a record fails to convert.
 CORRUPT_COLUMN = "_corrupt_record"
 
