@@ -1,5 +1,7 @@
 """DuckDB statements of the per-message results, written independently of Spark.
 
+Times are returned as UTC timestamps without a zone, as Spark returns them in a UTC session.
+
 Each constant is a complete statement over a view named ``profile_messages``. It restates
 the message rules from the raw columns with DuckDB's own JSON and time functions, so a
 test that compares it with the Spark query checks the parse, not just the arithmetic.
@@ -10,7 +12,7 @@ The as-of date is 2024-06-30 throughout.
 # the birth instant and the first reject reason that applies.
 MESSAGE_FIELDS_SQL = r"""
 WITH msg AS (
-    SELECT seq, any_value(arrival_ts) AS arrival_ts, any_value(value) AS value
+    SELECT seq, timezone('UTC', any_value(arrival_ts)) AS arrival_ts, any_value(value) AS value
     FROM profile_messages GROUP BY seq
 ),
 dec AS (
@@ -153,7 +155,8 @@ FROM cls WHERE j IS NOT NULL
 """
 
 DEDUPE_REDELIVERIES_SQL = """
-SELECT seq, any_value(kafka_partition) AS kafka_partition, any_value(arrival_ts) AS arrival_ts,
+SELECT seq, any_value(kafka_partition) AS kafka_partition,
+       timezone('UTC', any_value(arrival_ts)) AS arrival_ts,
        any_value(msg_key) AS msg_key, any_value(value) AS value
 FROM profile_messages GROUP BY seq
 """

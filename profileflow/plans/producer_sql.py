@@ -2,7 +2,7 @@
 
 _ENVELOPE = """
 WITH r AS (
-    SELECT response_id, any_value(requested_at) AS requested_at,
+    SELECT response_id, timezone('UTC', any_value(requested_at)) AS requested_at,
            any_value(status_code) AS status_code, any_value(body) AS body
     FROM api_responses GROUP BY response_id
 ),
@@ -17,7 +17,8 @@ e AS (
 """
 
 FILTER_OK_RESPONSES_SQL = """
-SELECT response_id, any_value(requested_at) AS requested_at, any_value(status_code) AS status_code,
+SELECT response_id, timezone('UTC', any_value(requested_at)) AS requested_at,
+       any_value(status_code) AS status_code,
        any_value(body) AS body
 FROM api_responses WHERE status_code = 200 GROUP BY response_id
 """

@@ -9,7 +9,11 @@ _STORED_DATE = r"""CASE
         THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')
 END"""
 
-SCAN_ANALYTICS_SQL = "SELECT * FROM analytics_docs"
+SCAN_ANALYTICS_SQL = """
+SELECT doc_id, gender, age, complete_name, complete_address, timezone_offset, timezone_description, dob_date, dob_year, dob_month, dob_day, dob_hours, dob_minutes, registration_date, id_name, id_value, picture_thumbnail, nat,
+       timezone('UTC', insertion_timestamp) AS insertion_timestamp, email_domain
+FROM analytics_docs
+"""
 
 COERCE_DATES_SQL = f"""
 SELECT doc_id, {_STORED_DATE.format(c="dob_date")} AS dob_date,
