@@ -23,15 +23,22 @@ def _key(key: bytes) -> Column:
     return F.lit(bytearray(key))
 
 
-def encrypt(value: Column, key: bytes) -> Column:
+# Deterministic mode (equal plaintexts give equal ciphertexts, needed for keys and lookups)
+# and randomised authenticated mode (a fresh IV per value, for fields never matched on).
+DETERMINISTIC = "ECB"
+RANDOMISED = "GCM"
+_PADDING = {DETERMINISTIC: "PKCS", RANDOMISED: "DEFAULT"}
+
+
+def encrypt(value: Column, key: bytes, mode: str = DETERMINISTIC) -> Column:
     """Base64 ciphertext of ``value`` (NULL stays NULL)."""
-    cipher = F.aes_encrypt(value.cast("binary"), _key(key), F.lit("ECB"), F.lit("PKCS"))
+    cipher = F.aes_encrypt(value.cast("binary"), _key(key), F.lit(mode), F.lit(_PADDING[mode]))
     return F.replace(F.base64(cipher), F.lit("\r\n"), F.lit(""))
 
 
-def decrypt(value: Column, key: bytes) -> Column:
+def decrypt(value: Column, key: bytes, mode: str = DETERMINISTIC) -> Column:
     """Plaintext of a column written by :func:`encrypt`; for audits and tests."""
-    plain = F.aes_decrypt(F.unbase64(value), _key(key), F.lit("ECB"), F.lit("PKCS"))
+    plain = F.aes_decrypt(F.unbase64(value), _key(key), F.lit(mode), F.lit(_PADDING[mode]))
     return plain.cast("string")
 
 

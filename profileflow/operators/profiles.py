@@ -119,18 +119,35 @@ def encrypt_fields(df: DataFrame, key: bytes, columns: list[str] = ENCRYPTED_COL
 
 
 def curated_profiles(
-    messages: DataFrame, key: bytes, as_of: dt.date = DEFAULT_AS_OF
+    messages: DataFrame,
+    key: bytes,
+    as_of: dt.date = DEFAULT_AS_OF,
+    randomised: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every message with reject reason, derived columns and the five fields encrypted.
 
     Columns: seq, arrival_ts, reject_reason, the 19 profile columns, insertion_timestamp,
     age and email_domain. Copies are kept. Rejected rows are only ever stored as position,
     time and reason, so their personal fields are blanked rather than encrypted.
+
+    All five fields are encrypted deterministically by default. Fields named in
+    ``randomised`` (never ``email``, the history key) use AES-GCM with a fresh IV instead,
+    which hides equal values but makes a rerun write different ciphertext for them.
     """
+    if "email" in randomised:
+        raise ValueError("email is the history key and must be encrypted deterministically")
     plain = plain_profiles(messages, as_of)
     ok = F.col("reject_reason").isNull()
     return plain.withColumns(
-        {c: F.when(ok, crypto.encrypt(F.col(c), key)) for c in ENCRYPTED_COLUMNS}
+        {
+            c: F.when(
+                ok,
+                crypto.encrypt(
+                    F.col(c), key, crypto.RANDOMISED if c in randomised else crypto.DETERMINISTIC
+                ),
+            )
+            for c in ENCRYPTED_COLUMNS
+        }
     )
 
 

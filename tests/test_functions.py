@@ -114,3 +114,15 @@ def test_long_ciphertext_has_no_line_breaks_and_round_trips(spark):
     n_bytes = len(text.encode("utf-8"))
     assert out[0].n == 16 * (n_bytes // 16 + 1)
     assert out[1].c is None
+
+
+def test_randomised_fields_round_trip_and_hide_equal_values(spark):
+    from profiles import golden as g
+
+    rows = P.curated_profiles(messages(spark, [g(), g()]), TEST_KEY, randomised=("phone",)).collect()
+    assert rows[0].email == rows[1].email
+    assert rows[0].phone != rows[1].phone
+    back = spark.createDataFrame([(rows[0].phone,)], "c string").select(
+        crypto.decrypt(F.col("c"), TEST_KEY, crypto.RANDOMISED)
+    )
+    assert back.first()[0] == "555-0100"
