@@ -14,6 +14,7 @@ from profileflow.sinks.catalog import ensure_tables
 
 def test_ensure_tables_is_idempotent_and_prunes(spark):
     root = tempfile.mkdtemp(prefix="catalog-")
+    # Made-up messages: the invented profile, a broken payload and one without an email.
     out = run_consumer_batch(spark, messages(spark, [golden(), "{broken", golden(email=None)]), root, TEST_KEY)
     paths = {"history": out.history, "analytics": out.analytics, "rejects": out.rejects}
     names = ensure_tables(spark, "profiles_test", paths)

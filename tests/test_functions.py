@@ -85,6 +85,7 @@ def test_dates_with_offset_and_junk(spark):
 
 
 def test_email_domain_rules(spark):
+    # Made-up addresses for the test.
     df = spark.createDataFrame(
         [("a@Mail.Example",), ("a@b.example ",), ("no-at",), ("ends@",), (None,), ("x@y@Z.org",)], "e string"
     )
