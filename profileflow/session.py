@@ -60,6 +60,18 @@ def require_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def require_store_settings(spark: SparkSession) -> None:
+    """Write Parquet timestamps as INT64 microseconds.
+
+    The legacy INT96 encoding carries no min/max statistics, so time-range filters could
+    not skip row groups of the stored tables. The setting is read from the session at
+    write time (not from writer options), so stores set it before writing.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    if spark.conf.get(key) != "TIMESTAMP_MICROS":
+        spark.conf.set(key, "TIMESTAMP_MICROS")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from profileflow.operators.history import INGEST_DATE, resolve_keys, with_ingest_date
 from profileflow.schemas import ANALYTICS_COLUMNS, HISTORY_COLUMNS, HISTORY_KEY
-from profileflow.session import fresh_output_dir
+from profileflow.session import fresh_output_dir, require_store_settings
 
 LOAD_ID = "load_id"
 
@@ -116,6 +116,7 @@ def _write_history_partitions(rows: DataFrame, path: str, mode: str = "overwrite
     Inside each file rows are clustered by email, newest first, which keeps Parquet
     row-group statistics selective for lookups by email.
     """
+    require_store_settings(rows.sparkSession)
     (
         rows.select(*HISTORY_COLUMNS, "seq", INGEST_DATE)
         .repartitionByRange(INGEST_DATE, "email")
@@ -143,6 +144,7 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
       staging table below the checkpoint folder first, so the overwrite never reads the
       files it replaces.
     """
+    require_store_settings(spark)
     new = resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq")))
     if not _exists(spark, path):
         _write_history_partitions(new, path)
@@ -188,6 +190,7 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     the buckets its users fall in. A stored row is replaced only by a newer version, so a
     late message never displaces a newer one and a replayed load changes nothing.
     """
+    require_store_settings(spark)
     new = newest_per_email(
         rows.select(*HISTORY_COLUMNS, "seq").withColumn(
             LATEST_BUCKET, F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int")
@@ -220,6 +223,7 @@ def newest_per_email(rows: DataFrame) -> DataFrame:
 
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
     """Write one load of an append-only table, replacing that load if it was written before."""
+    require_store_settings(df.sparkSession)
     (
         df.withColumn(LOAD_ID, F.lit(str(load_id)))
         .write.mode("overwrite")

@@ -69,3 +69,14 @@ def test_upsert_probe_reads_only_touched_dates_and_key_columns(spark, sf001):
     assert "dynamicpruning" in plan.lower()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "complete_name" not in scan and "email" in scan
+
+
+def test_stored_timestamps_have_statistics(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = consumer.consumer_tables(spark, sf001, TEST_KEY)
+    files = glob.glob(f"{out.history}/*/*.parquet")
+    column = pq.ParquetFile(files[0]).schema_arrow.field("insertion_timestamp")
+    assert str(column.type).startswith("timestamp[us")
