@@ -93,3 +93,14 @@ def test_number_rows_is_gap_free_and_ordered(spark):
 def test_output_layout(spark):
     out = output_at("/some/root")
     assert out.history.endswith("/history") and out.analytics.endswith("/analytics")
+
+
+def test_insertion_range_is_half_open(spark):
+    root = tempfile.mkdtemp(prefix="range-")
+    out = run_consumer_batch(spark, _versions(spark), root, TEST_KEY)
+    hist = store.read_history(spark, out.history)
+    t = dt.datetime(2024, 1, 1, 0, 5, tzinfo=dt.timezone.utc)
+    assert H.inserted_between(hist, t, t).count() == 0
+    exact = H.inserted_between(hist, t, t + dt.timedelta(milliseconds=1)).count()
+    assert exact == 2
+    assert H.inserted_between(hist, t - dt.timedelta(days=2), t + dt.timedelta(days=2)).count() == 5
