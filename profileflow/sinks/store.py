@@ -186,9 +186,11 @@ LATEST_BUCKET = "email_bucket"
 def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int = 16) -> None:
     """Keep, per email, the version with the greatest (insertion_timestamp, seq).
 
-    The table is partitioned by a hash bucket of the email; a load reads and rewrites only
-    the buckets its users fall in. A stored row is replaced only by a newer version, so a
-    late message never displaces a newer one and a replayed load changes nothing.
+    The table is partitioned by a hash bucket of the email. A load first finds the users
+    whose new version beats the stored one, probing only the key columns of the stored
+    rows; when none does (a replayed load, or only late versions) nothing is written.
+    Otherwise only the buckets holding changed users are read and rewritten, so a late
+    message never displaces a newer one and a replayed load changes nothing.
     """
     require_store_settings(spark)
     new = newest_per_email(
@@ -196,24 +198,46 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
             LATEST_BUCKET, F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int")
         )
     )
-    if _exists(spark, path):
-        touched = new.select(LATEST_BUCKET).distinct()
-        stored = spark.read.parquet(path).join(touched, LATEST_BUCKET, "left_semi")
-        merged = newest_per_email(stored.unionByName(new))
-        staging = fresh_output_dir(spark, "latest-merge")
-        merged.write.mode("errorifexists").parquet(staging)
-        merged = spark.read.parquet(staging)
-    else:
-        staging, merged = None, new
+    if not _exists(spark, path):
+        _write_latest(new, path)
+        return
+    stored_keys = spark.read.parquet(path).select(
+        LATEST_BUCKET,
+        "email",
+        F.col("insertion_timestamp").alias("_stored_ts"),
+        F.col("seq").alias("_stored_seq"),
+    )
+    changed = (
+        new.join(stored_keys, [LATEST_BUCKET, "email"], "left")
+        .where(
+            F.col("_stored_ts").isNull()
+            | (F.col("insertion_timestamp") > F.col("_stored_ts"))
+            | (
+                (F.col("insertion_timestamp") == F.col("_stored_ts"))
+                & (F.col("seq") > F.col("_stored_seq"))
+            )
+        )
+        .drop("_stored_ts", "_stored_seq")
+    )
+    if changed.isEmpty():
+        return
+    touched = changed.select(LATEST_BUCKET).distinct()
+    stored = spark.read.parquet(path).join(touched, LATEST_BUCKET, "left_semi")
+    merged = newest_per_email(stored.unionByName(changed))
+    staging = fresh_output_dir(spark, "latest-merge")
+    merged.write.mode("errorifexists").parquet(staging)
+    _write_latest(spark.read.parquet(staging), path)
+    _remove_own_dir(spark, staging)
+
+
+def _write_latest(rows: DataFrame, path: str) -> None:
     (
-        merged.repartition(LATEST_BUCKET)
+        rows.repartition(LATEST_BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LATEST_BUCKET)
         .parquet(path)
     )
-    if staging:
-        _remove_own_dir(spark, staging)
 
 
 def newest_per_email(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import pytest
 from conftest import TEST_KEY
 from pyspark.sql import functions as F
 
+from profileflow.operators import history as H
 from profileflow.plans.consumer import run_consumer_batch
+from profileflow.schemas import HISTORY_COLUMNS
 from profileflow.sinks import store
 from profileflow.sources import tables
 from profileflow.streaming.consumer import run_consumer_stream
@@ -79,6 +81,11 @@ def test_stream_with_restart_and_replay_equals_batch(spark, sf001):
     assert _table(spark, f"{stream_out}/rejects", store.read_rejects) == _table(
         spark, batch.rejects, store.read_rejects
     )
+    latest = Counter(
+        map(tuple, spark.read.parquet(f"{stream_out}/latest").select(*HISTORY_COLUMNS, "seq").collect())
+    )
+    newest = H.newest_versions(store.read_history(spark, batch.history), 1)
+    assert latest == Counter(map(tuple, newest.select(*HISTORY_COLUMNS, "seq").collect()))
 
 
 def test_output_is_tied_to_one_checkpoint(spark):
