@@ -1,0 +1 @@
+"""Structured Streaming jobs: the consumer, running aggregates and the publisher."""
