@@ -28,6 +28,11 @@ DEFAULT_AS_OF = derive.DEFAULT_AS_OF
 _RUNS: dict[tuple, ConsumerOutput] = {}
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: one per core the cluster offers."""
+    return spark.sparkContext.defaultParallelism
+
+
 def consumer_stream_output(
     spark: SparkSession, tables_dir: str, key: bytes | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> ConsumerOutput:
@@ -43,6 +48,7 @@ def consumer_stream_output(
             f"{root}/_checkpoint",
             k,
             as_of,
+            state_partitions=_state_partitions(spark),
         )
     return _RUNS[ident]
 
@@ -58,7 +64,7 @@ def source_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .option("path", f"{root}/messages")
         .option("checkpointLocation", f"{root}/_checkpoint")
     )
-    run_to_completion(writer)
+    run_to_completion(writer, state_partitions=_state_partitions(spark), spark=spark)
     return tables.read_messages(spark, f"{root}/messages").select(*MESSAGE_COLUMNS)
 
 
@@ -94,7 +100,9 @@ def stream_latest_profile(
 def _aggregate_stream(spark: SparkSession, tables_dir: str, build, finish=None) -> DataFrame:
     root = fresh_output_dir(spark, "running")
     accepted = A.accepted_stream(spark, tables.table_path(tables_dir, tables.MESSAGES))
-    A.run_complete_aggregate(build(accepted), f"{root}/result", f"{root}/_checkpoint", finish)
+    A.run_complete_aggregate(
+        build(accepted), f"{root}/result", f"{root}/_checkpoint", finish, _state_partitions(spark)
+    )
     return spark.read.parquet(f"{root}/result")
 
 
@@ -121,6 +129,7 @@ def stream_publish_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.table_path(tables_dir, tables.RESPONSES),
         f"{root}/messages",
         f"{root}/_checkpoint",
+        state_partitions=_state_partitions(spark),
     )
     return spark.read.parquet(f"{root}/messages").select(
         "response_id", "requested_at", "msg_key", F.col("value")

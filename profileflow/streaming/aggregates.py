@@ -63,6 +63,7 @@ def run_complete_aggregate(
     out_path: str,
     checkpoint: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run ``aggregate`` to completion, saving the whole current result after each batch."""
 
@@ -75,7 +76,7 @@ def run_complete_aggregate(
         .foreachBatch(save)
         .option("checkpointLocation", checkpoint)
     )
-    run_to_completion(writer)
+    run_to_completion(writer, state_partitions=state_partitions, spark=aggregate.sparkSession)
 
 
 def top_domains(k: int) -> Callable[[DataFrame], DataFrame]:

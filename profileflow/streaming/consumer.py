@@ -52,6 +52,7 @@ def run_consumer_stream(
     as_of: dt.date = DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
     maintain_latest: bool = True,
+    state_partitions: int | None = None,
 ) -> ConsumerOutput:
     """Process every message available under ``source_path`` and stop.
 
@@ -70,5 +71,5 @@ def run_consumer_stream(
         tables.stream_messages(spark, source_path, max_files_per_trigger)
     ).observe(INGEST_METRICS, F.count(F.lit(1)).alias("received"))
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    run_to_completion(writer, name=None)
+    run_to_completion(writer, state_partitions=state_partitions, spark=spark)
     return out

@@ -41,11 +41,29 @@ def bind_output_to_checkpoint(spark: SparkSession, out_root: str, checkpoint: st
         out.close()
 
 
-def run_to_completion(writer: DataStreamWriter, name: str | None = None) -> None:
-    """Start the query with an available-now trigger and wait until it has drained."""
+def run_to_completion(
+    writer: DataStreamWriter,
+    name: str | None = None,
+    state_partitions: int | None = None,
+    spark: SparkSession | None = None,
+) -> None:
+    """Start the query with an available-now trigger and wait until it has drained.
+
+    ``state_partitions`` sets how many partitions the query's state (seen positions,
+    running totals) is split into. It is fixed when a checkpoint is first used, so it only
+    matters for a new checkpoint; without it the session's shuffle partition count applies.
+    """
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

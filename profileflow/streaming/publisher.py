@@ -33,6 +33,7 @@ def run_publisher_stream(
     out_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Publish every reply available under ``source_path`` to the folder ``out_path``."""
     require_utc(spark)
@@ -44,4 +45,4 @@ def run_publisher_stream(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    run_to_completion(writer)
+    run_to_completion(writer, state_partitions=state_partitions, spark=spark)
