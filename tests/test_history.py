@@ -104,3 +104,11 @@ def test_insertion_range_is_half_open(spark):
     exact = H.inserted_between(hist, t, t + dt.timedelta(milliseconds=1)).count()
     assert exact == 2
     assert H.inserted_between(hist, t - dt.timedelta(days=2), t + dt.timedelta(days=2)).count() == 5
+
+
+def test_number_rows_with_adaptive_ranges(spark):
+    df = spark.range(0, 20000).select(((F.col("id") * 104729) % 20011).alias("v"), F.col("id"))
+    out = number_rows(df, [F.col("v").asc(), F.col("id").desc()]).collect()
+    got = sorted(out, key=lambda r: r.position)
+    assert [r.position for r in got] == list(range(1, 20001))
+    assert [(r.v, r.id) for r in got] == sorted(((r.v, r.id) for r in out), key=lambda x: (x[0], -x[1]))
