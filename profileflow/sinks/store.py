@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,17 +146,25 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
       files it replaces.
     """
     require_store_settings(spark)
-    new = resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq")))
     if not _exists(spark, path):
-        _write_history_partitions(new, path)
-        return
-    stored = stored_on_touched_dates(spark, path, new)
-    if repeated_keys(stored, new).isEmpty():
-        _write_history_partitions(new, path, mode="append")
+        _write_history_partitions(
+            resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))), path
+        )
         return
-    merged = resolve_keys(stored.unionByName(new))
-    staging = fresh_output_dir(spark, "history-merge")
-    merged.write.mode("errorifexists").parquet(staging)
+    # The load is read by the key probe and by the write; keep it instead of deriving twice.
+    new = resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        stored = stored_on_touched_dates(spark, path, new)
+        if repeated_keys(stored, new).isEmpty():
+            _write_history_partitions(new, path, mode="append")
+            return
+        merged = resolve_keys(stored.unionByName(new))
+        staging = fresh_output_dir(spark, "history-merge")
+        merged.write.mode("errorifexists").parquet(staging)
+    finally:
+        new.unpersist()
     _write_history_partitions(spark.read.schema(HISTORY_STORE_SCHEMA).parquet(staging), path)
     _remove_own_dir(spark, staging)
 
