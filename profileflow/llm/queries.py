@@ -8,11 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm import quality, simhash
+from profileflow.llm import contamination, mixing, passages, quality, simhash
 
 # A document is kept when its quality score reaches this.
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS, SHINGLE_BITS = 4, 4
+WINDOW_WORDS = 13
+PASSAGE_WORDS = 20
+# Target mix: natural shares of sources and topics tempered by a power, languages fixed.
+SOURCE_POWER, TOPIC_POWER = 0.5, 0.8
+LANGUAGE_SHARES = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +53,91 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         table(spark, tables_dir, "documents"), shingle=SHINGLE_WORDS, max_bits=SHINGLE_BITS
     )
     return found.select("doc_id", simhash.hex_digits("fingerprint").alias("fingerprint"), "component_id")
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is quoted from benchmark items, and from which.
+
+    A document counts as contaminated when a twentieth of its words lie in quoted windows.
+    """
+    index = contamination.build_index(table(spark, tables_dir, "documents"))
+    found = contamination.search(index, table(spark, tables_dir, "benchmark"), window=WINDOW_WORDS)
+    items = F.array_sort(F.array_distinct(F.transform("items", lambda x: x.cast("string"))))
+    return found.select(
+        F.col("key").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def is_contaminated() -> Column:
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def topic() -> Column:
+    """What kind of text a document is, from the marks it carries."""
+    text = F.col("text")
+    return (
+        F.when(text.contains("icense"), "legal")
+        .when(text.contains(" | "), "table")
+        .when(text.contains("@"), "contact")
+        .otherwise("prose")
+    )
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """The documents drawn for the target mix, with their probability."""
+    groups = {
+        "source": (F.col("source"), SOURCE_POWER),
+        "lang": (F.col("lang"), LANGUAGE_SHARES),
+        "topic": (topic(), TOPIC_POWER),
+    }
+    return mixing.sample_to_targets(docs, groups, mixing.token_count("text"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents drawn so that sources, languages and topics reach their target shares."""
+    drawn = mixed(table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text"))
+    return drawn.select("doc_id", "source", "lang", topic().alias("topic"), mixing.token_count("text").alias("n_tokens"), "probability")
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    scores = quality.score(docs, quality_model(spark, tables_dir), keys=tuple(docs.columns))
+    return scores.where(F.col("score") >= QUALITY_THRESHOLD).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    found = simhash.near_duplicates(docs, shingle=SHINGLE_WORDS, max_bits=SHINGLE_BITS)
+    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def without_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop the documents that are contaminated by benchmark items."""
+    found = contamination.search(
+        contamination.build_index(docs), table(spark, tables_dir, "benchmark"), window=WINDOW_WORDS
+    )
+    bad = found.where(is_contaminated()).select(F.col("key").alias("doc_id"))
+    return docs.join(bad, "doc_id", "left_anti")
+
+
+def drawn_for_the_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Draw documents for the target mix; adds their probability."""
+    return mixed(docs)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that passages repeated from earlier documents take up."""
+    return passages.remove_repeats(table(spark, tables_dir, "documents"), k=PASSAGE_WORDS, digest_only=True)
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut passages that earlier documents have too; documents left without words go."""
+    cut = passages.remove_repeats(docs, k=PASSAGE_WORDS).where("n_removed = 0 or n_removed < n_words")
+    kept = docs.drop("text", "n_chars").join(cut.select("doc_id", F.col("kept").alias("text")), "doc_id")
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
