@@ -22,24 +22,12 @@ from pyspark.sql import functions as F
 
 from profileflow.llm.chunks import Chunks, answered, question_schema, questions, read_answers
 from profileflow.llm.storage import stored
-from profileflow.llm.words import covered, find_words, hash_bytes, hash_items, mix, text_bytes
+from profileflow.llm.words import covered, find_words, hash_bytes, hash_items, least_in_window, mix, text_bytes
 
 SPANS = "chunk long, doc long, start int, size int, digest long, source_chunk long, source_doc long, source_start int"
 _SECOND = np.uint64(0x5851F42D4C957F2D)
 
 
-def least_in_window(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Place of the first smallest value among ``width`` values from each place on."""
-    n = max(len(hashes) - width + 1, 0)
-    least, place = hashes[:n].copy(), np.arange(n)
-    for shift in range(1, width):
-        ahead = hashes[shift : shift + n]
-        lower = ahead < least
-        np.copyto(least, ahead, where=lower)
-        np.copyto(place, np.arange(shift, shift + n), where=lower)
-    return place
-
-
 class _Edges:
     """The words of a chunk, its edges and their representatives."""
 

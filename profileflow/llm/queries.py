@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm import contamination, mixing, passages, quality, simhash
+from profileflow.llm import contamination, mixing, passages, quality, simhash, substrings
 
 # A document is kept when its quality score reaches this.
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS, SHINGLE_BITS = 4, 4
 WINDOW_WORDS = 13
 PASSAGE_WORDS = 20
+STRING_BYTES = 50
 # Target mix: natural shares of sources and topics tempered by a power, languages fixed.
 SOURCE_POWER, TOPIC_POWER = 0.5, 0.8
 LANGUAGE_SHARES = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
@@ -141,3 +142,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
     cut = passages.remove_repeats(docs, k=PASSAGE_WORDS).where("n_removed = 0 or n_removed < n_words")
     kept = docs.drop("text", "n_chars").join(cut.select("doc_id", F.col("kept").alias("text")), "doc_id")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that strings repeated from earlier documents take up."""
+    return substrings.remove_repeats(table(spark, tables_dir, "documents"), length=STRING_BYTES, digest_only=True)

@@ -134,3 +134,15 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     np.add.at(steps, starts, 1)
     np.add.at(steps, ends, -1)
     return np.cumsum(steps[:-1]) > 0
+
+
+def least_in_window(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest value among ``width`` values from each place on."""
+    least, place, reach = hashes, np.arange(len(hashes)), 1
+    while reach < width:
+        shift = min(reach, width - reach)
+        n = max(len(least) - shift, 0)
+        lower = least[shift:] < least[:n]
+        least, place = np.where(lower, least[shift:], least[:n]), np.where(lower, place[shift:], place[:n])
+        reach += shift
+    return place
