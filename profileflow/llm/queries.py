@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm import contamination, mixing, passages, quality, simhash, substrings
+from profileflow.llm import contamination, links, mixing, passages, quality, simhash, substrings, vectors
 
 # A document is kept when its quality score reaches this.
 QUALITY_THRESHOLD = 0.3
@@ -16,6 +16,14 @@ SHINGLE_WORDS, SHINGLE_BITS = 4, 4
 WINDOW_WORDS = 13
 PASSAGE_WORDS = 20
 STRING_BYTES = 50
+COSINE = 0.93
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 # Target mix: natural shares of sources and topics tempered by a power, languages fixed.
 SOURCE_POWER, TOPIC_POWER = 0.5, 0.8
 LANGUAGE_SHARES = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
@@ -147,3 +155,14 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that strings repeated from earlier documents take up."""
     return substrings.remove_repeats(table(spark, tables_dir, "documents"), length=STRING_BYTES, digest_only=True)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between vectors of the same label, and the one vector to keep of each component."""
+    found = vectors.near_duplicates(table(spark, tables_dir, "embeddings"), cosine=COSINE)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by rules or else by its host's links."""
+    return links.verdicts(table(spark, tables_dir, "pages"), URL_RULES)

@@ -153,7 +153,7 @@ def _walk(classes: DataFrame, depth: int, budget: int, max_bits: int) -> DataFra
             x, y = np.flatnonzero(left), np.flatnonzero(~left)
         root = np.arange(len(bits))
         for i, j in _close(bits[x], bits[y], depth, budget, max_bits):
-            _merge(root, x[i], y[j])
+            merge_groups(root, x[i], y[j])
         apart = np.flatnonzero(root != np.arange(len(bits)))
         return pa.table({"a": first[apart], "b": first[root[apart]]})
 
@@ -202,7 +202,7 @@ def _close(left: np.ndarray, right: np.ndarray, depth: int, budget: int, max_bit
                 ))
 
 
-def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+def merge_groups(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
     """Join the groups of each pair; ``root`` names every item's smallest group member."""
     while True:
         a, b = root[i], root[j]
