@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm import contamination, links, mixing, passages, quality, simhash, substrings, vectors
+from profileflow.llm import contamination, licences, links, mixing, passages, quality, simhash, substrings, tokens, vectors
 
 # A document is kept when its quality score reaches this.
 QUALITY_THRESHOLD = 0.3
@@ -166,3 +166,14 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to allow or block every page, by rules or else by its host's links."""
     return links.verdicts(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and of each of its lines."""
+    return tokens.section_tokens(table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence of every document, by its own notice or by that of its source and language."""
+    docs = table(spark, tables_dir, "documents")
+    return licences.licences(docs, F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")))
