@@ -118,23 +118,43 @@ def discriminant(n: np.ndarray, sums: np.ndarray, products: np.ndarray, common:
     return Discriminant(priors, means, np.array(factors), np.array(log_determinants))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", common: float = 0.2, ridge: float = 0.001) -> Discriminant:
-    """Fit on all rows whose ``label`` is 0 or 1; other labels and nulls are left out."""
+def describe(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every text and its ``statistics``."""
+
+    def batches(rows):
+        for batch in rows:
+            for a, b, data, texts in slices(batch.column(0)):
+                x = statistics(data, texts)
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)), pa.array(x.ravel())
+                )
+                yield pa.RecordBatch.from_arrays([*(c.slice(a, b - a) for c in batch.columns[1:]), lists], [*names, "statistics"])
+
+    names = [f"k{i}" for i in range(len(keep))]
+    kinds = ", ".join(f"{n} {docs.schema[k].dataType.simpleString()}" for n, k in zip(names, keep, strict=True))
+    out = docs.select(F.col(text).cast("string"), *keep).mapInArrow(batches, f"{kinds}, statistics array<double>")
+    return out.toDF(*keep, "statistics")
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, len(FEATURES))
+
+
+def fit(labelled: DataFrame, label: str = "label", common: float = 0.2, ridge: float = 0.001) -> Discriminant:
+    """Fit on all rows of ``statistics`` whose ``label`` is 0 or 1; others are left out."""
     d = len(FEATURES)
 
     def moments(rows):
         total = np.zeros((2, 1 + d + d * d))
         for batch in rows:
-            labels = batch.column(1).to_numpy(zero_copy_only=False)
-            for a, b, data, texts in slices(batch.column(0)):
-                x = statistics(data, texts)
-                for c in (0, 1):
-                    own = x[labels[a:b] == c]
-                    total[c] += np.concatenate([[len(own)], own.sum(0), (own.T @ own).ravel()])
+            x, labels = _matrix(batch.column(0)), batch.column(1).to_numpy()
+            for c in (0, 1):
+                own = x[labels == c]
+                total[c] += np.concatenate([[len(own)], own.sum(0), (own.T @ own).ravel()])
         label, place = np.divmod(np.arange(total.size), total.shape[1])
         yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(place), pa.array(total.ravel())], ["label", "place", "value"])
 
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(text), F.col(label).cast("int").alias("label"))
+    rows = labelled.where(F.col(label).isin(0, 1)).select("statistics", F.col(label).cast("int").alias("label"))
     parts = rows.mapInArrow(moments, "label long, place long, value double")
     total = np.zeros((2, 1 + d + d * d))
     for row in parts.groupBy("label", "place").agg(F.sum("value").alias("value")).collect():
@@ -142,20 +162,19 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", common: f
     return discriminant(total[:, 0], total[:, 1 : 1 + d], total[:, 1 + d :].reshape(2, d, d), common, ridge)
 
 
-def score(docs: DataFrame, model: Discriminant, text: str = "text", keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keys`` and ``score`` (0 to 1, higher: class 1 likelier) of every text.
+def score(described: DataFrame, model: Discriminant) -> DataFrame:
+    """Every row with ``score`` (0 to 1, higher: class 1 likelier) instead of ``statistics``.
 
-    Null and empty texts are scored from their statistics like any other. Columns not named in
-    ``keys`` are ignored, and an empty table gives no rows.
+    Null and empty texts are scored from their statistics like any other. An existing column
+    ``score`` is replaced, and an empty table gives no rows.
     """
 
     def batches(rows):
         for batch in rows:
-            found = [model.scores(statistics(data, texts)) for _, _, data, texts in slices(batch.column(0))]
-            found = np.concatenate(found) if found else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found)], [*names, "score"])
-
-    names = [f"k{i}" for i in range(len(keys))]
-    kinds = ", ".join(f"{n} {docs.schema[k].dataType.simpleString()}" for n, k in zip(names, keys, strict=True))
-    out = docs.select(F.col(text), *keys).mapInArrow(batches, f"{kinds}, score double")
-    return out.toDF(*keys, "score")
+            scores = pa.array(model.scores(_matrix(batch.column(0))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], [*names, "score"])
+
+    keep = [c for c in described.columns if c not in ("statistics", "score")]
+    names = [f"k{i}" for i in range(len(keep))]
+    kinds = ", ".join(f"{n} {described.schema[k].dataType.simpleString()}" for n, k in zip(names, keep, strict=True))
+    return described.select("statistics", *keep).mapInArrow(batches, f"{kinds}, score double").toDF(*keep, "score")

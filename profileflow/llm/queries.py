@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.llm import contamination, licences, links, mixing, passages, quality, simhash, substrings, tokens, vectors
+from profileflow.llm.storage import stored
 
 # A document is kept when its quality score reaches this.
 QUALITY_THRESHOLD = 0.3
@@ -38,17 +39,16 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
-def quality_model(spark: SparkSession, tables_dir: str) -> quality.Discriminant:
+def quality_model(spark: SparkSession, described: DataFrame, tables_dir: str) -> quality.Discriminant:
     """The discriminant fitted on the documents that have a quality label, held-out ones aside."""
     labels = table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality.fit(docs.join(labels, "doc_id"))
+    return quality.fit(described.join(labels, "doc_id"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document: its score, and 1 in ``predicted`` if it reaches the threshold."""
-    model = quality_model(spark, tables_dir)
-    return quality.score(table(spark, tables_dir, "documents"), model).select(
+    described = stored(quality.describe(table(spark, tables_dir, "documents")), "statistics")
+    return quality.score(described, quality_model(spark, described, tables_dir)).select(
         "doc_id",
         held_out().alias("held_out"),
         "score",
@@ -116,8 +116,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = quality.score(docs, quality_model(spark, tables_dir), keys=tuple(docs.columns))
-    return scores.where(F.col("score") >= QUALITY_THRESHOLD).select(docs.columns)
+    described = stored(quality.describe(docs), "statistics")
+    good = quality.score(described, quality_model(spark, described, tables_dir)).where(F.col("score") >= QUALITY_THRESHOLD)
+    return docs.join(good.select("doc_id"), "doc_id", "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
