@@ -27,6 +27,7 @@ from profileflow.llm.suffixes import END, SuffixArray
 from profileflow.llm.words import covered, hash_bytes, least_in_window, text_bytes
 
 EARLIER, SORT = 1, 2
+SHARDS = 4  # suffix arrays per bucket; sorting takes some fifty times the memory of its text
 
 
 class _Pieces:
@@ -124,7 +125,7 @@ def remove_repeats(
         place = np.arange(width)
         padded = np.concatenate([p.data + np.uint8(1), np.zeros(width, np.uint8)])  # UTF-8 has no byte 255
         strings = np.where(place < size[:, None], padded[p.start[own][:, None] + place], END).astype(np.uint8)
-        yield from questions(chunk, buckets, p.anchor[own], p.doc[own], strings)
+        yield from questions(chunk, buckets * SHARDS, p.anchor[own], p.doc[own], strings)
 
     def sort(anchor, chunk, doc, strings):
         doc, strings = np.frombuffer(doc, np.int64), np.frombuffer(strings, np.uint8).reshape(-1, width)

@@ -73,10 +73,9 @@ class SuffixArray:
     def __init__(self, text: np.ndarray, depth: int):
         self.text, self.depth = text, min(depth, 254)
         self.small = _small(text)
-        padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-        self.eight = np.zeros(len(text), np.uint64)  # the eight bytes from each place on
-        for i in range(8):
-            self.eight = (self.eight << np.uint64(8)) | padded[i : i + len(text)]
+        padded = np.concatenate([text, np.zeros(8, np.uint8)])
+        # The eight bytes from each place on, as one number: overlapping views of the same bytes.
+        self.eight = np.ndarray((len(text),), ">u8", padded, strides=(1,))
         self.ends = np.flatnonzero(text == END)
 
         seeds = np.flatnonzero(self.small[1:] & ~self.small[:-1]) + 1
@@ -97,7 +96,7 @@ class SuffixArray:
         for i in range(0, self.depth, 8):
             inside = np.maximum(a[left], b[left]) + i < len(self.text)
             left = left[inside]
-            differ = self.eight[a[left] + i] ^ self.eight[b[left] + i]
+            differ = (self.eight[a[left] + i] ^ self.eight[b[left] + i]).astype(np.uint64)
             out[left] = i + sum((differ >> np.uint64(s)) == 0 for s in range(0, 64, 8))
             left = left[(differ == 0) & (out[left] < most[left])]
         return np.minimum(out, most)
