@@ -74,7 +74,17 @@ def is_malformed(text: Column) -> Column:
         F.when(is_blank(text), F.lit(True))
         .when(F.col(CORRUPT_COLUMN).isNotNull(), F.json_object_keys(text).isNull())
         .otherwise(F.lit(False))
-    )
+    ) | ~F.coalesce(ends_with_value(text), F.lit(False))
+
+
+def ends_with_value(text: Column) -> Column:
+    """True if nothing but white space follows the first JSON value of a text.
+
+    The parsers stop at the end of that value. Wrapped in brackets, a text with more values
+    or a stray bracket is no array of one; wrapped in an object, one with other words is none.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return one & (F.size(F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit("}")))) == 1)
 
 
 def is_json_object(text: Column) -> Column:

@@ -46,9 +46,20 @@ def newest_versions(history: DataFrame, n: int = 1, rank_name: str = "version_ra
     return ranked.where(F.col(rank_name) <= n)
 
 
+def _utc(t: dt.datetime) -> dt.datetime:
+    """``t`` in UTC, the zone of the partition dates; a time without a zone is ambiguous."""
+    if t.tzinfo is None:
+        raise ValueError(f"{t} has no time zone")
+    return t.astimezone(dt.timezone.utc)
+
+
 def current_at(history: DataFrame, t: dt.datetime) -> DataFrame:
-    """The version of each user current at ``t``: the newest inserted at or before ``t``."""
-    before = history.where(F.col("insertion_timestamp") <= F.lit(t))
+    """The version of each user current at ``t``: the newest inserted at or before ``t``.
+
+    The date filter lets Spark skip the ``ingest_date`` partitions after ``t``.
+    """
+    t = _utc(t)
+    before = history.where((F.col(INGEST_DATE) <= F.lit(t.date())) & (F.col("insertion_timestamp") <= F.lit(t)))
     return newest_versions(before, 1).drop("version_rank")
 
 
@@ -81,8 +92,9 @@ def inserted_between(history: DataFrame, t0: dt.datetime, t1: dt.datetime) -> Da
     """Versions with t0 <= insertion_timestamp < t1.
 
     The date filter is stated as well, because a filter on the timestamp alone does not
-    let Spark skip the ``ingest_date`` partitions outside the range.
+    let Spark skip the ``ingest_date`` partitions outside the range. Both times need a zone.
     """
+    t0, t1 = _utc(t0), _utc(t1)
     return history.where(
         (F.col(INGEST_DATE) >= F.lit(t0.date()))
         & (F.col(INGEST_DATE) <= F.lit(t1.date()))
@@ -99,8 +111,3 @@ def users_by_latest_nationality(history: DataFrame) -> DataFrame:
         .groupBy("nat")
         .agg(F.count("*").alias("users"))
     )
-
-
-def public_columns(history: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """The 20 history columns (plus ``extra``), dropping storage-only columns."""
-    return history.select(*HISTORY_COLUMNS, *(extra or []))

@@ -44,7 +44,7 @@ def with_envelope(responses: DataFrame) -> DataFrame:
         .when(F.col(CORRUPT_COLUMN).isNotNull(), payload.is_json_object(F.col("body")))
         .otherwise(F.lit(True))
     )
-    has_results = valid_object & F.col("results").isNotNull() & (F.size("results") > 0)
+    has_results = valid_object & payload.ends_with_value(F.col("body")) & F.col("results").isNotNull() & (F.size("results") > 0)
     return df.withColumn("has_results", F.coalesce(has_results, F.lit(False))).drop(CORRUPT_COLUMN)
 
 
@@ -69,7 +69,7 @@ def first_profiles(responses: DataFrame) -> DataFrame:
     """JSON text of the first profile of each successful reply that carries one."""
     env = with_envelope(responses.where(F.col("status_code") == 200))
     out = env.where(F.col("has_results")).select(
-        "response_id", "requested_at", F.col("results")[0].alias("profile_json")
+        "response_id", "requested_at", F.coalesce(F.col("results")[0], F.lit("null")).alias("profile_json")
     )
     return out.dropDuplicates(["response_id"])
 
@@ -78,7 +78,7 @@ def all_profiles(responses: DataFrame) -> DataFrame:
     """Every profile of every successful reply, with its 0-based position."""
     env = with_envelope(responses.where(F.col("status_code") == 200))
     out = env.where(F.col("has_results")).select(
-        "response_id", "requested_at", F.posexplode("results").alias("position", "profile_json")
+        "response_id", "requested_at", F.posexplode(F.transform("results", lambda x: F.coalesce(x, F.lit("null")))).alias("position", "profile_json")
     )
     return out.dropDuplicates(["response_id", "position"])
 
@@ -95,8 +95,11 @@ def profile_message_value(profile_json: Column) -> Column:
 
 
 def order_key(response_id: Column, position: Column) -> Column:
-    """(response_id, position) as one increasing long, so a later profile wins a tie."""
+    """(response_id, position) as one increasing long, so a later profile wins a tie.
+
+    Numbers that don't fit raise an error rather than an order that is wrong.
+    """
     return F.when(
-        position < F.lit(1 << POSITION_BITS),
+        (position < F.lit(1 << POSITION_BITS)) & response_id.between(0, (1 << 63 - POSITION_BITS) - 1),
         F.shiftleft(response_id, POSITION_BITS) + position,
-    ).otherwise(F.raise_error(F.lit("results array too long to order by position")))
+    ).otherwise(F.raise_error(F.lit("response id or position too large to order by")))

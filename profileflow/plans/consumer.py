@@ -13,6 +13,7 @@ plaintext password) is never projected.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -94,11 +95,15 @@ def run_consumer_batch(
     spark: SparkSession,
     messages: DataFrame,
     out_root: str,
+    load_id: str,
     key: bytes | None = None,
     as_of: dt.date = DEFAULT_AS_OF,
-    load_id: str = "batch",
 ) -> ConsumerOutput:
-    """Curate ``messages`` and write history, analytics and rejects below ``out_root``."""
+    """Curate ``messages`` and write history, analytics and rejects below ``out_root``.
+
+    ``load_id`` names this load: loads with different names add up, and one written again
+    under its name replaces itself.
+    """
     require_utc(spark)
     k = resolve_key(spark, key)
     out = output_at(out_root)
@@ -106,7 +111,7 @@ def run_consumer_batch(
     return out
 
 
-# Stored consumer outputs already built in this process, by input folder and settings.
+# Stored consumer outputs already built in this process, by state of the input and settings.
 _BUILT: dict[tuple, ConsumerOutput] = {}
 
 
@@ -116,15 +121,17 @@ def consumer_tables(
     key: bytes | None = None,
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> ConsumerOutput:
-    """The consumer job's tables for the messages in ``tables_dir``, built once per session.
+    """The consumer job's tables for the messages in ``tables_dir``, built once while they don't change.
 
-    Queries over the stored history read these tables instead of re-running the job.
+    Queries over the stored history read these tables instead of re-running the job. When
+    message files have been added or replaced since, the job runs again.
     """
     k = resolve_key(spark, key)
-    ident = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), k, as_of)
+    state = tables.table_state(spark, tables.table_path(tables_dir, tables.MESSAGES))
+    ident = (spark.sparkContext.applicationId, state, k, as_of)
     if ident not in _BUILT:
         root = fresh_output_dir(spark, "consumer")
-        _BUILT[ident] = run_consumer_batch(spark, tables.messages_in(spark, tables_dir), root, k, as_of)
+        _BUILT[ident] = run_consumer_batch(spark, tables.messages_in(spark, tables_dir), root, "all", k, as_of)
     return _BUILT[ident]
 
 
@@ -242,11 +249,15 @@ def history_upsert_merge(
     return store.read_history(spark, path).select(*P.HISTORY_COLUMNS)
 
 
-def ensure_tables(spark: SparkSession, tables_dir: str, key: bytes | None = None, database: str = "profiles") -> DataFrame:
-    """Register the consumer's stored tables in the catalog and report their row counts."""
+def ensure_tables(spark: SparkSession, tables_dir: str, key: bytes | None = None, database: str | None = None) -> DataFrame:
+    """Register the consumer's stored tables in the catalog and report their row counts.
+
+    Without a name, the database is named after the output folder, so outputs don't mix.
+    """
     from profileflow.sinks.catalog import ensure_tables as create
 
     out = consumer_tables(spark, tables_dir, key)
+    database = database or "profiles_" + hashlib.sha256(out.root.encode()).hexdigest()[:12]
     names = create(spark, database, {"history": out.history, "analytics": out.analytics, "rejects": out.rejects})
     counts = None
     for name in names:

@@ -136,9 +136,3 @@ def backfill_from_responses(
         .parquet(f"{root}/backfill_rejects")
     )
     return store.read_history(spark, f"{root}/history").select(*HISTORY_COLUMNS)
-
-
-def backfill_history_rows(responses: DataFrame, key: bytes, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The history rows a backfill of ``responses`` stores (without writing them)."""
-    curated = P.curated_profiles(backfill_profiles(responses), key, as_of)
-    return resolve_keys(P.history_rows(curated))

@@ -25,7 +25,8 @@ from profileflow.streaming.publisher import run_publisher_stream
 
 DEFAULT_AS_OF = derive.DEFAULT_AS_OF
 
-_RUNS: dict[tuple, ConsumerOutput] = {}
+# By input folder and settings: the state of the input that the stream has taken, and its output.
+_RUNS: dict[tuple, tuple[tuple, ConsumerOutput]] = {}
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -36,21 +37,27 @@ def _state_partitions(spark: SparkSession) -> int:
 def consumer_stream_output(
     spark: SparkSession, tables_dir: str, key: bytes | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> ConsumerOutput:
-    """Outputs of the streaming consumer over the landed topic, run once per session."""
+    """Outputs of the streaming consumer over the landed topic.
+
+    When files have landed since the last call, the stream goes on from its checkpoint.
+    """
     k = resolve_key(spark, key)
     ident = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), k, as_of)
-    if ident not in _RUNS:
-        root = fresh_output_dir(spark, "consumer-stream")
-        _RUNS[ident] = run_consumer_stream(
+    path = tables.table_path(tables_dir, tables.MESSAGES)
+    state = tables.table_state(spark, path)
+    if ident not in _RUNS or _RUNS[ident][0] != state:
+        root = _RUNS[ident][1].root if ident in _RUNS else fresh_output_dir(spark, "consumer-stream")
+        out = run_consumer_stream(
             spark,
-            tables.table_path(tables_dir, tables.MESSAGES),
+            path,
             root,
             f"{root}/_checkpoint",
             k,
             as_of,
             state_partitions=_state_partitions(spark),
         )
-    return _RUNS[ident]
+        _RUNS[ident] = state, out
+    return _RUNS[ident][1]
 
 
 def source_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +101,7 @@ def stream_latest_profile(
 ) -> DataFrame:
     """The newest version of each user, kept in place by the streaming consumer."""
     out = consumer_stream_output(spark, tables_dir, key)
-    return spark.read.parquet(out.latest).select(*HISTORY_COLUMNS)
+    return store.read_latest(spark, out.latest).select(*HISTORY_COLUMNS)
 
 
 def _aggregate_stream(spark: SparkSession, tables_dir: str, build, finish=None) -> DataFrame:

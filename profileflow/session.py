@@ -10,6 +10,7 @@ Written tables go below the shared folder the cluster names in
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -81,7 +82,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise ValueError(
                 "spark.checkpoint.dir is not set; jobs write their tables below that shared folder"
             )
@@ -107,4 +108,7 @@ def resolve_key(spark: SparkSession, key: bytes | str | None) -> bytes:
         key = bytes.fromhex(key)
     if len(key) != 16:
         raise ValueError("the column key must be 16 bytes (AES-128)")
+    # Sessions built elsewhere would show the key in their plans.
+    if spark.conf.get("spark.sql.redaction.string.regex", None) is None:
+        spark.conf.set("spark.sql.redaction.string.regex", REDACTION_REGEX)
     return key

@@ -7,6 +7,8 @@ filters on ``ingest_date`` prune folders exactly as the DataFrame readers do.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -27,11 +29,17 @@ def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
+def _folder(location: str) -> str:
+    """A location without the local scheme, which Spark adds to plain paths."""
+    return re.sub(r"^file:/+", "/", location).rstrip("/")
+
+
 def ensure_tables(spark: SparkSession, database: str, paths: dict[str, str]) -> list[str]:
     """Create ``database`` and the history, analytics and rejects tables if missing.
 
     ``paths`` maps each table name to its folder. Existing definitions are left as they
-    are; partitions already on disk are registered. Returns the qualified table names.
+    are, and one over another folder is an error; partitions already on disk are
+    registered. Returns the qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     specs = {
@@ -46,6 +54,9 @@ def ensure_tables(spark: SparkSession, database: str, paths: dict[str, str]) ->
             f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
             f"PARTITIONED BY (`{part}`) LOCATION '{_quote(paths[table])}'"
         )
+        found = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if _folder(found["Location"]) != _folder(paths[table]):
+            raise ValueError(f"{name} already exists over {found['Location']}, not {paths[table]}")
         spark.sql(f"MSCK REPAIR TABLE {name}")
         names.append(f"{database}.{table}")
     return names

@@ -111,16 +111,16 @@ def read_fanout(spark: SparkSession, path: str) -> DataFrame:
 def _write_history_partitions(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows into their date partitions with few files per date.
 
-    Range partitioning on (date, email) gives each task a contiguous run of dates, so the
-    table does not fill with one small file per task and date; the sampled range bounds
-    split a busy day over several tasks by email, so no day funnels through one task.
+    Range partitioning on (date, email, time) gives each task a contiguous run of dates, so
+    the table does not fill with one small file per task and date; the sampled range bounds
+    split a busy day, and a busy account's day, over several tasks.
     Inside each file rows are clustered by email, newest first, which keeps Parquet
     row-group statistics selective for lookups by email.
     """
     require_store_settings(rows.sparkSession)
     (
         rows.select(*HISTORY_COLUMNS, "seq", INGEST_DATE)
-        .repartitionByRange(INGEST_DATE, "email")
+        .repartitionByRange(INGEST_DATE, "email", "insertion_timestamp")
         .sortWithinPartitions(INGEST_DATE, "email", F.col("insertion_timestamp").desc())
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -210,7 +210,7 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     if not _exists(spark, path):
         _write_latest(new, path)
         return
-    stored_keys = spark.read.parquet(path).select(
+    stored_keys = read_latest(spark, path).select(
         LATEST_BUCKET,
         "email",
         F.col("insertion_timestamp").alias("_stored_ts"),
@@ -231,7 +231,7 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     if changed.isEmpty():
         return
     touched = changed.select(LATEST_BUCKET).distinct()
-    stored = spark.read.parquet(path).join(touched, LATEST_BUCKET, "left_semi")
+    stored = read_latest(spark, path).join(touched, LATEST_BUCKET, "left_semi")
     merged = newest_per_email(stored.unionByName(changed))
     staging = fresh_output_dir(spark, "latest-merge")
     merged.write.mode("errorifexists").parquet(staging)
@@ -239,9 +239,17 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     _remove_own_dir(spark, staging)
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The latest-per-user table; no rows if no message has been accepted yet."""
+    fields = [f for f in HISTORY_STORE_SCHEMA.fields if f.name != INGEST_DATE]
+    schema = T.StructType([*fields, T.StructField(LATEST_BUCKET, T.IntegerType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def _write_latest(rows: DataFrame, path: str) -> None:
+    """Write the buckets of ``rows``, each by as many tasks as its users need."""
     (
-        rows.repartition(LATEST_BUCKET)
+        rows.repartition(LATEST_BUCKET, "email")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LATEST_BUCKET)

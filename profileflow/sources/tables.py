@@ -35,28 +35,20 @@ def read_analytics_docs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ANALYTICS_DOC_SCHEMA).parquet(path)
 
 
-def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
-
-    Payloads are parsed, validated and encrypted row by row, which is CPU-bound. A large
-    landed table has many Parquet row groups and is read in parallel as it is; a small one
-    may be a single row group, which Spark reads in one task. Only then are the rows hashed
-    on ``key`` to one partition per core. Copies share their key, so the later removal of
-    copies finds them together and needs no second shuffle; otherwise the scan is left
-    untouched and no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+def table_state(spark: SparkSession, path: str) -> tuple:
+    """What identifies the content of a table now: its path, files, bytes and last change."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(jpath)
+    return path, content.getFileCount(), content.getLength(), fs.getFileStatus(jpath).getModificationTime()
 
 
 def messages_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_cpu(read_messages(spark, table_path(tables_dir, MESSAGES)), "seq")
+    return read_messages(spark, table_path(tables_dir, MESSAGES))
 
 
 def responses_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_cpu(read_responses(spark, table_path(tables_dir, RESPONSES)), "response_id")
+    return read_responses(spark, table_path(tables_dir, RESPONSES))
 
 
 def analytics_docs_in(spark: SparkSession, tables_dir: str) -> DataFrame:

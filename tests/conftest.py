@@ -7,10 +7,9 @@ import tempfile
 
 import pytest
 
+from example_key import TEST_KEY
 from profileflow.session import KEY_CONF, build_session
 
-# Public example key of the AES standard (FIPS-197), used only in tests.
-TEST_KEY = bytes.fromhex("000102030405060708090a0b0c0d0e0f")
 
 
 def data_root() -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import TEST_KEY
+from example_key import TEST_KEY
 from profiles import golden, messages
 
 from profileflow.plans.consumer import run_consumer_batch
@@ -15,7 +15,7 @@ from profileflow.sinks.catalog import ensure_tables
 def test_ensure_tables_is_idempotent_and_prunes(spark):
     root = tempfile.mkdtemp(prefix="catalog-")
     # Made-up messages: the invented profile, a broken payload and one without an email.
-    out = run_consumer_batch(spark, messages(spark, [golden(), "{broken", golden(email=None)]), root, TEST_KEY)
+    out = run_consumer_batch(spark, messages(spark, [golden(), "{broken", golden(email=None)]), root, "first", TEST_KEY)
     paths = {"history": out.history, "analytics": out.analytics, "rejects": out.rejects}
     names = ensure_tables(spark, "profiles_test", paths)
     assert ensure_tables(spark, "profiles_test", paths) == names

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import TEST_KEY
+from example_key import TEST_KEY
 from pyspark.sql import functions as F
 
 from profileflow.functions import crypto

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import TEST_KEY
+from example_key import TEST_KEY
 from profiles import golden, messages
 from pyspark.sql import functions as F
 

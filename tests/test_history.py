@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
-from conftest import TEST_KEY
+from example_key import TEST_KEY
 from profiles import golden, messages
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ def _versions(spark):
 
 def test_repeated_key_keeps_highest_seq_and_rerun_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="history-")
-    out = run_consumer_batch(spark, _versions(spark), root, TEST_KEY)
+    out = run_consumer_batch(spark, _versions(spark), root, "first", TEST_KEY)
     hist = store.read_history(spark, out.history)
     plain = hist.select(
         P.crypto.decrypt(F.col("email"), TEST_KEY).alias("email"), "nat", "seq", "insertion_timestamp"
@@ -45,14 +45,14 @@ def test_repeated_key_keeps_highest_seq_and_rerun_is_idempotent(spark):
     assert len(plain) == 5
     assert store.read_analytics(spark, out.analytics).count() == 6
     before = Counter(map(tuple, hist.collect()))
-    run_consumer_batch(spark, _versions(spark), root, TEST_KEY)
+    run_consumer_batch(spark, _versions(spark), root, "first", TEST_KEY)
     assert Counter(map(tuple, store.read_history(spark, out.history).collect())) == before
     assert store.read_analytics(spark, out.analytics).count() == 6
 
 
 def test_latest_and_as_of_against_python(spark):
     root = tempfile.mkdtemp(prefix="history-")
-    out = run_consumer_batch(spark, _versions(spark), root, TEST_KEY)
+    out = run_consumer_batch(spark, _versions(spark), root, "first", TEST_KEY)
     hist = store.read_history(spark, out.history)
     rows = hist.select("email", "insertion_timestamp", "seq").collect()
     newest = {}
@@ -70,7 +70,7 @@ def test_latest_and_as_of_against_python(spark):
 
 def test_upsert_merge_equals_whole_load(spark):
     msgs = _versions(spark)
-    whole = run_consumer_batch(spark, msgs, tempfile.mkdtemp(prefix="whole-"), TEST_KEY)
+    whole = run_consumer_batch(spark, msgs, tempfile.mkdtemp(prefix="whole-"), "first", TEST_KEY)
     path = tempfile.mkdtemp(prefix="merge-") + "/history"
     cur = P.curated_profiles(msgs, TEST_KEY)
     store.upsert_history(spark, path, P.history_rows(cur.where(F.col("seq") >= 3)))
@@ -97,7 +97,7 @@ def test_output_layout(spark):
 
 def test_insertion_range_is_half_open(spark):
     root = tempfile.mkdtemp(prefix="range-")
-    out = run_consumer_batch(spark, _versions(spark), root, TEST_KEY)
+    out = run_consumer_batch(spark, _versions(spark), root, "first", TEST_KEY)
     hist = store.read_history(spark, out.history)
     t = dt.datetime(2024, 1, 1, 0, 5, tzinfo=dt.timezone.utc)
     assert H.inserted_between(hist, t, t).count() == 0

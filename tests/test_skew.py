@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from conftest import TEST_KEY
+from example_key import TEST_KEY
 from profiles import golden, messages
 from pyspark.sql import functions as F
 
@@ -43,7 +43,7 @@ def test_copies_and_busy_account_are_exact(spark):
     assert ana.count() == 620
     assert ana.groupBy("seq").count().where(F.col("count") > 1).count() == 0
     root = tempfile.mkdtemp(prefix="skew-")
-    out = run_consumer_batch(spark, msgs, root, TEST_KEY)
+    out = run_consumer_batch(spark, msgs, root, "first", TEST_KEY)
     hist = store.read_history(spark, out.history)
     assert hist.count() == 620
     newest = {r.email: r.insertion_timestamp for r in H.newest_versions(hist, 1).collect()}

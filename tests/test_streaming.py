@@ -7,7 +7,7 @@ import tempfile
 from collections import Counter
 
 import pytest
-from conftest import TEST_KEY
+from example_key import TEST_KEY
 from pyspark.sql import functions as F
 
 from profileflow.operators import history as H
@@ -69,7 +69,7 @@ def test_stream_with_restart_and_replay_equals_batch(spark, sf001):
     run_consumer_stream(spark, landing, out_root, ck, TEST_KEY, max_files_per_trigger=1)
 
     batch = run_consumer_batch(
-        spark, tables.read_messages(spark, f"{sf001}/profile_messages.parquet"), f"{scratch}/batch", TEST_KEY
+        spark, tables.read_messages(spark, f"{sf001}/profile_messages.parquet"), f"{scratch}/batch", "all", TEST_KEY
     )
     stream_out = f"{out_root}"
     assert _table(spark, f"{stream_out}/history", store.read_history) == _table(
