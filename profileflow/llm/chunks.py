@@ -97,7 +97,7 @@ def question_schema(more: int = 0) -> str:
     return "bucket int, chunk long, hashes binary" + "".join(f", more_{i} binary" for i in range(more))
 
 
-def answered(asked: DataFrame, answer: Callable, columns: tuple[str, ...]) -> DataFrame:
+def answered(asked: DataFrame, answer: Callable, columns: tuple[str, ...], buckets: int) -> DataFrame:
     """The answers to each chunk: ``chunk``, ``bucket`` and one binary column per answer.
 
     ``answer(hashes, chunk, *more)`` gets the items of all chunks in a bucket, with the id of
@@ -114,7 +114,8 @@ def answered(asked: DataFrame, answer: Callable, columns: tuple[str, ...]) -> Da
         return pa.Table.from_arrays([group["chunk"], group["bucket"], *packed], ["chunk", "bucket", *columns])
 
     schema = "chunk long, bucket int" + "".join(f", {c} binary" for c in columns)
-    return asked.groupBy("bucket").applyInArrow(run, schema)
+    # As many tasks as buckets: their rows are few and their work is not.
+    return asked.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
 def read_answers(rows: list[dict], column: str, kind: type) -> np.ndarray:

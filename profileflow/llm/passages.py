@@ -74,7 +74,7 @@ def repeated_spans(chunks: Chunks, k: int = 20, inner: int = 6) -> DataFrame:
         _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
         return [(times[place] > 1).astype(np.uint8)]
 
-    seen = stored(answered(chunks.each(ask_inner, question_schema()), elsewhere, ("elsewhere",)), "passages")
+    seen = stored(answered(chunks.each(ask_inner, question_schema()), elsewhere, ("elsewhere",), buckets), "passages")
 
     def firsts(keys, texts, seen):
         """Candidate edges in corpus order, and the distinct ones with their first occurrence."""
@@ -101,7 +101,7 @@ def repeated_spans(chunks: Chunks, k: int = 20, inner: int = 6) -> DataFrame:
         return [chunk[source], doc[source], start[source]]
 
     asked = chunks.each(ask_edges, question_schema(2), seen)
-    sources = stored(answered(asked, earliest, ("chunk_of", "doc_of", "start_of")), "passages")
+    sources = stored(answered(asked, earliest, ("chunk_of", "doc_of", "start_of"), buckets), "passages")
 
     def compact(chunk, keys, texts, seen, found):
         edges, start, doc, distinct, first, own = firsts(keys, texts, seen)

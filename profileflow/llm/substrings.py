@@ -90,7 +90,7 @@ def remove_repeats(
         _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
         return [(times[place] > 1) | (np.frombuffer(within, np.uint8) > 0)]
 
-    seen = stored(answered(chunks.each(ask_anchors, question_schema(1)), repeated, ("repeated",)), "strings")
+    seen = stored(answered(chunks.each(ask_anchors, question_schema(1)), repeated, ("repeated",), buckets), "strings")
 
     def candidates(keys, texts, seen):
         pieces = _Pieces(texts, length, inner)
@@ -115,7 +115,7 @@ def remove_repeats(
         return [out]
 
     asked = chunks.each(ask_pieces, question_schema(2), seen)
-    verdicts = stored(answered(asked, compare, ("verdict",)), "strings")
+    verdicts = stored(answered(asked, compare, ("verdict",), buckets), "strings")
     width = 2 * length - inner  # bytes of the longest piece
 
     def ask_strings(chunk, keys, texts, seen, verdicts):
@@ -143,7 +143,7 @@ def remove_repeats(
         return [found]
 
     asked = chunks.each(ask_strings, question_schema(2), seen, verdicts)
-    strings = stored(answered(asked, sort, ("later",)), "strings")
+    strings = stored(answered(asked, sort, ("later",), buckets * SHARDS), "strings")
     out, kind = ("kept_sha256", "string") if digest_only else ("kept", "binary")
 
     def cut(chunk, keys, texts, seen, verdicts, strings):
