@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profileflow.llm.chunks import Chunks, answered, question_schema, questions, read_answers
+from profileflow.llm.chunks import Chunks, answered, cell, question_schema, questions, read_answers
 from profileflow.llm.storage import stored
 from profileflow.llm.words import covered, find_words, hash_bytes, hash_items, least_in_window, mix, text_bytes
 
-SPANS = "chunk long, doc long, start int, size int, digest long, source_chunk long, source_doc long, source_start int"
+CLAIM = "source_chunk: bigint, source_doc: bigint, source_start: int, size: int, digest: bigint"
+SPANS = f"chunk long, spans array<struct<doc: bigint, start: int, size: int, claim: int>>, claims array<struct<{CLAIM}>>"
 _SECOND = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -58,12 +59,14 @@ class _Edges:
         return hash_items(mix(self.hashes ^ _SECOND), start, end).view(np.int64)
 
 
-def repeated_spans(chunks: Chunks, k: int = 20, inner: int = 6) -> DataFrame:
+def repeated_spans(chunks: Chunks, k: int = 20, inner: int = 6) -> tuple[DataFrame, DataFrame]:
     """Spans of words whose every ``k``-word run also starts earlier in the corpus.
 
     Earlier means in a text with a smaller key, or before it in the same text. One row per
-    span: ``chunk``, ``doc``, ``start`` and ``size`` in words, and where it stands at its
-    source. Spans of one text may overlap.
+    chunk: ``spans`` with ``doc``, ``start`` and ``size`` in words, and the ``claims`` they make,
+    each that certain words stand at a certain source. Spans of one text may overlap, and spans
+    that say the same share a claim. The second table has the claims (``chunk`` and ``claim``)
+    that turned out false, which takes two different runs of words with the same hash.
     """
     buckets = chunks.buckets
 
@@ -122,38 +125,46 @@ def repeated_spans(chunks: Chunks, k: int = 20, inner: int = 6) -> DataFrame:
         head = np.flatnonzero(~joins)
         size = np.diff(np.append(head, len(start))) + k - 1
         digest = edges.digests(start[head], start[head] + size)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (
-                np.full(len(head), chunk), doc[head], place[head].astype(np.int32), size.astype(np.int32), digest,
-                chunk_of[head], doc_of[head], start_of[head],
-            )],
-            [c.split()[0] for c in SPANS.split(", ")],
+        claims = np.stack([chunk_of[head], doc_of[head], start_of[head], size, digest])
+        claims, claim = np.unique(claims, axis=1, return_inverse=True)
+        ints = lambda values: pa.array(values.astype(np.int32))
+        spans = pa.StructArray.from_arrays(
+            [pa.array(doc[head]), ints(place[head]), ints(size), ints(claim.ravel())], ["doc", "start", "size", "claim"]
         )
+        columns = [pa.array(claims[0]), pa.array(claims[1]), ints(claims[2]), ints(claims[3]), pa.array(claims[4])]
+        made = pa.StructArray.from_arrays(columns, ["source_chunk", "source_doc", "source_start", "size", "digest"])
+        yield pa.RecordBatch.from_arrays([pa.array([chunk]), cell(spans), cell(made)], ["chunk", "spans", "claims"])
 
     spans = stored(chunks.each(compact, SPANS, seen, sources), "passages")
-    return _verified(chunks, spans, k, inner)
+    return spans, _refuted(chunks, spans, k, inner)
+
 
+def _refuted(chunks: Chunks, spans: DataFrame, k: int, inner: int) -> DataFrame:
+    """The claims whose words differ from those at their source: ``chunk`` and ``claim``.
 
-def _verified(chunks: Chunks, spans: DataFrame, k: int, inner: int) -> DataFrame:
-    """The spans whose words are the same at their source."""
-    place = ["source_chunk", "source_doc", "source_start", "size"]
-    wanted = spans.select(*place).distinct().withColumnRenamed("source_chunk", "chunk")
+    Equal claims are compared with the source once, and only false ones are joined back, so a
+    passage that many texts share costs no row for each of them.
+    """
+    place = ["source_chunk", "source_doc", "source_start", "size", "digest"]
+    claims = spans.select("chunk", F.posexplode("claims").alias("claim", "made")).select("chunk", "claim", "made.*")
+    wanted = claims.select(*place).distinct().withColumnRenamed("source_chunk", "chunk")
 
     def read(chunk, keys, texts, wanted):
         if not wanted:
             return
         edges = _Edges(texts, k, inner)
         row = {key: i for i, key in enumerate(keys.to_pylist())}
-        doc, start, size = (np.array([w[c] for w in wanted]) for c in place[1:])
+        doc, start, size, digest = (np.array([w[c] for w in wanted]) for c in place[1:])
         begin = edges.words.first[[row[d] for d in doc.tolist()]] + start
+        off = edges.digests(begin, begin + size) != digest
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(doc), chunk)), pa.array(doc), pa.array(start, pa.int32()), pa.array(size, pa.int32()),
-             pa.array(edges.digests(begin, begin + size))],
-            [*place, "digest"],
+            [pa.array(np.full(off.sum(), chunk)), pa.array(doc[off]), pa.array(start[off], pa.int32()),
+             pa.array(size[off], pa.int32()), pa.array(digest[off])],
+            place,
         )
 
-    there = chunks.each(read, "source_chunk long, source_doc long, source_start int, size int, digest long", wanted)
-    return spans.join(there, [*place, "digest"]).select("chunk", "doc", "start", "size", "source_doc", "source_start")
+    off = chunks.each(read, "source_chunk long, source_doc long, source_start int, size int, digest long", wanted)
+    return claims.join(off, place).select("chunk", "claim")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", k: int = 20, digest_only: bool = False) -> DataFrame:
@@ -167,10 +178,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", k:
     all. Other columns are ignored, and an empty table gives no rows.
     """
     chunks = Chunks(docs, text, key)
-    spans = repeated_spans(chunks, k).select("chunk", "doc", "start", "size")
+    spans, refuted = repeated_spans(chunks, k)
     out = "kept_sha256" if digest_only else "kept"
 
-    def cut(chunk, keys, texts, spans):
+    def cut(chunk, keys, texts, spans, refuted):
+        false = {row["claim"] for row in refuted}
+        spans = [span for row in spans for span in row["spans"] if span["claim"] not in false]
         data, at = text_bytes(texts)
         words = find_words(data, at)
         row = {key: i for i, key in enumerate(keys.to_pylist())}
@@ -194,5 +207,5 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", k:
             [keys, pa.array(words.counts), pa.array(removed), pa.array(kept, pa.string())], ["key", "n_words", "n_removed", out]
         )
 
-    done = chunks.each(cut, f"key long, n_words long, n_removed long, {out} string", spans)
+    done = chunks.each(cut, f"key long, n_words long, n_removed long, {out} string", spans.select("chunk", "spans"), refuted)
     return done.withColumnRenamed("key", key)
