@@ -44,7 +44,7 @@ class _Edges:
         place = least_in_window(short, k - inner + 1)[self.start]
         # The representatives of the chunk: each distinct one, how often it is one, and by edge.
         places, each = np.unique(place, return_inverse=True)
-        self.inner, own, times = np.unique(short[places], return_inverse=True, return_counts=True)
+        self.inner, own, times = np.unique(mix(short[places]), return_inverse=True, return_counts=True)
         self.repeats = times > 1
         self.of_edge = own[each]
         self.k = k

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from profileflow.llm.chunks import Chunks, answered, question_schema, questions, read_answers
 from profileflow.llm.storage import stored
 from profileflow.llm.suffixes import END, SuffixArray
-from profileflow.llm.words import covered, hash_bytes, least_in_window, text_bytes
+from profileflow.llm.words import covered, hash_bytes, least_in_window, mix, text_bytes
 
 EARLIER, SORT = 1, 2
 SHARDS = 4  # suffix arrays per bucket; sorting takes some fifty times the memory of its text
@@ -46,7 +46,7 @@ class _Pieces:
         new[1:] &= ~inside[:-1] | (anchor[1:] != anchor[:-1])
         self.start = np.flatnonzero(new)
         self.count = np.diff(np.append(np.cumsum(inside)[self.start] - 1, inside.sum()))
-        self.anchor = hashes[anchor[self.start]]
+        self.anchor = mix(hashes[anchor[self.start]])  # smallest hashes alone would crowd the first buckets
         self.text = np.searchsorted(self.at, self.start, "right") - 1
         self.length = length
 
