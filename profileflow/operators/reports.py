@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from profileflow.functions import timestamps
@@ -16,13 +17,12 @@ from profileflow.operators.numbering import number_rows
 
 
 def coerce_dates(docs: DataFrame) -> DataFrame:
-    """Stored text dates read as UTC timestamps (NULL when unreadable); rows kept."""
-    return docs.withColumns(
-        {
-            "dob_date": timestamps.parse_stored_date(F.col("dob_date")),
-            "registration_date": timestamps.parse_stored_date(F.col("registration_date")),
-        }
-    )
+    """Stored text dates read as UTC timestamps (NULL when unreadable); rows kept.
+
+    Dates that are timestamps already, as the consumer stores them, stay as they are.
+    """
+    texts = [c for c in ("dob_date", "registration_date") if c in docs.columns and docs.schema[c].dataType == T.StringType()]
+    return docs.withColumns({c: timestamps.parse_stored_date(F.col(c)) for c in texts})
 
 
 def count_by(docs: DataFrame, col: str, name: str, drop_null: bool = True) -> DataFrame:
@@ -109,10 +109,6 @@ def dashboard(docs: DataFrame) -> dict[str, DataFrame]:
     """
     return {
         "age_by_gender": age_summary(docs, ["gender"]),
-        "registration_vs_age": docs.select(
-            "doc_id",
-            timestamps.parse_stored_date(F.col("registration_date")).alias("registration_date"),
-            "age",
-        ),
+        "registration_vs_age": coerce_dates(docs).select("doc_id", "registration_date", "age"),
         "nationality_count": rank_by_count(count_by(docs, "nat", "users"), "nat", "users"),
     }

@@ -48,6 +48,20 @@ def with_envelope(responses: DataFrame) -> DataFrame:
     return df.withColumn("has_results", F.coalesce(has_results, F.lit(False))).drop(CORRUPT_COLUMN)
 
 
+def element_texts() -> Column:
+    """The elements of ``results`` as JSON texts.
+
+    ``from_json`` leaves objects as JSON but strips the quotes of strings. Only replies that may
+    hold something other than objects are parsed again to tell which elements are strings.
+    """
+    plain = F.forall("results", lambda x: F.coalesce(x.startswith("{"), F.lit(False))) & ~F.col("body").rlike(r'"(\{|\\u)')
+    typed = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")
+    is_text = F.transform(typed, lambda v: F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False)))
+    quoted = lambda x: F.regexp_extract(F.to_json(F.array(x)), r"(?s)^\[(.*)\]$", 1)
+    exact = F.zip_with("results", is_text, lambda x, text: F.when(text, quoted(x)).otherwise(F.coalesce(x, F.lit("null"))))
+    return F.when(plain, F.col("results")).otherwise(exact)
+
+
 def outcome_counts(responses: DataFrame) -> DataFrame:
     """Per status code: responses, responses carrying profiles, and profiles carried."""
     env = with_envelope(dedupe_responses(responses))
@@ -69,7 +83,7 @@ def first_profiles(responses: DataFrame) -> DataFrame:
     """JSON text of the first profile of each successful reply that carries one."""
     env = with_envelope(responses.where(F.col("status_code") == 200))
     out = env.where(F.col("has_results")).select(
-        "response_id", "requested_at", F.coalesce(F.col("results")[0], F.lit("null")).alias("profile_json")
+        "response_id", "requested_at", element_texts()[0].alias("profile_json")
     )
     return out.dropDuplicates(["response_id"])
 
@@ -78,7 +92,7 @@ def all_profiles(responses: DataFrame) -> DataFrame:
     """Every profile of every successful reply, with its 0-based position."""
     env = with_envelope(responses.where(F.col("status_code") == 200))
     out = env.where(F.col("has_results")).select(
-        "response_id", "requested_at", F.posexplode(F.transform("results", lambda x: F.coalesce(x, F.lit("null")))).alias("position", "profile_json")
+        "response_id", "requested_at", F.posexplode(element_texts()).alias("position", "profile_json")
     )
     return out.dropDuplicates(["response_id", "position"])
 

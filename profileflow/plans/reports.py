@@ -1,4 +1,8 @@
-"""Report queries over the stored analytics collection (the dashboard's data)."""
+"""Report queries over the stored analytics collection (the dashboard's data).
+
+Each takes the folder that holds the exported collection, or the documents themselves, such
+as those the consumer has written: ``users_by_nationality(spark, read_analytics(spark, path))``.
+"""
 
 from __future__ import annotations
 
@@ -11,79 +15,84 @@ from profileflow.session import fresh_output_dir, require_utc
 from profileflow.sources import tables
 
 
-def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _docs(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     require_utc(spark)
-    return tables.analytics_docs_in(spark, tables_dir)
+    if isinstance(source, str):
+        return tables.analytics_docs_in(spark, source)
+    if "doc_id" in source.columns:
+        return source
+    # The consumer's documents are known by the position of their message.
+    return source.select(F.lower(F.lpad(F.hex("seq"), 24, "0")).alias("doc_id"), "*")
 
 
-def scan_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_analytics(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Every document and column, unchanged, under the declared schema."""
-    return _docs(spark, tables_dir)
+    return _docs(spark, source)
 
 
-def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def coerce_dates(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Stored birth and registration dates as UTC timestamps, NULL when unreadable."""
-    return R.coerce_dates(_docs(spark, tables_dir)).select("doc_id", "dob_date", "registration_date")
+    return R.coerce_dates(_docs(spark, source)).select("doc_id", "dob_date", "registration_date")
 
 
-def registration_vs_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registration_vs_age(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """One (registration date, age) point per document: the scatter chart."""
-    return R.coerce_dates(_docs(spark, tables_dir)).select("doc_id", "registration_date", "age")
+    return R.coerce_dates(_docs(spark, source)).select("doc_id", "registration_date", "age")
 
 
-def registrations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registrations_by_month(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Documents per UTC month of registration (yyyy-MM)."""
-    return R.registrations_by_month(_docs(spark, tables_dir))
+    return R.registrations_by_month(_docs(spark, source))
 
 
-def users_by_nationality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def users_by_nationality(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Documents per non-NULL nationality: the nationality chart."""
-    return R.count_by(_docs(spark, tables_dir), "nat", "users")
+    return R.count_by(_docs(spark, source), "nat", "users")
 
 
-def rank_nationalities(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+def rank_nationalities(spark: SparkSession, source: str | DataFrame, k: int | None = None) -> DataFrame:
     """Nationalities ranked by documents (ties by nat); optionally only the top k."""
-    counts = users_by_nationality(spark, tables_dir)
+    counts = users_by_nationality(spark, source)
     return R.rank_by_count(counts, "nat", "users", k)
 
 
-def age_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+def age_by_gender(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Per gender: documents and the count, sum, mean, min and max of ages."""
-    return R.age_summary(_docs(spark, tables_dir), ["gender"])
+    return R.age_summary(_docs(spark, source), ["gender"])
 
 
-def age_distribution_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+def age_distribution_by_gender(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Documents per (gender, age)."""
-    return R.age_distribution(_docs(spark, tables_dir))
+    return R.age_distribution(_docs(spark, source))
 
 
-def average_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+def average_age(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Mean of all non-NULL document ages."""
-    return R.mean_age(_docs(spark, tables_dir))
+    return R.mean_age(_docs(spark, source))
 
 
-def average_age_by_nationality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def average_age_by_nationality(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Mean document age per non-NULL nationality."""
-    return R.mean_age(_docs(spark, tables_dir).where(F.col("nat").isNotNull()), ["nat"])
+    return R.mean_age(_docs(spark, source).where(F.col("nat").isNotNull()), ["nat"])
 
 
-def top_email_domains(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_email_domains(spark: SparkSession, source: str | DataFrame, k: int = 10) -> DataFrame:
     """The k email domains with most documents, ranked."""
-    counts = R.count_by(_docs(spark, tables_dir), "email_domain", "documents")
+    counts = R.count_by(_docs(spark, source), "email_domain", "documents")
     return R.rank_by_count(counts, "email_domain", "documents", k)
 
 
 def write_aggregates(
-    spark: SparkSession, tables_dir: str, k: int = 10, out_path: str | None = None
+    spark: SparkSession, source: str | DataFrame, k: int = 10, out_path: str | None = None
 ) -> DataFrame:
     """Save users per nationality, average age and top domains, replacing earlier results."""
     path = out_path or fresh_output_dir(spark, "aggregates")
-    R.saved_aggregates(_docs(spark, tables_dir), k).write.mode("overwrite").parquet(path)
+    R.saved_aggregates(_docs(spark, source), k).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def dashboard_datasets(
-    spark: SparkSession, tables_dir: str, out_path: str | None = None
+    spark: SparkSession, source: str | DataFrame, out_path: str | None = None
 ) -> DataFrame:
     """Load the collection once, save the three chart datasets, return them in long form.
 
@@ -92,7 +101,7 @@ def dashboard_datasets(
     (chart, x, y, n): x is the category or registration time as text, y the value drawn.
     """
     path = out_path or fresh_output_dir(spark, "dashboard")
-    docs = _docs(spark, tables_dir).select(
+    docs = _docs(spark, source).select(
         "doc_id", "gender", "age", "registration_date", "nat"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -3,21 +3,24 @@
 * **history** – partitioned by ``ingest_date`` (UTC date of the insertion time), rows
   clustered by email and newest first inside each file. Columns: the 20 history columns,
   ``seq`` of the writing message and the partition column. Writes are upserts: a load
-  whose keys are all new is appended; one that repeats stored keys rewrites only the dates
-  it touches (dynamic partition overwrite), merged with what they held, so repeating a
-  load leaves the table as it was.
+  is appended, except on dates where it repeats stored keys. Those are rewritten (dynamic
+  partition overwrite), merged with what they held, so repeating a load leaves the table
+  as it was.
 * **analytics** – append-only documents, one per accepted message, partitioned by
   ``load_id``. A load is rewritten as a whole when it is written again, so a replayed
   batch replaces, not repeats, its rows.
 * **rejects** – quarantine rows (seq, arrival_ts, reason), partitioned by ``load_id`` in
   the same way. They never hold the payload.
 
-Nothing here deletes files itself; partition replacement is Spark's own commit protocol.
+Partition replacement is Spark's own commit protocol, which removes a partition before its new
+files take its place. A rewrite is therefore noted beside the table with the folder that holds
+the merged rows, and one that was interrupted is finished before the table is next written.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -138,12 +141,11 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
     only the key columns of the insertion dates the load touches (a semi-join on the
     partition column, which Spark turns into dynamic partition pruning):
 
-    * no stored key repeats: the load is appended as new files (work in proportion to the
-      load, not to the dates it touches);
-    * some key repeats (versions in the same millisecond, or a load written again after a
-      failure): the touched dates are merged and rewritten. The merged rows go to a
-      staging table below the checkpoint folder first, so the overwrite never reads the
-      files it replaces.
+    * dates without a repeated key: their rows are appended as new files (work in proportion
+      to the load, not to the dates it touches);
+    * dates with one (versions in the same millisecond, or a load written again after a
+      failure): they are merged and rewritten. The merged rows go to a staging table below
+      the checkpoint folder first, so the overwrite never reads the files it replaces.
     """
     require_store_settings(spark)
     if not _exists(spark, path):
@@ -151,24 +153,79 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
             resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))), path
         )
         return
+    _finish_rewrite(spark, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
     # The load is read by the key probe and by the write; keep it instead of deriving twice.
     new = resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
         stored = stored_on_touched_dates(spark, path, new)
-        if repeated_keys(stored, new).isEmpty():
+        # One value per calendar day at most.
+        dates = [r[0] for r in repeated_keys(stored, new).select(INGEST_DATE).distinct().collect()]
+        if not dates:
             _write_history_partitions(new, path, mode="append")
             return
-        merged = resolve_keys(stored.unionByName(new))
+        repeated = F.col(INGEST_DATE).isin(dates)
+        merged = resolve_keys(read_history(spark, path).where(repeated).unionByName(new.where(repeated)))
         staging = fresh_output_dir(spark, "history-merge")
         merged.write.mode("errorifexists").parquet(staging)
+        fresh = new.where(~repeated | F.col(INGEST_DATE).isNull())
+        _write_history_partitions(fresh, path, mode="append")
     finally:
         new.unpersist()
-    _write_history_partitions(spark.read.schema(HISTORY_STORE_SCHEMA).parquet(staging), path)
+    _rewrite_from(spark, staging, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
+
+
+# Names the staging folder of a rewrite under way; empty when there is none. Readers of the
+# table skip it, because its name begins with an underscore.
+REWRITE_NOTE = "_rewrite"
+
+
+def _note_rewrite(spark: SparkSession, path: str, staging: str) -> None:
+    jvm = spark.sparkContext._jvm
+    note = jvm.org.apache.hadoop.fs.Path(path, REWRITE_NOTE)
+    out = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(note, True)
+    try:
+        out.write(bytearray(f"{staging}\n".encode()))
+    finally:
+        out.close()
+
+
+def _noted_rewrite(spark: SparkSession, path: str) -> str:
+    """The staging folder of an interrupted rewrite, or an empty text."""
+    jvm = spark.sparkContext._jvm
+    note = jvm.org.apache.hadoop.fs.Path(path, REWRITE_NOTE)
+    fs = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(note):
+        return ""
+    stream = fs.open(note)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    # Without its line break the note was cut off, before anything was overwritten.
+    return text[:-1] if text.endswith("\n") else ""
+
+
+def _rewrite_from(
+    spark: SparkSession, staging: str, path: str, schema: T.StructType, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Replace partitions of the table by the staged ones, so that it can be finished later."""
+    _note_rewrite(spark, path, staging)
+    write(spark.read.schema(schema).parquet(staging), path)
+    _note_rewrite(spark, path, "")
     _remove_own_dir(spark, staging)
 
 
+def _finish_rewrite(
+    spark: SparkSession, path: str, schema: T.StructType, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Finish a rewrite that was interrupted; the staging folder of that run stays."""
+    if staging := _noted_rewrite(spark, path):
+        write(spark.read.schema(schema).parquet(staging), path)
+        _note_rewrite(spark, path, "")
+
+
 def stored_on_touched_dates(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
     """Stored history rows on the insertion dates ``new`` touches (pruned at run time)."""
     touched = new.select(INGEST_DATE).distinct()
@@ -190,6 +247,12 @@ def _remove_own_dir(spark: SparkSession, path: str) -> None:
 
 
 LATEST_BUCKET = "email_bucket"
+LATEST_STORE_SCHEMA = T.StructType(
+    [
+        *[f for f in HISTORY_STORE_SCHEMA.fields if f.name != INGEST_DATE],
+        T.StructField(LATEST_BUCKET, T.IntegerType()),
+    ]
+)
 
 
 def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int = 16) -> None:
@@ -210,6 +273,7 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     if not _exists(spark, path):
         _write_latest(new, path)
         return
+    _finish_rewrite(spark, path, LATEST_STORE_SCHEMA, _write_latest)
     stored_keys = read_latest(spark, path).select(
         LATEST_BUCKET,
         "email",
@@ -235,15 +299,12 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     merged = newest_per_email(stored.unionByName(changed))
     staging = fresh_output_dir(spark, "latest-merge")
     merged.write.mode("errorifexists").parquet(staging)
-    _write_latest(spark.read.parquet(staging), path)
-    _remove_own_dir(spark, staging)
+    _rewrite_from(spark, staging, path, LATEST_STORE_SCHEMA, _write_latest)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The latest-per-user table; no rows if no message has been accepted yet."""
-    fields = [f for f in HISTORY_STORE_SCHEMA.fields if f.name != INGEST_DATE]
-    schema = T.StructType([*fields, T.StructField(LATEST_BUCKET, T.IntegerType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(LATEST_STORE_SCHEMA).parquet(path)
 
 
 def _write_latest(rows: DataFrame, path: str) -> None:

@@ -1,8 +1,8 @@
 """Live sources: the profile topic on Kafka, mapped to the landed message columns.
 
 Requires the Spark Kafka connector on the classpath. Kafka offsets are per partition, so
-the topic position ``seq`` combines partition and offset: it is unique across the topic
-and increases within each partition.
+the topic position ``seq`` combines offset and partition: it is unique across the topic,
+increases within each partition, and between partitions the higher offset counts as later.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Offsets below 2**48 and at most 2**15 partitions fit one long.
-OFFSET_BITS = 48
+PARTITION_BITS = 15
 
 
 def kafka_messages(
@@ -37,7 +37,7 @@ def kafka_messages(
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     raw = reader.load()
     return raw.select(
-        (F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")).alias("seq"),
+        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.col("partition").alias("kafka_partition"),
         F.col("timestamp").alias("arrival_ts"),
         F.col("key").alias("msg_key"),

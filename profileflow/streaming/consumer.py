@@ -13,13 +13,14 @@
   to; starting it with another checkpoint is refused, because a new checkpoint restarts
   batch numbering at 0 and would overwrite earlier loads.
 
-For a live topic the source is ``readStream.format("kafka")`` (see
-:mod:`profileflow.sources.connectors`); the transformations are the same.
+For a live topic, pass the stream of :func:`profileflow.sources.connectors.kafka_messages`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from profileflow.operators import profiles as P
 from profileflow.plans.consumer import ConsumerOutput, output_at, write_curated
 from profileflow.session import require_utc, resolve_key
 from profileflow.sources import tables
-from profileflow.streaming.progress import bind_output_to_checkpoint, run_to_completion
+from profileflow.streaming.progress import AVAILABLE_NOW, bind_output_to_checkpoint, run_to_completion
 
 DEFAULT_AS_OF = derive.DEFAULT_AS_OF
 
@@ -45,7 +46,7 @@ def deduplicated_messages(stream: DataFrame) -> DataFrame:
 
 def run_consumer_stream(
     spark: SparkSession,
-    source_path: str,
+    source: str | DataFrame,
     out_root: str,
     checkpoint: str,
     key: bytes | None = None,
@@ -53,10 +54,15 @@ def run_consumer_stream(
     max_files_per_trigger: int | None = None,
     maintain_latest: bool = True,
     state_partitions: int | None = None,
+    trigger: Mapping[str, Any] = AVAILABLE_NOW,
 ) -> ConsumerOutput:
-    """Process every message available under ``source_path`` and stop.
+    """Process every message available from ``source`` and stop.
 
-    Run it again (same ``out_root`` and ``checkpoint``) to take only what arrived since.
+    ``source`` is a folder that message files land in, or any stream with the message columns,
+    such as :func:`profileflow.sources.connectors.kafka_messages`; ``max_files_per_trigger``
+    is for folders only. Run it again (same ``out_root`` and ``checkpoint``) to take only what
+    arrived since. With a trigger like ``{"processingTime": "1 minute"}`` it goes on until the
+    query is stopped.
     """
     require_utc(spark)
     k = resolve_key(spark, key)
@@ -67,9 +73,9 @@ def run_consumer_stream(
         curated = P.curated_profiles(batch, k, as_of)
         write_curated(spark, curated, out, str(batch_id), maintain_latest=maintain_latest)
 
-    stream = deduplicated_messages(
-        tables.stream_messages(spark, source_path, max_files_per_trigger)
-    ).observe(INGEST_METRICS, F.count(F.lit(1)).alias("received"))
+    if isinstance(source, str):
+        source = tables.stream_messages(spark, source, max_files_per_trigger)
+    stream = deduplicated_messages(source).observe(INGEST_METRICS, F.count(F.lit(1)).alias("received"))
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    run_to_completion(writer, state_partitions=state_partitions, spark=spark)
+    run_to_completion(writer, state_partitions=state_partitions, spark=spark, trigger=trigger)
     return out

@@ -1,11 +1,15 @@
-"""Running streaming queries to completion and tying outputs to their progress store."""
+"""Running streaming queries to their end and tying outputs to their progress store."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 MARKER = "_progress_store"
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,8 +50,10 @@ def run_to_completion(
     name: str | None = None,
     state_partitions: int | None = None,
     spark: SparkSession | None = None,
+    trigger: Mapping[str, Any] = AVAILABLE_NOW,
 ) -> None:
-    """Start the query with an available-now trigger and wait until it has drained.
+    """Start the query and wait until it ends: by itself once the available input is drained,
+    or, with another ``trigger`` such as ``{"processingTime": "1 minute"}``, when it is stopped.
 
     ``state_partitions`` sets how many partitions the query's state (seen positions,
     running totals) is split into. It is fixed when a checkpoint is first used, so it only
@@ -60,7 +66,7 @@ def run_to_completion(
     if previous is not None:
         spark.conf.set(key, str(state_partitions))
     try:
-        query = writer.trigger(availableNow=True).start()
+        query = writer.trigger(**trigger).start()
     finally:
         if previous is not None:
             spark.conf.set(key, previous)
