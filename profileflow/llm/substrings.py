@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from profileflow.llm.chunks import Chunks, answered, question_schema, questions, read_answers
 from profileflow.llm.storage import stored
 from profileflow.llm.suffixes import END, SuffixArray
-from profileflow.llm.words import covered, hash_bytes, least_in_window, mix, text_bytes
+from profileflow.llm.words import covered, hash_bytes, hash_runs, least_in_window, mix, text_bytes
 
 EARLIER, SORT = 1, 2
 SHARDS = 4  # suffix arrays per bucket; sorting takes some fifty times the memory of its text
@@ -35,19 +35,18 @@ class _Pieces:
 
     def __init__(self, texts: pa.Array, length: int, inner: int):
         self.data, self.at = text_bytes(texts)
-        start = np.arange(max(len(self.data) - inner + 1, 0))
-        hashes = hash_bytes(self.data, start, start + inner)
+        hashes = hash_runs(self.data, inner)
         anchor = least_in_window(hashes, length - inner + 1)
         # Strings that cross the end of a text are no strings.
         sizes = np.diff(self.at)
-        inside = np.repeat(np.maximum(sizes - length + 1, 0), sizes) > np.arange(len(self.data)) - np.repeat(self.at[:-1], sizes)
-        inside = inside[: len(anchor)]
+        strings = np.maximum(sizes - length + 1, 0)
+        inside = np.repeat(np.tile([True, False], len(sizes)), np.stack([strings, sizes - strings], 1).ravel())[: len(anchor)]
         new = inside.copy()
         new[1:] &= ~inside[:-1] | (anchor[1:] != anchor[:-1])
         self.start = np.flatnonzero(new)
-        self.count = np.diff(np.append(np.cumsum(inside)[self.start] - 1, inside.sum()))
-        self.anchor = mix(hashes[anchor[self.start]])  # smallest hashes alone would crowd the first buckets
         self.text = np.searchsorted(self.at, self.start, "right") - 1
+        self.count = np.minimum(np.append(self.start[1:], len(self.data)), (self.at[:-1] + strings)[self.text]) - self.start
+        self.anchor = mix(hashes[anchor[self.start]])  # smallest hashes alone would crowd the first buckets
         self.length = length
 
     def take(self, own: np.ndarray) -> None:

@@ -106,9 +106,12 @@ _VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64)
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the finaliser of splitmix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
@@ -123,6 +126,18 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return _spans(_VALUES[data], starts, ends, _BYTES)
 
 
+def hash_runs(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes from each place on, as :func:`hash_bytes` gives it."""
+    up, down = _BYTES.to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * up[:-1], out=sums[1:])
+    n = max(len(data) - size + 1, 0)
+    runs = sums[size:] - sums[:n]
+    runs *= down[:n]
+    runs += np.uint64(size)
+    return mix(runs)
+
+
 def hash_items(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of 64-bit items, such as the words of a window."""
     return _spans(items, starts, ends, _ITEMS)
@@ -137,12 +152,15 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def least_in_window(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Place of the first smallest value among ``width`` values from each place on."""
-    least, place, reach = hashes, np.arange(len(hashes)), 1
+    """Place of the first smallest value among ``width`` values from each place on.
+
+    The lowest bits of a value hold how far ahead it is, so that one minimum finds both.
+    """
+    ahead = np.uint64((1 << (width - 1).bit_length()) - 1)
+    least, reach = hashes & ~ahead, 1
     while reach < width:
         shift = min(reach, width - reach)
-        n = max(len(least) - shift, 0)
-        lower = least[shift:] < least[:n]
-        least, place = np.where(lower, least[shift:], least[:n]), np.where(lower, place[shift:], place[:n])
+        later = least[shift:] + np.uint64(shift)
+        least = np.minimum(later, least[: len(later)], out=later)
         reach += shift
-    return place
+    return np.arange(len(least)) + (least & ahead).astype(np.int64)
