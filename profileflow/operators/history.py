@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from profileflow.functions import crypto
-from profileflow.operators.numbering import number_rows
+from profileflow.operators.numbering import number_rows, with_previous
 from profileflow.schemas import HISTORY_COLUMNS, HISTORY_KEY
 
 INGEST_DATE = "ingest_date"
@@ -111,3 +111,25 @@ def users_by_latest_nationality(history: DataFrame) -> DataFrame:
         .groupBy("nat")
         .agg(F.count("*").alias("users"))
     )
+
+
+# What a change between versions is reported for, by the name of its flag.
+COMPARED = {
+    "name_changed": "complete_name",
+    "address_changed": "complete_address",
+    "nat_changed": "nat",
+    "phone_changed": "phone",
+    "cell_changed": "cell",
+}
+
+
+def version_diffs(history: DataFrame) -> DataFrame:
+    """For every version but a user's first, what differs from the version just before it.
+
+    Encryption is deterministic, so equal ciphertexts mean equal values.
+    """
+    columns = [*HISTORY_KEY, *COMPARED.values()]
+    before = {c: f"previous_{c}" for c in columns} | {"insertion_timestamp": "previous_timestamp"}
+    rows = with_previous(history.select(*columns), [F.col(c) for c in HISTORY_KEY], before)
+    changed = [(~F.col(c).eqNullSafe(F.col(before[c]))).alias(flag) for flag, c in COMPARED.items()]
+    return rows.where(F.col("email") == F.col("previous_email")).select(*HISTORY_KEY, "previous_timestamp", *changed)

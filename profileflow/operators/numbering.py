@@ -52,3 +52,16 @@ def number_rows(
         name, (F.col("_offset") + F.col(_LOCAL) + F.lit(start)).cast("long")
     )
     return numbered.drop(_PID, _LOCAL, "_offset")
+
+
+def with_previous(df: DataFrame, order: list[Column], values: dict[str, str]) -> DataFrame:
+    """``df`` with values of the row just before each row in ``order``; NULL for the first.
+
+    ``values`` maps columns to the names their previous values get. The order runs over all
+    rows, so neither a table without groups nor one huge group ends up in a single task.
+    """
+    rows = number_rows(df, order, "_position")
+    before = rows.select(
+        (F.col("_position") + 1).alias("_position"), *[F.col(c).alias(name) for c, name in values.items()]
+    )
+    return rows.join(before, "_position", "left").drop("_position")

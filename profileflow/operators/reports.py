@@ -112,3 +112,26 @@ def dashboard(docs: DataFrame) -> dict[str, DataFrame]:
         "registration_vs_age": coerce_dates(docs).select("doc_id", "registration_date", "age"),
         "nationality_count": rank_by_count(count_by(docs, "nat", "users"), "nat", "users"),
     }
+
+
+def chart_points(docs: DataFrame) -> DataFrame:
+    """Number of documents at every point of the dashboard's three charts.
+
+    Columns a chart does not use are NULL. An unknown gender, age or date is a point as well,
+    so that no document is missing from the first two charts.
+    """
+    charts = {
+        "age_by_gender": (docs, ["gender", "age"]),
+        "registration_vs_age": (coerce_dates(docs), ["registration_date", "age"]),
+        "users_by_nationality": (docs.where(F.col("nat").isNotNull()), ["nat"]),
+    }
+    types = {"gender": "string", "age": "int", "registration_date": "timestamp", "nat": "string"}
+    points = [
+        rows.groupBy(*by).agg(F.count("*").alias("documents")).select(
+            F.lit(chart).alias("chart"),
+            *[F.col(c) if c in by else F.lit(None).cast(t).alias(c) for c, t in types.items()],
+            "documents",
+        )
+        for chart, (rows, by) in charts.items()
+    ]
+    return points[0].unionByName(points[1]).unionByName(points[2])

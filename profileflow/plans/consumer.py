@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from profileflow.functions import derive
 from profileflow.operators import profiles as P
+from profileflow.operators import reports as R
 from profileflow.session import fresh_output_dir, require_utc, resolve_key
 from profileflow.sinks import store
 from profileflow.sources import tables
@@ -264,3 +265,20 @@ def ensure_tables(spark: SparkSession, tables_dir: str, key: bytes | None = None
         one = spark.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"))
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def refresh_dashboard(
+    spark: SparkSession, tables_dir: str, key: bytes | None = None, as_of: dt.date = DEFAULT_AS_OF, path: str | None = None
+) -> DataFrame:
+    """Bring the analytics table at ``path`` up to date and return the points of the dashboard's charts.
+
+    The table holds the documents of all messages and, as a load of its own, those of the older
+    export. Each refresh replaces its own two loads and keeps all others in the table.
+    """
+    require_utc(spark)
+    path = path or fresh_output_dir(spark, "dashboard-documents")
+    curated = P.curated_profiles(tables.messages_in(spark, tables_dir), resolve_key(spark, key), as_of)
+    store.write_load(P.analytics_rows(curated), path, "messages")
+    older = R.coerce_dates(tables.analytics_docs_in(spark, tables_dir))
+    store.write_load(older.select(F.lit(None).cast("long").alias("seq"), *P.ANALYTICS_COLUMNS), path, "export")
+    return R.chart_points(store.read_analytics(spark, path))

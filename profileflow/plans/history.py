@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.operators import history as H
+from profileflow.operators.anonymity import release_groups
 from profileflow.plans.consumer import consumer_tables
 from profileflow.schemas import HISTORY_COLUMNS
 from profileflow.session import resolve_key
@@ -98,3 +99,19 @@ def distinct_users_by_nationality(
 ) -> DataFrame:
     """People per nationality, under the nationality of each user's newest version."""
     return H.users_by_latest_nationality(stored_history(spark, tables_dir, key))
+
+
+def history_version_diffs(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """What changed between consecutive versions of each user, to audit how profiles churn."""
+    return H.version_diffs(stored_history(spark, tables_dir, key))
+
+
+def release_anonymous_users(
+    spark: SparkSession, tables_dir: str, k: int = 5, key: bytes | None = None
+) -> DataFrame:
+    """Users by gender, nationality and birth date, in groups of at least ``k``.
+
+    Birth dates lose their day, month and year, in this order, where a group would be smaller.
+    """
+    users = H.newest_versions(stored_history(spark, tables_dir, key), 1)
+    return release_groups(users, ["gender", "nat"], ["dob_year", "dob_month", "dob_day"], k)

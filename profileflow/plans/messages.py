@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from profileflow.functions import derive, timestamps
 from profileflow.operators import profiles as P
+from profileflow.operators.numbering import with_previous
 from profileflow.operators.reports import rank_by_count
 from profileflow.schemas import PROFILE_SCHEMA
 from profileflow.session import require_utc, resolve_key
@@ -233,3 +234,20 @@ def parse_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects = P.parsed_objects(_messages(spark, tables_dir), PROFILE_SCHEMA)
     profile = F.struct(*[F.col(f.name) for f in PROFILE_SCHEMA.fields]).alias("profile")
     return P.dedupe_by_seq(objects.select("seq", profile))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages stamped over an hour before their predecessor in the log, with partition totals.
+
+    The predecessor is the message at the next lower position, in whatever partition.
+    """
+    stamps = P.dedupe_by_seq(_messages(spark, tables_dir).select("seq", "kafka_partition", "arrival_ts"))
+    rows = with_previous(stamps, [F.col("seq")], {"arrival_ts": "previous_arrival_ts"})
+    late = F.col("arrival_ts") < F.col("previous_arrival_ts") - F.expr("INTERVAL 1 HOUR")
+    totals = rows.groupBy("kafka_partition").agg(
+        F.count_if(late).alias("partition_late"), F.count("*").alias("partition_messages")
+    )
+    # One row per partition of the topic.
+    return rows.where(late).join(F.broadcast(totals), "kafka_partition").select(
+        "seq", "kafka_partition", "arrival_ts", "previous_arrival_ts", "partition_late", "partition_messages"
+    )

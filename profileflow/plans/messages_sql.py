@@ -266,3 +266,19 @@ SELECT CAST(arrival_ts AS DATE) AS day, count(*) AS received,
        count(*) FILTER (WHERE reject_reason = 'bad_dob') AS bad_dob
 FROM cls GROUP BY 1
 """
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH msg AS (
+    SELECT seq, any_value(kafka_partition) AS kafka_partition, timezone('UTC', any_value(arrival_ts)) AS arrival_ts
+    FROM profile_messages GROUP BY seq
+),
+prev AS (SELECT *, lag(arrival_ts) OVER (ORDER BY seq) AS previous_arrival_ts FROM msg),
+flagged AS (SELECT *, coalesce(previous_arrival_ts - arrival_ts > INTERVAL 1 HOUR, false) AS late FROM prev),
+counted AS (
+    SELECT *, count(*) FILTER (late) OVER (PARTITION BY kafka_partition) AS partition_late,
+           count(*) OVER (PARTITION BY kafka_partition) AS partition_messages
+    FROM flagged
+)
+SELECT seq, kafka_partition, arrival_ts, previous_arrival_ts, partition_late, partition_messages
+FROM counted WHERE late
+"""

@@ -335,6 +335,13 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
     )
 
 
+def write_anew(history: DataFrame, analytics: DataFrame, root: str) -> None:
+    """Write whole history and analytics tables, as read from a store, to a new one at ``root``."""
+    paths = table_paths(root)
+    _write_history_partitions(history, paths["history"], mode="errorifexists")
+    analytics.write.mode("errorifexists").partitionBy(LOAD_ID).parquet(paths["analytics"])
+
+
 def table_paths(root: str) -> dict[str, str]:
     """Locations of the stored tables below an output root."""
     return {name: os.path.join(root, name) for name in ("history", "analytics", "rejects", "fanout", "latest")}

@@ -20,6 +20,7 @@ PAIRS = [
     (messages.quarantine_rejects, messages_sql.QUARANTINE_REJECTS_SQL),
     (messages.reject_reason_counts, messages_sql.REJECT_REASON_COUNTS_SQL),
     (messages.ingest_by_day, messages_sql.INGEST_BY_DAY_SQL),
+    (messages.late_arrival_report, messages_sql.LATE_ARRIVAL_REPORT_SQL),
     (messages.decode_payload, messages_sql.DECODE_PAYLOAD_SQL),
     (messages.parse_dob, messages_sql.PARSE_DOB_SQL),
     (messages.parse_registration, messages_sql.PARSE_REGISTRATION_SQL),
@@ -56,7 +57,7 @@ def test_odd_tables(spark, odd, query, sql):
     assert_same_rows(rows_of(query(spark, odd)), duck(odd, sql))
 
 
-@pytest.mark.parametrize("query,sql", PAIRS[:18], ids=[q.__name__ for q, _ in PAIRS[:18]])
+@pytest.mark.parametrize("query,sql", PAIRS[:19], ids=[q.__name__ for q, _ in PAIRS[:19]])
 def test_sf001_tables(spark, sf001, query, sql):
     assert_same_rows(rows_of(query(spark, sf001)), duck(sf001, sql))
 
