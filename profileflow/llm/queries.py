@@ -27,6 +27,8 @@ URL_RULES = {
 }
 # Target mix: natural shares of sources and topics tempered by a power, languages fixed.
 SOURCE_POWER, TOPIC_POWER = 0.5, 0.8
+# Share of a corpus' tokens that the mix draws.
+MIX_SIZE = 0.5
 LANGUAGE_SHARES = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
 
 
@@ -105,7 +107,7 @@ def mixed(docs: DataFrame) -> DataFrame:
         "lang": (F.col("lang"), LANGUAGE_SHARES),
         "topic": (topic(), TOPIC_POWER),
     }
-    return mixing.sample_to_targets(docs, groups, mixing.token_count("text"))
+    return mixing.sample_to_targets(docs, groups, mixing.token_count("text"), size=MIX_SIZE)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

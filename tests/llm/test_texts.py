@@ -71,6 +71,15 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.sample_to_targets(df.limit(0), groups, mixing.token_count("text")).count() == 0
 
 
+def test_tiny_sources_come_whole_and_leave_the_rest(spark):
+    rows = [(i, "w " * 10, "ab"[i % 4 == 0]) for i in range(4000)] + [(5000 + i, "w", f"tiny{i}") for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = mixing.sample_to_targets(df, {"source": (F.col("source"), 0.5)}, mixing.token_count("text"), size=0.4).collect()
+    assert sum(len(r["text"].split()) for r in drawn) == pytest.approx(0.4 * 40020, rel=0.06)
+    assert sum(r["source"].startswith("tiny") for r in drawn) == 20
+    assert all(0 < r["probability"] <= 1 for r in drawn)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a rank file")
 def test_section_tokens_add_up(spark):
     docs = dict(documents())
