@@ -25,11 +25,12 @@ URL_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-# Target mix: natural shares of sources and topics tempered by a power, languages fixed.
+# Target mix: natural shares of sources and topics tempered by a power, main languages fixed.
 SOURCE_POWER, TOPIC_POWER = 0.5, 0.8
 # Share of a corpus' tokens that the mix draws.
 MIX_SIZE = 0.5
-LANGUAGE_SHARES = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
+# What these leave of 1 goes to all other languages and to documents without one.
+LANGUAGE_SHARES = {"en": 0.5, "fr": 0.15, "de": 0.15, "es": 0.15}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from made_up import documents, frame
 from pyspark.sql import functions as F
 
-from profileflow.llm import contamination, licences, links, mixing, quality, tokens
+from profileflow.llm import contamination, licences, links, mixing, quality, queries, tokens
 
 
 def test_benchmark_passages(spark):
@@ -80,6 +80,12 @@ def test_tiny_sources_come_whole_and_leave_the_rest(spark):
     assert all(0 < r["probability"] <= 1 for r in drawn)
 
 
+def test_mix_draws_every_language(spark):
+    langs = ["en"] * 60 + ["fr", "de", "es"] * 12 + ["it", "pt", None, None]
+    df = spark.createDataFrame([(i, "w w w", x, "a") for i, x in enumerate(langs * 5)], "doc_id long, text string, lang string, source string")
+    assert {r["lang"] for r in queries.mixed(df).collect()} == set(langs)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a rank file")
 def test_section_tokens_add_up(spark):
     docs = dict(documents())
