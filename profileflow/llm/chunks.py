@@ -80,15 +80,18 @@ def cell(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def questions(chunk: int, buckets: int, hashes: np.ndarray, *more: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each bucket with the chunk's items in it; ``hashes`` are sorted and distinct."""
+def questions(chunk: int, buckets: int, hashes: np.ndarray, *more: np.ndarray, first: int = 0) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket with the chunk's items in it; ``hashes`` are sorted.
+
+    Buckets are numbered from ``first``, so that a chunk can ask about items of two kinds.
+    """
     width = (1 << 64) // buckets + 1
     cuts = np.searchsorted(hashes, np.array([b * width for b in range(1, buckets)], np.uint64))
     cuts = np.concatenate([[0], cuts, [len(hashes)]]).astype(np.int64)
     some = np.flatnonzero(np.diff(cuts))
     packed = [pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in some], pa.binary()) for x in (hashes, *more)]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(some, pa.int32()), pa.array(np.full(len(some), chunk)), *packed],
+        [pa.array(some + first, pa.int32()), pa.array(np.full(len(some), chunk)), *packed],
         ["bucket", "chunk", "hashes", *(f"more_{i}" for i in range(len(more)))],
     )
 

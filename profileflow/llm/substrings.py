@@ -11,6 +11,8 @@ smallest hash:
 2. Of equal pieces, all but the one in the earliest text are repeats as a whole.
 3. Only pieces that share an anchor but differ are left. Shards of them, by anchor, are sorted by
    :class:`~profileflow.llm.suffixes.SuffixArray`, which tells string by string.
+4. An anchor with too many different pieces for one suffix array, such as a common phrase, is
+   split further: each of its strings goes by all its bytes, not only those of the anchor.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from profileflow.llm.storage import stored
 from profileflow.llm.suffixes import END, SuffixArray
 from profileflow.llm.words import covered, hash_bytes, hash_runs, least_in_window, mix, text_bytes
 
-EARLIER, SORT = 1, 2
+EARLIER, SORT, SPLIT = 1, 2, 3
 SHARDS = 4  # suffix arrays per bucket; sorting takes some fifty times the memory of its text
+MOST_PIECES = 1 << 16  # in one suffix array; some 5 MB of text
 
 
 class _Pieces:
@@ -64,6 +67,20 @@ class _Pieces:
         self.own[order] = np.cumsum(new) - 1
         self.content = content
 
+    def strings(self, own: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every string of some pieces: piece, place in it, number of its bytes' class.
+
+        Then, for each class of equal strings, in order of hash: the hash and the earliest text.
+        """
+        count = self.count[own]
+        piece = np.repeat(np.arange(len(own)), count)
+        place = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+        start = self.start[own][piece] + place
+        hashes, kind = np.unique(hash_bytes(self.data, start, start + self.length), return_inverse=True)
+        least = np.full(len(hashes), np.iinfo(np.int64).max)
+        np.minimum.at(least, kind, self.doc[own][piece])
+        return piece, place, kind, hashes, least
+
 
 def remove_repeats(
     docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 50, inner: int = 16, digest_only: bool = False
@@ -110,7 +127,7 @@ def remove_repeats(
         new = new_anchor | np.concatenate([[True], c[1:] != c[:-1]])
         kinds = np.add.reduceat(new, np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
         out = np.empty(len(order), np.uint8)
-        out[order] = np.where(~new, EARLIER, np.where(kinds > 1, SORT, 0))
+        out[order] = np.where(~new, EARLIER, np.where(kinds > MOST_PIECES, SPLIT, np.where(kinds > 1, SORT, 0)))
         return [out]
 
     asked = chunks.each(ask_pieces, question_schema(2), seen)
@@ -119,15 +136,40 @@ def remove_repeats(
 
     def ask_strings(chunk, keys, texts, seen, verdicts):
         p = candidates(keys, texts, seen)
-        own = p.first[read_answers(verdicts, "verdict", np.uint8) == SORT]
+        verdict = read_answers(verdicts, "verdict", np.uint8)
+        own = p.first[verdict == SORT]
         size = p.count[own] + length - 1
         place = np.arange(width)
         padded = np.concatenate([p.data + np.uint8(1), np.zeros(width, np.uint8)])  # UTF-8 has no byte 255
         strings = np.where(place < size[:, None], padded[p.start[own][:, None] + place], END).astype(np.uint8)
         yield from questions(chunk, buckets * SHARDS, p.anchor[own], p.doc[own], strings)
+        if (verdict == SPLIT).any():
+            *_, hashes, least = p.strings(p.first[verdict == SPLIT])
+            none = np.empty((len(hashes), 0), np.uint8)
+            yield from questions(chunk, buckets * SHARDS, hashes, least, none, first=buckets * SHARDS)
+
+    def later(hashes, chunk, doc, strings):
+        """For each piece a bit per string that an earlier text has; for split strings only one."""
+        doc = np.frombuffer(doc, np.int64)
+        if not strings:
+            kinds, kind = np.unique(hashes, return_inverse=True)
+            least = np.full(len(kinds), np.iinfo(np.int64).max)
+            np.minimum.at(least, kind, doc)
+            return [(least[kind] < doc).astype(np.uint64)]
+        strings = np.frombuffer(strings, np.uint8).reshape(-1, width)
+        order = np.argsort(hashes, kind="stable")
+        heads = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
+        found, begin = np.zeros(len(doc), np.uint64), 0
+        while begin < len(order):
+            # As many whole anchors as fit; none has more pieces than that.
+            end = begin + MOST_PIECES
+            end = len(order) if end >= len(order) else int(heads[np.searchsorted(heads, end, "right") - 1])
+            own = order[begin:end]
+            found[own] = sort(doc[own], strings[own])
+            begin = end
+        return [found]
 
-    def sort(anchor, chunk, doc, strings):
-        doc, strings = np.frombuffer(doc, np.int64), np.frombuffer(strings, np.uint8).reshape(-1, width)
+    def sort(doc, strings):
         size = (strings != END).sum(1)
         begin = np.cumsum(size + 1) - size - 1
         shown = np.arange(width + 1) <= size[:, None]
@@ -139,17 +181,23 @@ def remove_repeats(
             least = np.minimum.reduceat(doc[piece], heads)[np.cumsum(at[1]) - 1]
             later = least < doc[piece]
             np.bitwise_or.at(found, piece[later], np.uint64(1) << (at[0] - begin[piece])[later].astype(np.uint64))
-        return [found]
+        return found
 
     asked = chunks.each(ask_strings, question_schema(2), seen, verdicts)
-    strings = stored(answered(asked, sort, ("later",), buckets * SHARDS), "strings")
+    strings = stored(answered(asked, later, ("later",), buckets * SHARDS), "strings")
     out, kind = ("kept_sha256", "string") if digest_only else ("kept", "binary")
 
     def cut(chunk, keys, texts, seen, verdicts, strings):
         p = candidates(keys, texts, seen)
         verdict = read_answers(verdicts, "verdict", np.uint8)
         bits = np.zeros(len(verdict), np.uint64)
-        bits[verdict == SORT] = read_answers(strings, "later", np.uint64)
+        answers, sorted_ = read_answers(strings, "later", np.uint64), np.count_nonzero(verdict == SORT)
+        bits[verdict == SORT] = answers[:sorted_]
+        if (verdict == SPLIT).any():
+            own = np.flatnonzero(verdict == SPLIT)
+            piece, place, kind, _, least = p.strings(p.first[own])
+            gone = (answers[sorted_:][kind] > 0) | (p.doc[p.first[own]][piece] > least[kind])
+            np.bitwise_or.at(bits, own[piece[gone]], np.uint64(1) << place[gone].astype(np.uint64))
         # A piece is a repeat if its class has an earlier text, here or in another chunk.
         whole = (verdict[p.own] == EARLIER) | (p.doc > p.doc[p.first][p.own])
         starts, ends = [p.start[whole]], [(p.start + p.count + length - 1)[whole]]

@@ -60,6 +60,27 @@ def test_repeated_bytes(spark):
     assert substrings.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_common_phrase_does_not_fill_a_suffix_array(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    phrase, letters = "as the saying goes, ", list("abcdefgh ")
+    near = ["".join(rng.choice(letters, 40)) for _ in range(12)]
+    rows = [(i, near[rng.integers(12)] + phrase + near[rng.integers(12)] + "".join(rng.choice(letters, 9))) for i in range(300)]
+    expected, seen = {}, set()
+    for doc, text in rows:
+        own = [text[i : i + 50] for i in range(len(text) - 49)]
+        expected[doc] = len({j for i, s in enumerate(own) if s in seen for j in range(i, i + 50)})
+        seen |= set(own)
+
+    def small(text, depth):
+        assert len(text) <= 20 * 85
+        return SuffixArray(text, depth)
+
+    monkeypatch.setattr(substrings, "SuffixArray", small)
+    monkeypatch.setattr(substrings, "MOST_PIECES", 20, raising=False)
+    found = substrings.remove_repeats(frame(spark, rows)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == expected
+
+
 def test_suffix_order_and_shared_prefixes():
     rng = np.random.default_rng(3)
     for depth in (3, 10, 50) * 20:
