@@ -1,7 +1,7 @@
 """Licences of documents: notices matched to templates, and inherited along directories.
 
-Lines that carry a licence word are compared with the wording of known licences by the cosine
-of their TF-IDF vectors. The vectors are sparse, one row per text and term, and meet in a join on
+Around each licence word, as many words as a known licence's wording has are compared with it by
+the cosine of their TF-IDF vectors, so a notice may stand inside a longer line. The vectors are sparse, one row per text and term, and meet in a join on
 the term. A document that is mostly a notice is a licence file and speaks for its directory; a
 document without a notice takes the licence of the nearest directory above it that has one.
 
@@ -43,6 +43,7 @@ TEMPLATES: dict[str, list[str]] = {
 }
 # Every template has one of these; lines without them are no notices.
 NOTICE = r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribut|creative commons"
+NOTICE_TERM = r"^(licen[sc]e|copyright|reserved|permission|redistribut|commons)"
 LEAST_COSINE = 0.6
 LICENCE_FILE = 0.25  # share of a text that notices take up in a licence file
 
@@ -73,7 +74,7 @@ def licences(
     matches = _matches(lines.select("line").distinct(), templates)
     best = F.max_by(F.struct("licence", "cosine"), F.struct("cosine", -F.col("place"))).alias("best")
     found = lines.join(matches, "line").groupBy("key").agg(
-        best, (F.sum(F.length("line")) >= LICENCE_FILE * F.first("size")).alias("is_file")
+        best, (F.sum("said") >= LICENCE_FILE * F.first("size")).alias("is_file")
     )
     places = stored(
         rows.select("key", "path").join(found, "key", "left").select(
@@ -102,7 +103,10 @@ def licences(
 
 
 def _matches(lines: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
-    """The licences each line is close enough to: ``line``, ``licence``, ``cosine``, ``place``."""
+    """The licences each line names: ``line``, ``licence``, ``cosine``, ``place``.
+
+    ``said`` is the length of the words in the line that name it.
+    """
     spark = lines.sparkSession
     names = sorted(templates)
     known = spark.createDataFrame(
@@ -123,12 +127,30 @@ def _matches(lines: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
         found = found.join(weight, "term", "left").withColumn(
             "weight", F.col("count") * F.coalesce("idf", F.log(F.lit(count + 1.0)))
         )
-        length = found.groupBy(name).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-        return found.join(length, name).select(name, *keep, "term", (F.col("weight") / F.col("length")).alias(f"{name}_weight"))
+        length = found.groupBy(name, *keep).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+        return found.join(length, [name, *keep]).select(name, *keep, "term", (F.col("weight") / F.col("length")).alias(f"{name}_weight"))
+
+    known = known.withColumn("n", F.size(terms("wording")))
+    spans = stored(_spans(lines, [r[0] for r in known.select("n").distinct().collect()]), "notice-spans")
+    both = vectors(spans.select("span", "n").distinct(), "span", "n").join(
+        F.broadcast(vectors(known, "wording", "licence", "place", "n")), ["term", "n"]
+    )
+    cosine = both.groupBy("span", "n", "licence", "place", "wording").agg(F.sum(F.col("span_weight") * F.col("wording_weight")).alias("cosine"))
+    close = cosine.withColumn("cosine", F.round("cosine", 9)).where(F.col("cosine") >= LEAST_COSINE)
+    return spans.join(close, ["span", "n"]).groupBy("line", "licence", "place").agg(
+        F.max("cosine").alias("cosine"), F.max_by(F.length("span"), F.struct("cosine", F.length("span"))).alias("said")
+    )
+
 
-    both = vectors(lines, "line").join(vectors(known, "wording", "licence", "place"), "term")
-    cosine = both.groupBy("line", "licence", "place", "wording").agg(F.sum(F.col("line_weight") * F.col("wording_weight")).alias("cosine"))
+def _spans(lines: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every run of ``n`` terms around a licence word of a line, for each of ``sizes``."""
+    places = F.filter(F.sequence(F.lit(1), F.size("terms")), lambda i: F.get("terms", i - 1).rlike(NOTICE_TERM))
     return (
-        cosine.groupBy("line", "licence", "place").agg(F.round(F.max("cosine"), 9).alias("cosine"))
-        .where(F.col("cosine") >= LEAST_COSINE)
+        lines.select("line", terms("line").alias("terms"))
+        .where(F.size("terms") > 0)
+        .select("line", "terms", F.explode(places).alias("at"))
+        .select("*", F.explode(F.array(*map(F.lit, sizes))).alias("n"))
+        .select("*", F.explode(F.sequence(F.greatest(F.lit(1), F.col("at") - F.col("n") + 1), F.col("at"))).alias("begin"))
+        .select("line", "n", F.array_join(F.slice("terms", F.col("begin"), F.col("n")), " ").alias("span"))
+        .distinct()
     )

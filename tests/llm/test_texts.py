@@ -134,3 +134,10 @@ def test_licences_and_inheritance(spark):
     df = spark.createDataFrame([(i, *r[:2]) for i, r in enumerate(rows)], "doc_id long, path string, text string")
     found = {r["doc_id"]: (r["licence"], r["licensed_by"]) for r in licences.licences(df, F.col("path")).collect()}
     assert found == {i: r[2:] for i, r in enumerate(rows)}
+
+
+def test_licence_inside_a_longer_line(spark):
+    text = "The tool was written over many long winters. Released under the MIT License. Bread is baked fresh every morning" + " and sold" * 40
+    df = spark.createDataFrame([(0, "a/one", text), (1, "a/two", "nothing here")], "doc_id long, path string, text string")
+    found = {r["doc_id"]: (r["licence"], r["licensed_by"]) for r in licences.licences(df, F.col("path")).collect()}
+    assert found == {0: ("MIT", "a/one"), 1: (None, None)}
