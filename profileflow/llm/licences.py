@@ -28,10 +28,20 @@ TEMPLATES: dict[str, list[str]] = {
         "Licensed under the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the Apache License",
     ],
+    "GPL-2.0-only": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "redistribute it and modify it under the terms of the GNU General Public License version 2",
+    ],
     "GPL-3.0-only": [
         "This work is licensed under the GNU General Public License, version 3.",
         "redistribute it and modify it under the terms of the GNU General Public License version 3",
     ],
+    "LGPL-2.1-only": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0."],
+    "EPL-2.0": ["Licensed under the Eclipse Public License, version 2.0."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -39,11 +49,23 @@ TEMPLATES: dict[str, list[str]] = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-3.0": ["Licensed under CC BY 3.0.", "Creative Commons Attribution 3.0 Unported License"],
+    "CC-BY-SA-3.0": ["Licensed under CC BY-SA 3.0.", "Creative Commons Attribution-ShareAlike 3.0 Unported License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
     "LicenseRef-Proprietary": ["All rights reserved.", "Copyright. All rights reserved. No part may be reproduced without permission"],
 }
 # Every template has one of these; lines without them are no notices.
 NOTICE = r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribut|creative commons"
 NOTICE_TERM = r"^(licen[sc]e|copyright|reserved|permission|redistribut|commons)"
+# Names and versions: a notice and the wording it matches have the same ones.
+TELLING = (
+    r"^(mit|apache|gnu|lesser|library|affero|mozilla|eclipse|bsd|cc|commons|sa|nc|nd|sharealike|noncommercial|noderivatives"
+    r"|reserved|\d(\.\d)?)$"
+)
 LEAST_COSINE = 0.6
 LICENCE_FILE = 0.25  # share of a text that notices take up in a licence file
 
@@ -71,7 +93,7 @@ def licences(
         .where(F.col("line").rlike(NOTICE))
     )
     lines = stored(lines, "notices")
-    matches = _matches(lines.select("line").distinct(), templates)
+    matches = _matches(lines.select("line"), templates)
     best = F.max_by(F.struct("licence", "cosine"), F.struct("cosine", -F.col("place"))).alias("best")
     found = lines.join(matches, "line").groupBy("key").agg(
         best, (F.sum("said") >= LICENCE_FILE * F.first("size")).alias("is_file")
@@ -113,35 +135,46 @@ def _matches(lines: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
         [(name, place, wording) for place, name in enumerate(names) for wording in templates[name]],
         "licence string, place int, wording string",
     )
-    # How telling a term is follows from the wordings, so it doesn't change with the corpus.
-    count = sum(len(x) for x in templates.values())
+    # How telling a term is follows from all notices, each as often as it occurs, and the wordings.
+    notices = lines.groupBy("line").count().select(F.col("line").alias("notice"), "count")
+    notices = notices.union(known.select("wording", F.lit(1).cast("long")))
+    count = notices.agg(F.sum("count")).first()[0]
     weight = (
-        known.select("wording", F.explode(F.array_distinct(terms("wording"))).alias("term"))
+        notices.select("count", F.explode(F.array_distinct(terms("notice"))).alias("term"))
         .groupBy("term")
-        .agg((F.log(F.lit(count + 1.0) / F.count("*")) + 0.1).alias("idf"))
+        .agg((F.log(F.lit(count + 1.0) / F.sum("count")) + 0.1).alias("idf"))
     )
 
     def vectors(rows: DataFrame, name: str, *keep: str) -> DataFrame:
-        """One row per text and term, scaled to length 1; unknown terms weigh like rare ones."""
+        """One row per text and term, scaled to length 1."""
         found = rows.select(name, *keep, F.explode(terms(name)).alias("term")).groupBy(name, *keep, "term").count()
-        found = found.join(weight, "term", "left").withColumn(
-            "weight", F.col("count") * F.coalesce("idf", F.log(F.lit(count + 1.0)))
-        )
+        found = found.join(weight, "term").withColumn("weight", F.col("count") * F.col("idf"))
         length = found.groupBy(name, *keep).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
         return found.join(length, [name, *keep]).select(name, *keep, "term", (F.col("weight") / F.col("length")).alias(f"{name}_weight"))
 
     known = known.withColumn("n", F.size(terms("wording")))
-    spans = stored(_spans(lines, [r[0] for r in known.select("n").distinct().collect()]), "notice-spans")
+    spans = stored(_spans(lines.distinct(), [r[0] for r in known.select("n").distinct().collect()]), "notice-spans")
     both = vectors(spans.select("span", "n").distinct(), "span", "n").join(
         F.broadcast(vectors(known, "wording", "licence", "place", "n")), ["term", "n"]
     )
     cosine = both.groupBy("span", "n", "licence", "place", "wording").agg(F.sum(F.col("span_weight") * F.col("wording_weight")).alias("cosine"))
-    close = cosine.withColumn("cosine", F.round("cosine", 9)).where(F.col("cosine") >= LEAST_COSINE)
+    close = cosine.withColumn("cosine", F.round("cosine", 9)).where(
+        (F.col("cosine") >= LEAST_COSINE) & (_telling("span") == _telling("wording"))
+    )
+    # A line that is all notice counts with its punctuation.
+    said = F.when(F.size(terms("line")) <= F.col("n"), F.length("line")).otherwise(F.length("span"))
     return spans.join(close, ["span", "n"]).groupBy("line", "licence", "place").agg(
-        F.max("cosine").alias("cosine"), F.max_by(F.length("span"), F.struct("cosine", F.length("span"))).alias("said")
+        F.max("cosine").alias("cosine"), F.max_by(said, F.struct("cosine", said)).alias("said")
     )
 
 
+def _telling(text: str) -> Column:
+    """The names and versions in a text, in order; version 2.0 is version 2."""
+    return F.array_sort(F.array_distinct(F.transform(
+        F.filter(terms(text), lambda x: x.rlike(TELLING)), lambda x: F.regexp_replace(x, r"\.0$", "")
+    )))
+
+
 def _spans(lines: DataFrame, sizes: list[int]) -> DataFrame:
     """Every run of ``n`` terms around a licence word of a line, for each of ``sizes``."""
     places = F.filter(F.sequence(F.lit(1), F.size("terms")), lambda i: F.get("terms", i - 1).rlike(NOTICE_TERM))

@@ -141,3 +141,17 @@ def test_licence_inside_a_longer_line(spark):
     df = spark.createDataFrame([(0, "a/one", text), (1, "a/two", "nothing here")], "doc_id long, path string, text string")
     found = {r["doc_id"]: (r["licence"], r["licensed_by"]) for r in licences.licences(df, F.col("path")).collect()}
     assert found == {0: ("MIT", "a/one"), 1: (None, None)}
+
+
+def test_licence_versions_and_families(spark):
+    rows = [
+        ("Licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+        ("Licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+        ("Licensed under the BSD 2-Clause License.", "BSD-2-Clause"),
+        ("Licensed under the Mozilla Public License, version 2.0.", "MPL-2.0"),
+        ("Licensed under the Mozilla Public License, version 1.1.", None),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ]
+    df = spark.createDataFrame([(i, f"{i}/x", r[0]) for i, r in enumerate(rows)], "doc_id long, path string, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.licences(df, F.col("path")).collect()}
+    assert found == {i: r[1] for i, r in enumerate(rows)}
