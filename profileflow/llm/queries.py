@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.llm import contamination, licences, links, mixing, passages, quality, simhash, substrings, tokens, vectors
+from profileflow.llm import clusters, contamination, licences, links, mixing, passages, personal_data, quality, simhash, substrings, tokens, vectors
 from profileflow.llm.storage import stored
 
 # A document is kept when its quality score reaches this.
@@ -181,3 +181,26 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence of every document, by its own notice or by that of its source and language."""
     docs = table(spark, tables_dir, "documents")
     return licences.licences(docs, F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every usable vector after three rounds of k-means with sixteen centroids."""
+    return clusters.clusters(table(spark, tables_dir, "embeddings"))
+
+
+def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds email or IP addresses, card or phone numbers.
+
+    Counts and digest are those of the spans that patterns find; ``spans`` has what the tagger adds too.
+    """
+    found = personal_data.find(table(spark, tables_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of_kind = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == kind)
+    count = lambda kind: F.size(of_kind(F.col("patterned"), kind)).cast("long").alias(f"n_{kind}")
+    every = F.flatten(F.array(*[F.array_sort(of_kind(F.concat("patterned", "tagged"), kind)) for kind in personal_data.KINDS]))
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(written(F.col("patterned")), 256).alias("base_sha256"),
+        written(every).alias("spans"),
+    )
