@@ -19,8 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _key(key: bytes) -> Column:
-    return F.lit(bytearray(key))
+def _key(key: bytes | Column) -> Column:
+    return key if isinstance(key, Column) else F.lit(bytearray(key))
 
 
 # Deterministic mode (equal plaintexts give equal ciphertexts, needed for keys and lookups)
@@ -30,13 +30,13 @@ RANDOMISED = "GCM"
 _PADDING = {DETERMINISTIC: "PKCS", RANDOMISED: "DEFAULT"}
 
 
-def encrypt(value: Column, key: bytes, mode: str = DETERMINISTIC) -> Column:
-    """Base64 ciphertext of ``value`` (NULL stays NULL)."""
+def encrypt(value: Column, key: bytes | Column, mode: str = DETERMINISTIC) -> Column:
+    """Base64 ciphertext of ``value``; NULL where it or the key is NULL."""
     cipher = F.aes_encrypt(value.cast("binary"), _key(key), F.lit(mode), F.lit(_PADDING[mode]))
     return F.replace(F.base64(cipher), F.lit("\r\n"), F.lit(""))
 
 
-def decrypt(value: Column, key: bytes, mode: str = DETERMINISTIC) -> Column:
+def decrypt(value: Column, key: bytes | Column, mode: str = DETERMINISTIC) -> Column:
     """Plaintext of a column written by :func:`encrypt`; for audits and tests."""
     plain = F.aes_decrypt(F.unbase64(value), _key(key), F.lit(mode), F.lit(_PADDING[mode]))
     return plain.cast("string")

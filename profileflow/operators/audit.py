@@ -29,13 +29,10 @@ def secrets_by_seq(parsed: DataFrame) -> DataFrame:
 
 
 def _leaks(value: F.Column) -> F.Column:
-    email = F.col("_email")
-    hit = (
-        (email.isNotNull() & (F.length(email) > 0) & value.contains(email))
-        | (value == F.col("_phone"))
-        | (value == F.col("_cell"))
-        | (value == F.col("_password"))
-    )
+    """Whether a stored value holds the email or is one of the others; an empty secret cannot leak."""
+    hit = value.contains(F.nullif(F.col("_email"), F.lit("")))
+    for secret in ("_phone", "_cell", "_password"):
+        hit = F.coalesce(hit, F.lit(False)) | ((value != "") & (value == F.col(secret)))
     return F.coalesce(hit, F.lit(False))
 
 

@@ -79,6 +79,13 @@ def ok_responses(responses: DataFrame) -> DataFrame:
     return dedupe_responses(responses.where(F.col("status_code") == 200))
 
 
+def with_first_profile(responses: DataFrame) -> DataFrame:
+    """``responses`` with the JSON text of their first profile; NULL for failed and empty ones."""
+    env = with_envelope(responses)
+    first = F.when((F.col("status_code") == 200) & F.col("has_results"), element_texts()[0])
+    return env.select(*responses.columns, first.alias("profile_json"))
+
+
 def first_profiles(responses: DataFrame) -> DataFrame:
     """JSON text of the first profile of each successful reply that carries one."""
     env = with_envelope(responses.where(F.col("status_code") == 200))

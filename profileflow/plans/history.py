@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from profileflow.operators import history as H
 from profileflow.operators.anonymity import release_groups
+from profileflow.operators.asof import as_of_join
+from profileflow.operators.population import population_by_day as population
 from profileflow.plans.consumer import consumer_tables
 from profileflow.schemas import HISTORY_COLUMNS
 from profileflow.session import resolve_key
@@ -115,3 +117,18 @@ def release_anonymous_users(
     """
     users = H.newest_versions(stored_history(spark, tables_dir, key), 1)
     return release_groups(users, ["gender", "nat"], ["dob_year", "dob_month", "dob_day"], k)
+
+
+def population_by_day(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Users of each nationality at the end of every day of the history."""
+    return population(stored_history(spark, tables_dir, key))
+
+
+def enriched_events(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Events (``event_id``, ``user_id``, ``event_type``, ``email``, ``event_ts``) with the profile of the time.
+
+    A user's newest version inserted by the time of the event counts; later ones never do.
+    """
+    versions = history.select("email", "insertion_timestamp", F.col("email").alias("known_email"), "gender", "nat", F.col("insertion_timestamp").alias("profile_timestamp"))
+    found = as_of_join(events, versions, "email", "event_ts", "insertion_timestamp", ["known_email", "gender", "nat", "profile_timestamp"])
+    return found.select("event_id", "user_id", "event_type", "event_ts", F.col("known_email").alias("email"), "gender", "nat", "profile_timestamp")

@@ -20,8 +20,11 @@ from profileflow.sinks import store
 from profileflow.sources import tables
 from profileflow.streaming import aggregates as A
 from profileflow.streaming.consumer import deduplicated_messages, run_consumer_stream
+from profileflow.streaming.feed import response_ledger, run_feed
+from profileflow.streaming.gaps import QUIET_SECONDS, read_gaps, run_gap_stream
 from profileflow.streaming.progress import run_to_completion
 from profileflow.streaming.publisher import run_publisher_stream
+from profileflow.streaming.topic import FolderTopic
 
 DEFAULT_AS_OF = derive.DEFAULT_AS_OF
 
@@ -141,3 +144,18 @@ def stream_publish_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/messages").select(
         "response_id", "requested_at", "msg_key", F.col("value")
     )
+
+
+def stream_feed_gaps(spark: SparkSession, tables_dir: str, quiet_seconds: int = QUIET_SECONDS) -> DataFrame:
+    """Stretches of over an hour in which a partition of the topic received nothing."""
+    root = fresh_output_dir(spark, "feed-gaps")
+    run_gap_stream(spark, tables.table_path(tables_dir, tables.MESSAGES), root, f"{root}/_checkpoint", quiet_seconds)
+    return read_gaps(spark, root)
+
+
+def stream_feed_to_stores(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Publish fetched profiles, consume them into the stores, and tell where every response ended."""
+    root = fresh_output_dir(spark, "feed")
+    responses = tables.table_path(tables_dir, tables.RESPONSES)
+    run_feed(spark, responses, FolderTopic(f"{root}/topic"), root, key, state_partitions=_state_partitions(spark))
+    return response_ledger(spark, root)

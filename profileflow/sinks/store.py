@@ -84,6 +84,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table; no rows if nothing has been written to it yet."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history table (with ``seq`` and ``ingest_date``)."""
     return spark.read.schema(HISTORY_STORE_SCHEMA).parquet(path)

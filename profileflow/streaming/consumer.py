@@ -24,13 +24,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from profileflow.functions import derive
 from profileflow.operators import profiles as P
 from profileflow.plans.consumer import ConsumerOutput, output_at, write_curated
 from profileflow.session import require_utc, resolve_key
 from profileflow.sources import tables
-from profileflow.streaming.progress import AVAILABLE_NOW, bind_output_to_checkpoint, run_to_completion
+from profileflow.streaming.progress import AVAILABLE_NOW, bind_output_to_checkpoint, finish, start
 
 DEFAULT_AS_OF = derive.DEFAULT_AS_OF
 
@@ -44,7 +45,7 @@ def deduplicated_messages(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["seq"])
 
 
-def run_consumer_stream(
+def start_consumer_stream(
     spark: SparkSession,
     source: str | DataFrame,
     out_root: str,
@@ -55,8 +56,8 @@ def run_consumer_stream(
     maintain_latest: bool = True,
     state_partitions: int | None = None,
     trigger: Mapping[str, Any] = AVAILABLE_NOW,
-) -> ConsumerOutput:
-    """Process every message available from ``source`` and stop.
+) -> tuple[StreamingQuery, ConsumerOutput]:
+    """Start processing the messages of ``source``.
 
     ``source`` is a folder that message files land in, or any stream with the message columns,
     such as :func:`profileflow.sources.connectors.kafka_messages`; ``max_files_per_trigger``
@@ -77,5 +78,11 @@ def run_consumer_stream(
         source = tables.stream_messages(spark, source, max_files_per_trigger)
     stream = deduplicated_messages(source).observe(INGEST_METRICS, F.count(F.lit(1)).alias("received"))
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    run_to_completion(writer, state_partitions=state_partitions, spark=spark, trigger=trigger)
+    return start(writer, spark, state_partitions, trigger), out
+
+
+def run_consumer_stream(*args: Any, **settings: Any) -> ConsumerOutput:
+    """Process every available message and stop; takes what :func:`start_consumer_stream` takes."""
+    query, out = start_consumer_stream(*args, **settings)
+    finish(query)
     return out

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 MARKER = "_progress_store"
 AVAILABLE_NOW = {"availableNow": True}
@@ -45,31 +45,52 @@ def bind_output_to_checkpoint(spark: SparkSession, out_root: str, checkpoint: st
         out.close()
 
 
-def run_to_completion(
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if there is none, so that a stream can watch it."""
+    folder, fs = _fs(spark, path)
+    fs.mkdirs(folder)
+
+
+def start(
     writer: DataStreamWriter,
-    name: str | None = None,
-    state_partitions: int | None = None,
     spark: SparkSession | None = None,
+    state_partitions: int | None = None,
     trigger: Mapping[str, Any] = AVAILABLE_NOW,
-) -> None:
-    """Start the query and wait until it ends: by itself once the available input is drained,
-    or, with another ``trigger`` such as ``{"processingTime": "1 minute"}``, when it is stopped.
+) -> StreamingQuery:
+    """Start the query.
 
     ``state_partitions`` sets how many partitions the query's state (seen positions,
     running totals) is split into. It is fixed when a checkpoint is first used, so it only
     matters for a new checkpoint; without it the session's shuffle partition count applies.
     """
-    if name:
-        writer = writer.queryName(name)
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key) if (spark is not None and state_partitions) else None
     if previous is not None:
         spark.conf.set(key, str(state_partitions))
     try:
-        query = writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
     finally:
         if previous is not None:
             spark.conf.set(key, previous)
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until the query ends; raise what made it fail."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def run_to_completion(
+    writer: DataStreamWriter,
+    name: str | None = None,
+    state_partitions: int | None = None,
+    spark: SparkSession | None = None,
+    trigger: Mapping[str, Any] = AVAILABLE_NOW,
+) -> None:
+    """Start the query and wait until it ends: by itself once the available input is drained,
+    or, with another ``trigger`` such as ``{"processingTime": "1 minute"}``, when it is stopped.
+    """
+    if name:
+        writer = writer.queryName(name)
+    finish(start(writer, spark, state_partitions, trigger))
