@@ -45,3 +45,11 @@ def decrypt(value: Column, key: bytes | Column, mode: str = DETERMINISTIC) -> Co
 def encrypt_literal(text: str, key: bytes) -> Column:
     """Ciphertext of a plaintext constant, for lookups by encrypted key."""
     return encrypt(F.lit(text), key)
+
+
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def encrypt_user(email: Column, key: bytes) -> Column:
+    """One ciphertext for all spellings of an email: outer spaces and the case of A-Z are ignored."""
+    return encrypt(F.translate(F.trim(email), _UPPER, _LOWER), key)

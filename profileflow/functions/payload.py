@@ -33,6 +33,9 @@ def with_corrupt_column(schema: T.StructType) -> T.StructType:
 
 PARSE_SCHEMA = with_corrupt_column(PROFILE_SCHEMA)
 
+# Name of a field that is put behind a payload to see where its value ends.
+_AFTER = "~after~"
+
 # JSON white space; a payload holding only these is empty.
 _BLANK_RE = r"^[ \t\n\r]*$"
 
@@ -80,11 +83,15 @@ def is_malformed(text: Column) -> Column:
 def ends_with_value(text: Column) -> Column:
     """True if nothing but white space follows the first JSON value of a text.
 
-    The parsers stop at the end of that value. Wrapped in brackets, a text with more values
-    or a stray bracket is no array of one; wrapped in an object, one with other words is none.
+    The parsers stop at the end of that value. So the text is read as the first of two fields: with
+    anything behind its value, it breaks or ends the object, or the object has other fields too. Only
+    a text that may hold the name of the second field itself, plain or escaped, needs a closer look.
     """
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return one & (F.size(F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit("}")))) == 1)
+    fields = F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit(f',"{_AFTER}":0}}')))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone &= F.size(F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit("}")))) == 1
+    unsure = text.contains(_AFTER) | text.contains("\\u")
+    return (fields == F.array(F.lit("p"), F.lit(_AFTER))) & (~unsure | alone)
 
 
 def is_json_object(text: Column) -> Column:

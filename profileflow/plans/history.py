@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from profileflow.operators import history as H
 from profileflow.operators.anonymity import release_groups
 from profileflow.operators.asof import as_of_join
+from profileflow.operators.people import link_people as linked_people
 from profileflow.operators.population import population_by_day as population
 from profileflow.plans.consumer import consumer_tables
 from profileflow.schemas import HISTORY_COLUMNS
@@ -132,3 +133,9 @@ def enriched_events(events: DataFrame, history: DataFrame) -> DataFrame:
     versions = history.select("email", "insertion_timestamp", F.col("email").alias("known_email"), "gender", "nat", F.col("insertion_timestamp").alias("profile_timestamp"))
     found = as_of_join(events, versions, "email", "event_ts", "insertion_timestamp", ["known_email", "gender", "nat", "profile_timestamp"])
     return found.select("event_id", "user_id", "event_type", "event_ts", F.col("known_email").alias("email"), "gender", "nat", "profile_timestamp")
+
+
+def link_people(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """The person behind each user, by the phone, cell or national id that profiles share."""
+    k = resolve_key(spark, key)
+    return linked_people(stored_history(spark, tables_dir, k), k)

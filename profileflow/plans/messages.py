@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from profileflow.functions import derive, timestamps
 from profileflow.operators import profiles as P
+from profileflow.operators.drift import departures
 from profileflow.operators.numbering import with_previous
 from profileflow.operators.reports import rank_by_count
 from profileflow.schemas import PROFILE_SCHEMA
@@ -236,6 +237,12 @@ def parse_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.dedupe_by_seq(objects.select("seq", profile))
 
 
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown and missing keys and changed types of arriving profiles, with when each was seen."""
+    require_utc(spark)
+    return departures(tables.messages_in(spark, tables_dir))
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages stamped over an hour before their predecessor in the log, with partition totals.
 

@@ -1,33 +1,29 @@
 """Duties towards the people in the stores: erasing them, and replacing the encryption key.
 
-Both jobs write new tables beside the old ones. Until they are done the old tables stay in use
+Where every user has a data key, erasing means destroying it (:func:`destroy_user_keys`). The other two
+jobs are for stores under one key. Both write new tables beside the old ones. Until they are done the old tables stay in use
 and unchanged, so a run that was stopped is simply repeated. Whoever runs them then switches
 readers to the new tables and deletes the old ones.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.functions import crypto
 from profileflow.operators import profiles as P
-from profileflow.plans.consumer import ConsumerOutput, consumer_tables, output_at
+from profileflow.plans.consumer import ConsumerOutput, consumer_tables, output_at, write_curated
 from profileflow.schemas import ENCRYPTED_COLUMNS, HISTORY_COLUMNS
 from profileflow.session import checkpoint_root, fresh_output_dir, require_utc, resolve_key
-from profileflow.sinks import store
+from profileflow.sinks import store, user_keys
 from profileflow.sources import tables
 
 # Environment variable holding the next key as hex, read when no new key is given.
 NEW_KEY_ENV = "PROFILEFLOW_NEW_PII_KEY"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def _user(email: Column, key: bytes) -> Column:
-    """One ciphertext for all spellings of an email: outer spaces and the case of A-Z are ignored."""
-    return crypto.encrypt(F.translate(F.trim(email), _UPPER, _LOWER), key)
 
 
 def erase(
@@ -39,9 +35,9 @@ def erase(
     a row per user with the rows that each table lost.
     """
     checkpoint_root(spark)
-    users = requests.where(F.col("email").isNotNull()).select(_user(F.col("email"), key).alias("email")).distinct()
+    users = requests.where(F.col("email").isNotNull()).select(crypto.encrypt_user(F.col("email"), key).alias("email")).distinct()
     users = users.checkpoint()
-    sent = P.accepted(P.parsed(messages)).select("seq", _user(F.col("email"), key).alias("email"))
+    sent = P.accepted(P.parsed(messages)).select("seq", crypto.encrypt_user(F.col("email"), key).alias("email"))
     erased = P.dedupe_by_seq(sent.join(users, "email", "left_semi")).checkpoint()
     history, analytics = store.read_history(spark, out.history), store.read_analytics(spark, out.analytics)
     store.write_anew(*[table.join(erased, "seq", "left_anti") for table in (history, analytics)], root)
@@ -83,3 +79,29 @@ def rotate_pii_key(
     root = fresh_output_dir(spark, "rotated")
     out = rotate(spark, consumer_tables(spark, tables_dir, k), k, resolve_key(spark, new_key), root)
     return store.read_history(spark, out.history).select(*HISTORY_COLUMNS)
+
+
+def consume_under_user_keys(
+    spark: SparkSession, messages: DataFrame, root: str, load_id: str, key: bytes, as_of: dt.date = P.DEFAULT_AS_OF
+) -> ConsumerOutput:
+    """Write ``messages`` to the stores at ``root`` with each user's fields under a data key of their own.
+
+    The data keys lie beside the stores in ``user_keys``, encrypted under ``key``.
+    """
+    require_utc(spark)
+    out, keys = output_at(root), f"{root}/user_keys"
+    accepted = P.accepted(P.parsed(messages)).select("email")
+    user_keys.ensure_keys(spark, keys, accepted, key)
+    plain = P.plain_profiles(messages, as_of)
+    write_curated(spark, user_keys.encrypt_per_user(plain, user_keys.known_keys(spark, keys), key), out, load_id)
+    return out
+
+
+def destroy_user_keys(spark: SparkSession, tables_dir: str, requests: DataFrame, key: bytes | None = None) -> DataFrame:
+    """Erase the users with an ``email`` in ``requests`` by their keys; return the history as it then reads."""
+    k = resolve_key(spark, key)
+    root = fresh_output_dir(spark, "user-key-stores")
+    out = consume_under_user_keys(spark, tables.messages_in(spark, tables_dir), root, "all", k)
+    user_keys.destroy_keys(spark, f"{root}/user_keys", requests, k)
+    history = store.read_history(spark, out.history).select(*HISTORY_COLUMNS)
+    return user_keys.decrypt_per_user(history, user_keys.known_keys(spark, f"{root}/user_keys"), k)

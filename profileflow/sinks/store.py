@@ -75,7 +75,8 @@ REJECT_STORE_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written to a table."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -86,7 +87,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored table; no rows if nothing has been written to it yet."""
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -153,12 +154,12 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
       the checkpoint folder first, so the overwrite never reads the files it replaces.
     """
     require_store_settings(spark)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         _write_history_partitions(
             resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))), path
         )
         return
-    _finish_rewrite(spark, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
+    finish_rewrite(spark, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
     # The load is read by the key probe and by the write; keep it instead of deriving twice.
     new = resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -178,7 +179,7 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
         _write_history_partitions(fresh, path, mode="append")
     finally:
         new.unpersist()
-    _rewrite_from(spark, staging, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
+    rewrite_from(spark, staging, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
 
 
 # Names the staging folder of a rewrite under way; empty when there is none. Readers of the
@@ -212,7 +213,7 @@ def _noted_rewrite(spark: SparkSession, path: str) -> str:
     return text[:-1] if text.endswith("\n") else ""
 
 
-def _rewrite_from(
+def rewrite_from(
     spark: SparkSession, staging: str, path: str, schema: T.StructType, write: Callable[[DataFrame, str], None]
 ) -> None:
     """Replace partitions of the table by the staged ones, so that it can be finished later."""
@@ -222,7 +223,7 @@ def _rewrite_from(
     _remove_own_dir(spark, staging)
 
 
-def _finish_rewrite(
+def finish_rewrite(
     spark: SparkSession, path: str, schema: T.StructType, write: Callable[[DataFrame, str], None]
 ) -> None:
     """Finish a rewrite that was interrupted; the staging folder of that run stays."""
@@ -275,10 +276,10 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
             LATEST_BUCKET, F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int")
         )
     )
-    if not _exists(spark, path):
+    if not exists(spark, path):
         _write_latest(new, path)
         return
-    _finish_rewrite(spark, path, LATEST_STORE_SCHEMA, _write_latest)
+    finish_rewrite(spark, path, LATEST_STORE_SCHEMA, _write_latest)
     stored_keys = read_latest(spark, path).select(
         LATEST_BUCKET,
         "email",
@@ -304,7 +305,7 @@ def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     merged = newest_per_email(stored.unionByName(changed))
     staging = fresh_output_dir(spark, "latest-merge")
     merged.write.mode("errorifexists").parquet(staging)
-    _rewrite_from(spark, staging, path, LATEST_STORE_SCHEMA, _write_latest)
+    rewrite_from(spark, staging, path, LATEST_STORE_SCHEMA, _write_latest)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
