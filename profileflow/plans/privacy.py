@@ -40,7 +40,7 @@ def erase(
     sent = P.accepted(P.parsed(messages)).select("seq", crypto.encrypt_user(F.col("email"), key).alias("email"))
     erased = P.dedupe_by_seq(sent.join(users, "email", "left_semi")).checkpoint()
     history, analytics = store.read_history(spark, out.history), store.read_analytics(spark, out.analytics)
-    store.write_anew(*[table.join(erased, "seq", "left_anti") for table in (history, analytics)], root)
+    store.write_anew(spark, out.root, root, lambda table: table.join(erased, "seq", "left_anti").select(table.columns))
     for name, table in (("history_rows", history), ("analytics_documents", analytics)):
         lost = table.select("seq").join(erased, "seq").groupBy("email").agg(F.count("*").alias(name))
         users = users.join(lost, "email", "left")
@@ -62,8 +62,7 @@ def rotate(spark: SparkSession, out: ConsumerOutput, old: bytes, new: bytes, roo
         columns = [c for c in ENCRYPTED_COLUMNS if c in table.columns]
         return table.withColumns({c: crypto.encrypt(crypto.decrypt(F.col(c), old), new) for c in columns})
 
-    history, analytics = store.read_history(spark, out.history), store.read_analytics(spark, out.analytics)
-    store.write_anew(under_new_key(history), under_new_key(analytics), root)
+    store.write_anew(spark, out.root, root, under_new_key)
     return output_at(root)
 
 

@@ -261,63 +261,42 @@ LATEST_STORE_SCHEMA = T.StructType(
 )
 
 
+# The table is compacted when its buckets have this many files each.
+LATEST_FILES = 50
+
+
 def upsert_latest(spark: SparkSession, path: str, rows: DataFrame, buckets: int = 16) -> None:
     """Keep, per email, the version with the greatest (insertion_timestamp, seq).
 
-    The table is partitioned by a hash bucket of the email. A load first finds the users
-    whose new version beats the stored one, probing only the key columns of the stored
-    rows; when none does (a replayed load, or only late versions) nothing is written.
-    Otherwise only the buckets holding changed users are read and rewritten, so a late
-    message never displaces a newer one and a replayed load changes nothing.
+    A load appends the newest version of each of its own users, so it costs what it holds and not
+    what the table holds. :func:`read_latest` takes the newest of what was appended; a late message
+    never displaces a newer one, and a load written again changes nothing. Now and then the table,
+    which is partitioned by a hash bucket of the email, is rewritten with the newest versions alone.
     """
     require_store_settings(spark)
-    new = newest_per_email(
-        rows.select(*HISTORY_COLUMNS, "seq").withColumn(
-            LATEST_BUCKET, F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int")
-        )
-    )
-    if not exists(spark, path):
-        _write_latest(new, path)
-        return
-    finish_rewrite(spark, path, LATEST_STORE_SCHEMA, _write_latest)
-    stored_keys = read_latest(spark, path).select(
-        LATEST_BUCKET,
-        "email",
-        F.col("insertion_timestamp").alias("_stored_ts"),
-        F.col("seq").alias("_stored_seq"),
-    )
-    changed = (
-        new.join(stored_keys, [LATEST_BUCKET, "email"], "left")
-        .where(
-            F.col("_stored_ts").isNull()
-            | (F.col("insertion_timestamp") > F.col("_stored_ts"))
-            | (
-                (F.col("insertion_timestamp") == F.col("_stored_ts"))
-                & (F.col("seq") > F.col("_stored_seq"))
-            )
-        )
-        .drop("_stored_ts", "_stored_seq")
-    )
-    if changed.isEmpty():
-        return
-    touched = changed.select(LATEST_BUCKET).distinct()
-    stored = read_latest(spark, path).join(touched, LATEST_BUCKET, "left_semi")
-    merged = newest_per_email(stored.unionByName(changed))
-    staging = fresh_output_dir(spark, "latest-merge")
-    merged.write.mode("errorifexists").parquet(staging)
-    rewrite_from(spark, staging, path, LATEST_STORE_SCHEMA, _write_latest)
+    bucket = F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int")
+    new = newest_per_email(rows.select(*HISTORY_COLUMNS, "seq").withColumn(LATEST_BUCKET, bucket))
+    if exists(spark, path):
+        finish_rewrite(spark, path, LATEST_STORE_SCHEMA, _write_latest)
+    _write_latest(new, path, "append")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    content = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder)
+    if content.getFileCount() > buckets * LATEST_FILES:
+        staging = fresh_output_dir(spark, "latest-merge")
+        read_latest(spark, path).write.mode("errorifexists").parquet(staging)
+        rewrite_from(spark, staging, path, LATEST_STORE_SCHEMA, _write_latest)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The latest-per-user table; no rows if no message has been accepted yet."""
-    return spark.read.schema(LATEST_STORE_SCHEMA).parquet(path)
+    """The newest version of each user; no rows if no message has been accepted yet."""
+    return newest_per_email(spark.read.schema(LATEST_STORE_SCHEMA).parquet(path))
 
 
-def _write_latest(rows: DataFrame, path: str) -> None:
-    """Write the buckets of ``rows``, each by as many tasks as its users need."""
+def _write_latest(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the buckets of ``rows``, each in as few files as its size allows."""
     (
-        rows.repartition(LATEST_BUCKET, "email")
-        .write.mode("overwrite")
+        rows.hint("rebalance", LATEST_BUCKET)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LATEST_BUCKET)
         .parquet(path)
@@ -341,11 +320,20 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
     )
 
 
-def write_anew(history: DataFrame, analytics: DataFrame, root: str) -> None:
-    """Write whole history and analytics tables, as read from a store, to a new one at ``root``."""
-    paths = table_paths(root)
-    _write_history_partitions(history, paths["history"], mode="errorifexists")
-    analytics.write.mode("errorifexists").partitionBy(LOAD_ID).parquet(paths["analytics"])
+def write_anew(spark: SparkSession, old: str, root: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Write all tables of the stores at ``old`` to new ones at ``root``.
+
+    ``change`` is applied to history and analytics. The newest versions follow from the new history;
+    rejects and delivery counts hold nothing about users and are copied.
+    """
+    require_store_settings(spark)
+    was, paths = table_paths(old), table_paths(root)
+    _write_history_partitions(change(read_history(spark, was["history"])), paths["history"], mode="errorifexists")
+    change(read_analytics(spark, was["analytics"])).write.mode("errorifexists").partitionBy(LOAD_ID).parquet(paths["analytics"])
+    for name, read in (("rejects", read_rejects), ("fanout", read_fanout)):
+        read(spark, was[name]).write.mode("errorifexists").partitionBy(LOAD_ID).parquet(paths[name])
+    if exists(spark, was["latest"]):
+        upsert_latest(spark, paths["latest"], read_history(spark, paths["history"]))
 
 
 def table_paths(root: str) -> dict[str, str]:

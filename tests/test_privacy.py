@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 from collections import Counter
 
@@ -13,9 +14,10 @@ from profileflow.functions import crypto
 from profileflow.operators.anonymity import release_groups
 from profileflow.operators.history import version_diffs
 from profileflow.operators.reports import chart_points
-from profileflow.plans.consumer import run_consumer_batch
+from profileflow.plans.consumer import counts_of, output_at, run_consumer_batch
 from profileflow.plans.privacy import erase, rotate
 from profileflow.sinks import store
+from profileflow.streaming.consumer import run_consumer_stream
 
 NEW_KEY = TEST_KEY[::-1]
 
@@ -81,6 +83,41 @@ def test_changes_between_versions(spark):
     assert all(r["previous_timestamp"] < r["insertion_timestamp"] for r in rows)
 
 
+def test_stores_written_anew_are_complete(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    land = lambda people, seq: messages(spark, people, start_seq=seq).coalesce(1).write.mode("append").parquet(f"{root}/landed")
+    stream = lambda at, key: run_consumer_stream(spark, f"{root}/landed", at, f"{root}/progress", key, state_partitions=2)
+    land([golden(), golden(email="bob@example.com"), golden(phone=None)], 0)  # made-up people
+    out = stream(f"{root}/stores", TEST_KEY)
+    sent = messages(spark, [golden(), golden(email="bob@example.com")])
+    erase(spark, out, sent, spark.createDataFrame([("ada@example.com",)], "email string"), TEST_KEY, f"{root}/erased")
+    new = rotate(spark, output_at(f"{root}/erased"), TEST_KEY, NEW_KEY, f"{root}/rotated")
+    email = lambda: {r[0]: r[1] for r in store.read_latest(spark, new.latest).select(crypto.decrypt(F.col("email"), NEW_KEY), "seq").collect()}
+    assert email() == {"bob@example.com": 1}
+    assert counts_of(spark, new).first()["rejected"] == 1
+    # The stream goes on at the new place, from where it was.
+    land([golden(email="bob@example.com"), golden(email="eve@example.com")], 5)
+    stream(new.root, NEW_KEY)
+    last = {r["seq"] for r in store.read_history(spark, new.history).collect()}
+    assert len(last) == 3 and 1 in last and email().keys() == {"bob@example.com", "eve@example.com"}
+    assert store.read_analytics(spark, new.analytics).count() == 3
+
+
+def test_newest_versions_are_appended_and_compacted(spark, monkeypatch):
+    monkeypatch.setattr(store, "LATEST_FILES", 2)
+    root = tempfile.mkdtemp(prefix="latest-")
+    people = [golden(email=f"{i % 7}@example.com", nat=str(i)) for i in range(40)]  # made-up people
+    _, out = consumed(spark, people, minutes=[(i * 13) % 40 for i in range(40)])
+    history = store.read_history(spark, out.history).cache()
+    files = []
+    for n in (3, 1, 0, 2, 2):
+        store.upsert_latest(spark, f"{root}/latest", history.where(f"seq % 4 = {n}"), buckets=2)
+        files.append(len(glob.glob(f"{root}/latest/*/*.parquet")))
+    newest = store.newest_per_email(history).select("email", "seq")
+    assert Counter(store.read_latest(spark, f"{root}/latest").select("email", "seq").collect()) == Counter(newest.collect())
+    assert any(b <= a for a, b in zip(files, files[1:], strict=False))
+
+
 def test_charts_lose_no_document(spark):
     _, out = consumed(spark, [golden(), golden(), golden(gender=None, nat=None), golden(registered__date="junk")])
     points = chart_points(store.read_analytics(spark, out.analytics)).collect()

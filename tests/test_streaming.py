@@ -82,7 +82,7 @@ def test_stream_with_restart_and_replay_equals_batch(spark, sf001):
         spark, batch.rejects, store.read_rejects
     )
     latest = Counter(
-        map(tuple, spark.read.parquet(f"{stream_out}/latest").select(*HISTORY_COLUMNS, "seq").collect())
+        map(tuple, store.read_latest(spark, f"{stream_out}/latest").select(*HISTORY_COLUMNS, "seq").collect())
     )
     newest = H.newest_versions(store.read_history(spark, batch.history), 1)
     assert latest == Counter(map(tuple, newest.select(*HISTORY_COLUMNS, "seq").collect()))
