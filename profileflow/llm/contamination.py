@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profileflow.llm.storage import stored
-from profileflow.llm.words import LOWER, NOT_ALNUM, covered, find_words, hash_bytes, slices
+from profileflow.llm.words import LOWER, NOT_ALNUM, covered, find_words, hash_words, slices
 
 # Words of passages that one pass over the index looks for; more passages take more passes.
 PASS_WORDS = 2_000_000
@@ -42,7 +42,7 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
             keys = batch.column(0)
             for a, b, data, texts in slices(batch.column(1)):
                 words = find_words(LOWER[data], texts, NOT_ALNUM)
-                hashes = hash_bytes(words.data, words.starts, words.ends).view(np.int64)
+                hashes = hash_words(words).view(np.int64)
                 order = np.argsort(hashes, kind="stable")
                 terms, counts = np.unique(hashes[order], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -95,7 +95,7 @@ class _Passages:
         self.keys, words, first = keys, [], [0]
         for _, _, data, at in slices(column):
             found = find_words(LOWER[data], at, NOT_ALNUM)
-            words.append(hash_bytes(found.data, found.starts, found.ends).view(np.int64))
+            words.append(hash_words(found).view(np.int64))
             first.extend(first[-1] + found.first[1:])
         self.words = np.concatenate(words) if words else np.zeros(0, np.int64)
         self.first = np.array(first)

@@ -89,13 +89,14 @@ def licences(
     rows = docs.select(F.col(key).alias("key"), path.alias("path"), F.col(text).alias("text"))
     lines = (
         rows.where(F.col("text").rlike(NOTICE))
-        .select("key", F.length("text").alias("size"), F.explode(F.split("text", "\n")).alias("line"))
-        .where(F.col("line").rlike(NOTICE))
+        .select("key", F.length("text").alias("size"), F.explode(F.split("text", "\n")).alias("words"))
+        .where(F.col("words").rlike(NOTICE))
+        .withColumn("line", F.sha2("words", 256))
     )
     lines = stored(lines, "notices")
-    matches = _matches(lines.select("line"), templates)
+    matches = _matches(lines.select("line", "words"), templates)
     best = F.max_by(F.struct("licence", "cosine"), F.struct("cosine", -F.col("place"))).alias("best")
-    found = lines.join(matches, "line").groupBy("key").agg(
+    found = lines.drop("words").join(matches, "line").groupBy("key").agg(
         best, (F.sum("said") >= LICENCE_FILE * F.first("size")).alias("is_file")
     )
     places = stored(
@@ -127,7 +128,8 @@ def licences(
 def _matches(lines: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
     """The licences each line names: ``line``, ``licence``, ``cosine``, ``place``.
 
-    ``said`` is the length of the words in the line that name it.
+    ``lines`` has a name (``line``) for the ``words`` of each. Words are never repeated: all joins are by
+    that name. ``said`` is the length of the words in the line that name the licence.
     """
     spark = lines.sparkSession
     names = sorted(templates)
@@ -136,7 +138,7 @@ def _matches(lines: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
         "licence string, place int, wording string",
     )
     # How telling a term is follows from all notices, each as often as it occurs, and the wordings.
-    notices = lines.groupBy("line").count().select(F.col("line").alias("notice"), "count")
+    notices = lines.select(F.col("words").alias("notice"), F.lit(1).cast("long").alias("count"))
     notices = notices.union(known.select("wording", F.lit(1).cast("long")))
     count = notices.agg(F.sum("count")).first()[0]
     weight = (
@@ -153,7 +155,7 @@ def _matches(lines: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
         return found.join(length, [name, *keep]).select(name, *keep, "term", (F.col("weight") / F.col("length")).alias(f"{name}_weight"))
 
     known = known.withColumn("n", F.size(terms("wording")))
-    spans = stored(_spans(lines.distinct(), [r[0] for r in known.select("n").distinct().collect()]), "notice-spans")
+    spans = stored(_spans(lines.dropDuplicates(["line"]), [r[0] for r in known.select("n").distinct().collect()]), "notice-spans")
     both = vectors(spans.select("span", "n").distinct(), "span", "n").join(
         F.broadcast(vectors(known, "wording", "licence", "place", "n")), ["term", "n"]
     )
@@ -162,7 +164,7 @@ def _matches(lines: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
         (F.col("cosine") >= LEAST_COSINE) & (_telling("span") == _telling("wording"))
     )
     # A line that is all notice counts with its punctuation.
-    said = F.when(F.size(terms("line")) <= F.col("n"), F.length("line")).otherwise(F.length("span"))
+    said = F.when(F.col("line_terms") <= F.col("n"), F.col("line_length")).otherwise(F.length("span"))
     return spans.join(close, ["span", "n"]).groupBy("line", "licence", "place").agg(
         F.max("cosine").alias("cosine"), F.max_by(said, F.struct("cosine", said)).alias("said")
     )
@@ -178,12 +180,15 @@ def _telling(text: str) -> Column:
 def _spans(lines: DataFrame, sizes: list[int]) -> DataFrame:
     """Every run of ``n`` terms around a licence word of a line, for each of ``sizes``."""
     places = F.filter(F.sequence(F.lit(1), F.size("terms")), lambda i: F.get("terms", i - 1).rlike(NOTICE_TERM))
+    # Only the terms that such a run can have go on from here, not the whole line for each place.
+    reach = max(sizes)
+    around = lambda i: F.struct(F.least(i, F.lit(reach)).alias("at"), F.slice("terms", F.greatest(F.lit(1), i - reach + 1), F.least(i, F.lit(reach)) + reach - 1).alias("terms"))
     return (
-        lines.select("line", terms("line").alias("terms"))
+        lines.select("line", F.length("words").alias("line_length"), terms("words").alias("terms"))
         .where(F.size("terms") > 0)
-        .select("line", "terms", F.explode(places).alias("at"))
-        .select("*", F.explode(F.array(*map(F.lit, sizes))).alias("n"))
+        .select("line", "line_length", F.size("terms").alias("line_terms"), F.explode(F.transform(places, around)).alias("near"))
+        .select("line", "line_length", "line_terms", "near.*", F.explode(F.array(*map(F.lit, sizes))).alias("n"))
         .select("*", F.explode(F.sequence(F.greatest(F.lit(1), F.col("at") - F.col("n") + 1), F.col("at"))).alias("begin"))
-        .select("line", "n", F.array_join(F.slice("terms", F.col("begin"), F.col("n")), " ").alias("span"))
+        .select("line", "line_length", "line_terms", "n", F.array_join(F.slice("terms", F.col("begin"), F.col("n")), " ").alias("span"))
         .distinct()
     )

@@ -124,7 +124,8 @@ def sample_to_targets(
     Whether a document is drawn follows from its key and ``seed`` alone, so a repeated task
     draws the same ones. Rows with the same key are drawn together. An empty table gives none.
     """
-    weights = target_weights(docs, groups, tokens, size)
+    # Stored, its size is known: Spark sends it to the documents instead of shuffling their texts.
+    weights = stored(target_weights(docs, groups, tokens, size), "mix-probabilities")
     at = [f"group_{i}" for i in range(len(groups))]
     cells = weights.select(*(F.col(n).alias(a) for n, a in zip(groups, at, strict=True)), F.col("probability").alias("p"))
     rows = docs.select(

@@ -3,8 +3,8 @@
 Every run of ``k`` words is an edge of the graph. Only edges that occur more than once matter,
 and each of those has an earliest occurrence, its source. Edges that follow each other both in
 a text and at their source form a path without branches, and are compacted to one span with
-its coordinates in the text and at the source. A span counts only after the words at both
-places have been compared through a second hash.
+its coordinates in the text and at the source. A span counts only after the bytes at both
+places have been compared through a cryptographic hash.
 
 To find the repeated edges without shuffling them all, each is first represented by one short
 run of words inside it, the one with the smallest hash. Equal edges have equal representatives,
@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from profileflow.llm.chunks import Chunks, answered, cell, question_schema, questions, read_answers
 from profileflow.llm.storage import stored
-from profileflow.llm.words import covered, find_words, hash_bytes, hash_items, least_in_window, mix, text_bytes
+from profileflow.llm.words import covered, digests, find_words, hash_items, hash_words, least_in_window, mix, text_bytes
 
 CLAIM = "source_chunk: bigint, source_doc: bigint, source_start: int, size: int, digest: bigint"
 SPANS = f"chunk long, spans array<struct<doc: bigint, start: int, size: int, claim: int>>, claims array<struct<{CLAIM}>>"
-_SECOND = np.uint64(0x5851F42D4C957F2D)
 
 
 class _Edges:
@@ -35,7 +34,7 @@ class _Edges:
     def __init__(self, texts: pa.Array, k: int, inner: int):
         data, at = text_bytes(texts)
         self.words = find_words(data, at)
-        self.hashes = hash_bytes(data, self.words.starts, self.words.ends)
+        self.hashes = hash_words(self.words)
         start = np.arange(max(len(self.hashes) - k + 1, 0))
         self.text = np.repeat(np.arange(len(at) - 1), self.words.counts)
         self.start = start[self.text[start] == self.text[start + k - 1]] if len(start) else start
@@ -55,8 +54,19 @@ class _Edges:
         return start, hash_items(self.hashes, start, start + self.k)
 
     def digests(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A second hash of word spans, independent of the one edges are found by."""
-        return hash_items(mix(self.hashes ^ _SECOND), start, end).view(np.int64)
+        """A hash of the bytes of word spans, whatever white space is between the words."""
+        words, last = self.words, end - 1
+        # Where single spaces separate all words of a span, it is hashed as it stands.
+        plain = (words.starts[1:] == words.ends[:-1] + 1) & (words.data[np.minimum(words.ends[:-1], len(words.data) - 1)] == 0x20)
+        breaks = np.concatenate([[0], np.cumsum(~plain)])
+        found = np.empty(len(start), np.uint64)
+        whole = breaks[last] == breaks[start]
+        found[whole] = digests(words.data, words.starts[start[whole]], words.ends[last[whole]])
+        for i in np.flatnonzero(~whole):
+            own = [words.data[a:b].tobytes() for a, b in zip(words.starts[start[i] : end[i]], words.ends[start[i] : end[i]], strict=True)]
+            joined = np.frombuffer(b" ".join(own), np.uint8)
+            found[i] = digests(joined, np.zeros(1, np.int64), np.array([len(joined)]))[0]
+        return found.view(np.int64)
 
 
 def repeated_spans(chunks: Chunks, k: int = 20, inner: int = 6) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,26 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return known
 
 
+# White space as the pattern has it, in runs longer than its matcher can go back over.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text, however long its runs of white space are.
+
+    The pattern takes such a run as one piece, but leaves its last character to the word behind it. So
+    the run can be encoded by itself, and what lies before and after it too.
+    """
+    found: list[int] = []
+    start = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += encoding.encode_ordinary(text[start : run.start()])
+        found += encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    return found + encoding.encode_ordinary(text[start:])
+
+
 def section_tokens(
     docs: DataFrame, text: str = "text", key: str = "doc_id", vocabulary: str | None = None
 ) -> DataFrame:
@@ -62,7 +83,7 @@ def section_tokens(
             for a, b, data, texts in slices(batch.column(1)):
                 raw = data.tobytes()
                 ids = [
-                    encoding.encode_ordinary(raw[s:e].decode()) if e > s else []
+                    encode(encoding, raw[s:e].decode()) if e > s else []
                     for s, e in zip(texts[:-1].tolist(), texts[1:].tolist(), strict=True)
                 ]
                 counts = np.array([len(x) for x in ids])

@@ -10,6 +10,7 @@ inside other characters, so working on bytes gives the same words as working on
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+LONG_WORD = 32
 
 # Bytes that end a word: space and the controls from tab to carriage return.
 WHITE = np.zeros(256, bool)
@@ -126,6 +128,25 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return _spans(_VALUES[data], starts, ends, _BYTES)
 
 
+def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64 bits of a cryptographic hash of each byte span, one span after the other."""
+    view = memoryview(np.ascontiguousarray(data))
+    found = [hashlib.blake2b(view[a:b], digest_size=8).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return np.frombuffer(b"".join(found), np.uint64)
+
+
+def hash_words(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word.
+
+    Sums of powers serve short words. Long ones that have the same sum can be made up, so these are
+    hashed one by one.
+    """
+    hashes = hash_bytes(words.data, words.starts, words.ends)
+    long = np.flatnonzero(words.ends - words.starts > LONG_WORD)
+    hashes[long] = digests(words.data, words.starts[long], words.ends[long])
+    return hashes
+
+
 def hash_runs(data: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` bytes from each place on, as :func:`hash_bytes` gives it."""
     up, down = _BYTES.to(len(data) + 1)
