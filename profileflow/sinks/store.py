@@ -20,6 +20,7 @@ the merged rows, and one that was interrupted is finished before the table is ne
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -320,6 +321,35 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
     )
 
 
+def replace_history(rows: DataFrame, path: str) -> None:
+    """Replace the history of the dates in ``rows``, which must not be read from the table itself."""
+    _write_history_partitions(rows, path)
+
+
+def replace_loads(documents: DataFrame, path: str) -> None:
+    """Replace all loads that ``documents`` belong to, which must not be read from the table itself."""
+    require_store_settings(documents.sparkSession)
+    (
+        documents.hint("rebalance", LOAD_ID)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LOAD_ID)
+        .parquet(path)
+    )
+
+
+# Characters that Spark writes as % and two hex digits in the folder names of partitions.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def empty_partitions(spark: SparkSession, path: str, column: str, values: list, schema: T.StructType) -> None:
+    """Replace partitions by empty ones, which an overwrite without rows for them would leave alone."""
+    none = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
+    for value in values:
+        folder = _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", str(value)) if value is not None else "__HIVE_DEFAULT_PARTITION__"
+        none.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+
+
 def write_anew(spark: SparkSession, old: str, root: str, change: Callable[[DataFrame], DataFrame]) -> None:
     """Write all tables of the stores at ``old`` to new ones at ``root``.
 
