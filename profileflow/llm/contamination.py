@@ -25,7 +25,8 @@ from profileflow.llm.words import LOWER, NOT_ALNUM, covered, find_words, hash_wo
 
 # Words of passages that one pass over the index looks for; more passages take more passes.
 PASS_WORDS = 2_000_000
-# A passage is close by when this many of its rarest terms lie within NEAR_WORDS words.
+# A passage is close by when this many of its rarest terms lie within NEAR_WORDS words. Terms that
+# the corpus lacks don't count, but it has to have more than half of the passage's terms.
 NEAR_TERMS, NEAR_WORDS = 4, 40
 
 
@@ -145,10 +146,7 @@ def _one_pass(index: DataFrame, passages: _Passages, window: int) -> DataFrame:
     away = np.arange(width)
     rarity = np.where(away < lengths[:, None], common[ids[np.minimum(starts[:, None] + away, max(len(ids) - 1, 0))]] if len(ids) else 0, np.iinfo(np.int64).max)
     rarest = np.argsort(rarity, axis=1, kind="stable")
-    near = [
-        own[np.argsort(common[own], kind="stable")][:NEAR_TERMS]
-        for own in (np.unique(ids[a:b]) for a, b in zip(passages.first[:-1], passages.first[1:], strict=True))
-    ]
+    near = [_near_terms(np.unique(ids[a:b]), common) for a, b in zip(passages.first[:-1], passages.first[1:], strict=True)]
     kind = index.schema["keys"].dataType.elementType
     item_kind = pa.array(keys).type if any(k is not None for k in keys) else pa.int64()
     item_name = {pa.string(): "string"}.get(item_kind, "long")
@@ -183,6 +181,12 @@ def _one_pass(index: DataFrame, passages: _Passages, window: int) -> DataFrame:
     return index.select("keys", "first", "terms", "counts", "positions").mapInArrow(batches, schema)
 
 
+def _near_terms(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The rarest of a passage's terms that the corpus has; none if it has half of them or fewer."""
+    known = own[common[own] > 0]
+    return known[np.argsort(common[known], kind="stable")][: NEAR_TERMS if 2 * len(known) > len(own) else 0]
+
+
 def _find(among: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in sorted ``among`` of the ``wanted`` values it has, and which those are."""
     if not len(among):

@@ -1,9 +1,10 @@
 """URL verdicts from rules, and from the links between hosts where no rule decides.
 
-Rules name a host and the beginning of a path. Hosts that rules mostly allow are trusted seeds,
-and those they mostly block are blocked seeds. Trust flows from the trusted seeds along links,
-distrust from the blocked seeds against them (who links to a bad host is suspect), both as
-personalised PageRank over the host graph. A host is blocked if distrust outweighs trust.
+Rules name a host and the beginning of a path. Hosts with pages that rules allow are trusted
+seeds, hosts with blocked pages are blocked seeds, each in proportion to these pages. Trust flows
+from the trusted seeds along links, distrust from the blocked seeds against them (who links to a bad
+host is suspect), both as personalised PageRank over the host graph. A host is blocked if more
+distrust than trust reaches it, by as much as if half of its own pages were blocked.
 
 All steps are DataFrame joins and aggregates: links are counted per pair of hosts before
 anything is joined, so a host with very many pages is a few rows.
@@ -19,6 +20,7 @@ from profileflow.llm.storage import stored
 HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.7
+BLOCKED_SHARE = 0.5  # of a host's pages; distrust worth more than these blocks the host
 STEPS = 16  # of propagation; what is left to flow after them is under half a per cent
 
 
@@ -91,14 +93,9 @@ def host_links(pages: DataFrame, url: str, html: str) -> DataFrame:
 
 
 def blocked_hosts(judged: DataFrame, links: DataFrame) -> DataFrame:
-    """Hosts that more distrust than trust reaches."""
-    share = lambda verdict: F.sum((F.col("ruled") == verdict).cast("int")) / F.count("*") > 0.5
-    seeds = (
-        judged.where("host != ''")
-        .groupBy("host")
-        .agg(F.when(share("allow"), "trust").when(share("block"), "distrust").alias("kind"))
-        .where("kind is not null")
-    )
+    """Hosts that so much more distrust than trust reaches, counted in pages, that they are blocked."""
+    kind = F.when(F.col("ruled") == "allow", "trust").otherwise("distrust")
+    seeds = judged.where("host != '' and ruled is not null").groupBy("host", kind.alias("kind")).agg(F.count("*").alias("pages"))
     # Distrust runs against the links, so both flow along the edges of one table.
     edges = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").union(
         links.select(F.lit("distrust"), "target", "source", "n")
@@ -106,12 +103,14 @@ def blocked_hosts(judged: DataFrame, links: DataFrame) -> DataFrame:
     edges = stored(edges, "host-links")
     total = edges.groupBy("kind", "host").agg(F.sum("n").alias("all"))
     edges = stored(edges.join(total, ["kind", "host"]).withColumn("part", F.col("n") / F.col("all")).select("kind", "host", "to", "part"), "host-links")
-    start = stored(seeds.withColumn("score", F.lit(1 - DAMPING)), "host-seeds")
+    start = stored(seeds.select("kind", "host", ((1 - DAMPING) * F.col("pages")).alias("score")), "host-seeds")
     scores = start
     for step in range(STEPS):
         moved = edges.join(scores, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("part") * F.col("score") * DAMPING).alias("score"))
-        scores = moved.union(start.select("kind", "host", "score")).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = moved.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         if step % 4 == 3:
             scores = stored(scores, "host-scores")
     signed = F.when(F.col("kind") == "trust", -F.col("score")).otherwise(F.col("score"))
-    return scores.groupBy("host").agg(F.sum(signed).alias("balance")).where("balance > 0").select("host")
+    balance = scores.groupBy("host").agg(F.sum(signed).alias("balance"))
+    sizes = judged.groupBy("host").agg(F.count("*").alias("pages"))
+    return balance.join(sizes, "host").where(F.col("balance") > (1 - DAMPING) * BLOCKED_SHARE * F.col("pages")).select("host")

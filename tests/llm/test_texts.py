@@ -44,6 +44,19 @@ def test_benchmark_passages(spark):
         contamination.PASS_WORDS = whole
 
 
+def test_passages_close_by(spark):
+    docs = [(1, "one two three four five six"), (2, "six " + "x " * 60 + "one two three four"), (3, None), (4, "five two")]
+    items = [
+        (1, "six five unheard four three one"),  # one word is in no text
+        (2, "six never seen before"),
+        (3, ""),
+        (4, "five two"),
+    ]
+    index = contamination.build_index(spark.createDataFrame(docs, "doc_id long, text string"))
+    found = contamination.search(index, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r["key"]: set(r["near_items"]) for r in found} == {1: {1, 4}, 2: set(), 3: set(), 4: {4}}
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = []
@@ -120,6 +133,40 @@ def test_url_rules_and_trust(spark):
     assert found == {i: p[2:] for i, p in enumerate(pages)}
 
 
+def test_trust_and_distrust_over_a_graph_of_hosts(spark):
+    draw = random.Random(5)
+    names = [f"h{i}.test" for i in range(40)]
+    rules = {"h0.test/": "allow", "h1.test/": "allow", "h2.test/": "block", "h3.test/": "block", "h4.test/bad/": "block"}
+    pages, edges, seeds, sizes = [], {}, {}, dict.fromkeys(names, 0)
+    for _ in range(300):
+        own, path = draw.choice(names), draw.choice(["", "bad/1"])
+        others = draw.sample(names, draw.choice([0, 1, 1, 2]))
+        pages.append((len(pages), f"https://{own}/{path}", "".join(f"<a href='https://{o}/x'>" for o in others)))
+        sizes[own] += 1
+        verdict = next((v for r, v in rules.items() if f"{own}/{path}".startswith(r)), None)
+        if verdict:
+            seeds[verdict, own] = seeds.get((verdict, own), 0) + 1
+        for other in set(others) - {own}:
+            for edge in (("allow", own, other), ("block", other, own)):
+                edges[edge] = edges.get(edge, 0) + 1
+    total = {}
+    for (kind, a, _), n in edges.items():
+        total[kind, a] = total.get((kind, a), 0) + n
+    scores = start = {seed: (1 - links.DAMPING) * n for seed, n in seeds.items()}
+    for _ in range(links.STEPS):
+        moved = dict(start)
+        for (kind, a, b), n in edges.items():
+            moved[kind, b] = moved.get((kind, b), 0) + links.DAMPING * n / total[kind, a] * scores.get((kind, a), 0)
+        scores = moved
+    least = (1 - links.DAMPING) * links.BLOCKED_SHARE
+    bad = {h for h in names if scores.get(("block", h), 0) - scores.get(("allow", h), 0) > least * sizes[h]}
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    unruled = links.verdicts(table, rules).where("rule is null").collect()
+    assert all(r["verdict"] == ("block" if r["host"] in bad else "allow") for r in unruled)
+    assert {r["verdict"] for r in unruled if r["host"] not in ("h4.test",)} == {"allow", "block"}
+    assert links.verdicts(table.limit(0), rules).collect() == []
+
+
 def test_licences_and_inheritance(spark):
     filler = "\nsome words that say nothing of the kind" * 10
     rows = [
