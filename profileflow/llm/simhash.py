@@ -104,14 +104,15 @@ def near_duplicates(
     return prints.join(classes, "fingerprint").select(key, "fingerprint", "component_id")
 
 
-def near_fingerprints(classes: DataFrame, max_bits: int) -> DataFrame:
+def near_fingerprints(classes: DataFrame, max_bits: int, depth: int | None = None) -> DataFrame:
     """Links that connect all fingerprints within ``max_bits`` bits of each other.
 
     ``classes`` has distinct fingerprints and the id ``first`` of each. Within a pair of
-    trie nodes only as many links are returned as connect the fingerprints, never all pairs.
+    trie nodes only as many links are returned as connect the fingerprints, never all pairs. Node
+    pairs start at level ``depth`` of the trie, by default where a node has few fingerprints, so
+    that a node's work stays the same however many fingerprints there are.
     """
-    n = classes.count()
-    depth = min(16, max(1, math.ceil(math.log2(max(n, 1) / NODE_ROWS + 1)) + 1))
+    depth = depth or min(31, math.ceil(math.log2(classes.count() / NODE_ROWS + 1)) + 1)
     half = max_bits // 2
     walks = [(F.col("fingerprint"), half)]
     if max_bits > half:
@@ -125,16 +126,18 @@ def _walk(classes: DataFrame, depth: int, budget: int, max_bits: int) -> DataFra
     """Links of one trie: node pairs at ``depth`` as Spark groups, the levels below in numpy."""
     node = F.shiftrightunsigned("bits", 64 - depth).cast("int")
     classes = classes.withColumn("node", node)
-    # At most 2^16 rows. A crowded node is dealt out in blocks, and blocks are paired.
+    # A crowded node is dealt out in blocks, and blocks are paired.
     crowd = classes.groupBy("node").agg(F.ceil(F.count("*") / NODE_ROWS).cast("int").alias("blocks"))
     masks = [sum(1 << b for b in bits) for n in range(budget + 1) for bits in combinations(range(depth), n)]
     other = crowd.select(F.col("node").alias("other"), F.col("blocks").alias("other_blocks"))
+    if depth <= 16:  # at most 65,536 nodes
+        crowd, other = F.broadcast(crowd), F.broadcast(other)
     rows = (
-        classes.join(F.broadcast(crowd), "node")
+        classes.join(crowd, "node")
         .withColumn("block", F.pmod(F.xxhash64("bits"), "blocks").cast("int"))
         .withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
         .withColumn("other", F.col("node").bitwiseXOR(F.col("mask")))
-        .join(F.broadcast(other), "other")
+        .join(other, "other")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
     )
     mine, its = F.struct("node", "block"), F.struct(F.col("other").alias("node"), F.col("other_block").alias("block"))

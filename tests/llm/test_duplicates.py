@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from made_up import documents, frame
 
@@ -107,13 +108,14 @@ def test_near_duplicate_fingerprints(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
-def test_close_fingerprints_of_many_kinds(spark):
+@pytest.mark.parametrize("depth", [None, 18])
+def test_close_fingerprints_of_many_kinds(spark, depth):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 1 << 63, 40, np.uint64)
     near = [int(b) ^ sum(1 << int(k) for k in rng.choice(64, n, False)) for b in base for n in (2, 4, 5, 7)]
     prints = sorted({*map(int, base), *near})
     rows = [(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(prints)]
-    links = simhash.near_fingerprints(spark.createDataFrame(rows, "first long, fingerprint long"), 4).collect()
+    links = simhash.near_fingerprints(spark.createDataFrame(rows, "first long, fingerprint long"), 4, depth).collect()
     linked = {frozenset((r["a"], r["b"])) for r in links}
     every = reachable(range(len(prints)), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     assert reachable(range(len(prints)), lambda a, b: frozenset((a, b)) in linked) == every
