@@ -47,11 +47,15 @@ class Chunks:
         rows = docs.select(F.col(key).cast("long"), F.col(text).cast("string"))
         (
             rows.mapInArrow(chunked, "chunk long, keys array<long>, texts array<string>")
+            # Moving the texts once leaves a file per bucket, not one per bucket and task.
+            .repartition(parts, "chunk")
             .write.bucketBy(parts, "chunk")
             .options(path=fresh_output_dir(spark, "chunks"), compression="zstd")
             .saveAsTable(name)
         )
         self.table = spark.table(name)
+        # The relation keeps its files and buckets; only the name leaves the catalog.
+        spark.sql(f"DROP TABLE {name}")
         self.buckets = max(1, -(-self.table.count() // CHUNKS_PER_BUCKET))
 
     def each(self, work: Callable, schema: str, *answers: DataFrame) -> DataFrame:
@@ -85,13 +89,14 @@ def questions(chunk: int, buckets: int, hashes: np.ndarray, *more: np.ndarray, f
 
     Buckets are numbered from ``first``, so that a chunk can ask about items of two kinds.
     """
-    width = (1 << 64) // buckets + 1
-    cuts = np.searchsorted(hashes, np.array([b * width for b in range(1, buckets)], np.uint64))
-    cuts = np.concatenate([[0], cuts, [len(hashes)]]).astype(np.int64)
-    some = np.flatnonzero(np.diff(cuts))
-    packed = [pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in some], pa.binary()) for x in (hashes, *more)]
+    # Buckets are found from the items, as a large corpus has far more buckets than a chunk has items.
+    width = -(-(1 << 64) // max(buckets, 2))
+    bucket = (hashes // np.uint64(width)).astype(np.int64) if buckets > 1 else np.zeros(len(hashes), np.int64)
+    heads = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = np.append(heads[1:], len(hashes))
+    packed = [pa.array([x[a:b].tobytes() for a, b in zip(heads, ends, strict=False)], pa.binary()) for x in (hashes, *more)]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(some + first, pa.int32()), pa.array(np.full(len(some), chunk)), *packed],
+        [pa.array(bucket[heads] + first, pa.int32()), pa.array(np.full(len(heads), chunk)), *packed],
         ["bucket", "chunk", "hashes", *(f"more_{i}" for i in range(len(more)))],
     )
 
