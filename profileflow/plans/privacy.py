@@ -1,7 +1,7 @@
-"""Duties towards the people in the stores: erasing them, and replacing the encryption key.
+"""Duties towards the people in the stores: telling them what is held, erasing them, and replacing the key.
 
-Where every user has a data key, erasing means destroying it (:func:`destroy_user_keys`). The other two
-jobs are for stores under one key. Both write new tables beside the old ones. Until they are done the old tables stay in use
+Where every user has a data key, erasing means destroying it (:func:`destroy_user_keys`). :func:`erase` and
+:func:`rotate` are for stores under one key. Both write new tables beside the old ones. Until they are done the old tables stay in use
 and unchanged, so a run that was stopped is simply repeated. Whoever runs them then switches
 readers to the new tables and deletes the old ones.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from profileflow.functions import crypto
 from profileflow.operators import profiles as P
 from profileflow.plans.consumer import ConsumerOutput, consumer_tables, output_at, write_curated
+from profileflow.plans.history import DEFAULT_EMAIL
 from profileflow.schemas import ENCRYPTED_COLUMNS, HISTORY_COLUMNS
 from profileflow.session import checkpoint_root, fresh_output_dir, require_utc, resolve_key
-from profileflow.sinks import store, user_keys
+from profileflow.sinks import email_index, store, user_keys
 from profileflow.sources import tables
 
 # Environment variable holding the next key as hex, read when no new key is given.
@@ -104,3 +106,22 @@ def destroy_user_keys(spark: SparkSession, tables_dir: str, requests: DataFrame,
     user_keys.destroy_keys(spark, f"{root}/user_keys", requests, k)
     history = store.read_history(spark, out.history).select(*HISTORY_COLUMNS)
     return user_keys.decrypt_per_user(history, user_keys.known_keys(spark, f"{root}/user_keys"), k)
+
+
+def access_export(spark: SparkSession, history: str, index: str, emails: Sequence[str], key: bytes) -> DataFrame:
+    """What the history holds about the people with these emails, in readable form.
+
+    The email index is brought up to date first, so only files with versions of these people are opened.
+    """
+    email_index.refresh(spark, history, index)
+    versions = email_index.versions_of(spark, history, index, emails, key).select(*HISTORY_COLUMNS)
+    return versions.withColumns({c: crypto.decrypt(F.col(c), key) for c in ENCRYPTED_COLUMNS if c in versions.columns})
+
+
+def export_personal_data(
+    spark: SparkSession, tables_dir: str, emails: Sequence[str] = (DEFAULT_EMAIL,), key: bytes | None = None
+) -> DataFrame:
+    """Every stored version of the people who ask what is held about them."""
+    require_utc(spark)
+    k = resolve_key(spark, key)
+    return access_export(spark, consumer_tables(spark, tables_dir, k).history, fresh_output_dir(spark, "email-index"), emails, k)
