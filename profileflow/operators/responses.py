@@ -22,9 +22,6 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
-# Orders (response_id, position) as one long: response ids stay below 2**43.
-POSITION_BITS = 20
-
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id; rows sharing it are copies saved twice."""
@@ -113,14 +110,3 @@ def profile_message_value(profile_json: Column) -> Column:
     parsed = F.from_json(profile_json, PROFILE_SCHEMA)
     fixed = F.struct(*[parsed[f].alias(f) for f in PROFILE_FIELDS])
     return F.to_json(fixed, {"ignoreNullFields": "false"}).cast("binary")
-
-
-def order_key(response_id: Column, position: Column) -> Column:
-    """(response_id, position) as one increasing long, so a later profile wins a tie.
-
-    Numbers that don't fit raise an error rather than an order that is wrong.
-    """
-    return F.when(
-        (position < F.lit(1 << POSITION_BITS)) & response_id.between(0, (1 << 63 - POSITION_BITS) - 1),
-        F.shiftleft(response_id, POSITION_BITS) + position,
-    ).otherwise(F.raise_error(F.lit("response id or position too large to order by")))

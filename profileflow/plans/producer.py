@@ -96,12 +96,12 @@ def publish_fetched_profiles(
 def backfill_profiles(responses: DataFrame) -> DataFrame:
     """Every profile held in successful replies, shaped as profile messages.
 
-    ``seq`` orders profiles by (response_id, position), so the later one wins a repeated
-    history key; ``arrival_ts`` is the fetch time.
+    ``seq`` is the pair (response_id, position) and orders profiles by it, so the later one wins
+    a repeated history key; ``arrival_ts`` is the fetch time.
     """
     profiles = R.all_profiles(responses)
     return profiles.select(
-        R.order_key(F.col("response_id"), F.col("position")).alias("seq"),
+        F.struct("response_id", "position").alias("seq"),
         "response_id",
         "position",
         F.col("requested_at").alias("arrival_ts"),
@@ -125,7 +125,9 @@ def backfill_from_responses(
     k = resolve_key(spark, key)
     root = out_root or fresh_output_dir(spark, "backfill")
     curated = P.curated_profiles(backfill_profiles(_responses(spark, tables_dir)), k, as_of)
-    store.upsert_history(spark, f"{root}/history", P.history_rows(curated))
+    # Only profiles of different replies are left to compare, so the stored order is the reply's.
+    newest = resolve_keys(P.history_rows(curated)).withColumn("seq", F.col("seq.response_id"))
+    store.upsert_history(spark, f"{root}/history", newest)
     (
         curated.where(F.col("reject_reason").isNotNull())
         .select("seq", "reject_reason")

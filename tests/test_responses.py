@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from example_key import TEST_KEY
+from profiles import golden
 from pyspark.sql import functions as F
 
 from profileflow.operators import responses as R
-from profileflow.plans.producer import fetched_messages
+from profileflow.plans.producer import backfill_from_responses, fetched_messages
 from profileflow.schemas import PROFILE_FIELDS, RESPONSE_SCHEMA
 
 
@@ -64,3 +66,12 @@ def test_outcome_counts(spark):
         for r in R.outcome_counts(spark.createDataFrame(rows, RESPONSE_SCHEMA)).collect()
     }
     assert got == {200: (3, 1, 3), 429: (1, 1, 1), 500: (1, 0, 0)}
+
+
+def test_backfill_takes_any_response_id(spark, tmp_path):
+    # Made-up replies of one moment: the profile latest by (response_id, position) is stored.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    reply = lambda *nats: '{"results": [%s]}' % ", ".join(json.dumps(golden(nat=n)) for n in nats)
+    rows = [(2**62, t0, 200, reply("DE", "FR")), (2**62 - 1, t0, 200, reply("ES", "GB", "US")), (-5, t0, 200, reply("CH"))]
+    spark.createDataFrame(rows, RESPONSE_SCHEMA).write.parquet(f"{tmp_path}/api_responses.parquet")
+    assert [r.nat for r in backfill_from_responses(spark, str(tmp_path), TEST_KEY).collect()] == ["FR"]
