@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from profileflow.functions import payload
 from profileflow.operators.profiles import dedupe_by_seq, decoded
 from profileflow.schemas import PROFILE_SCHEMA
+from profileflow.session import fresh_output_dir
 
 # Parent and key are joined by a character that separates them, whatever is in the names.
 _BETWEEN = "\x00"
@@ -60,6 +61,10 @@ def departures(messages: DataFrame, schema: T.StructType = PROFILE_SCHEMA) -> Da
     shapes = dedupe_by_seq(shaped.where(F.col("structure").startswith("OBJECT"))).groupBy("structure").agg(
         F.count("*").alias("messages"), F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"), F.min("seq").alias("seq")
     ).drop("structure")
+    # Stored, they are found once, and Spark knows how few they are: the messages stay where they are.
+    path = fresh_output_dir(spark, "structures")
+    shapes.write.parquet(path)
+    shapes = spark.read.schema(shapes.schema).parquet(path)
     examples = decoded(dedupe_by_seq(messages.join(shapes, "seq", "left_semi")))
 
     objects = _expected(schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from profileflow.operators import history as H
 from profileflow.operators import profiles as P
+from profileflow.operators.drift import departures
 from profileflow.plans import consumer
 from profileflow.sinks import store
 from profileflow.sources import tables
@@ -80,3 +81,10 @@ def test_stored_timestamps_have_statistics(spark, sf001):
     files = glob.glob(f"{out.history}/*/*.parquet")
     column = pq.ParquetFile(files[0]).schema_arrow.field("insertion_timestamp")
     assert str(column.type).startswith("timestamp[us")
+
+
+def test_drift_report_counts_structures_once(spark, sf001):
+    # The counts are stored, so no later step of the report goes through all messages for them again.
+    plan = _plan(departures(tables.messages_in(spark, sf001)))
+    assert "BroadcastHashJoin [seq" in plan and "LeftSemi" in plan
+    assert "partial_count(1)" not in plan
