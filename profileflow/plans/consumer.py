@@ -53,15 +53,23 @@ def write_curated(
 
     Each write is idempotent for a given load, so a load written again after a failure
     (a replayed micro-batch) leaves every table as one successful write would.
+
+    The rows are brought together and sorted once, by history key: copies of a message share it
+    too, so each store only filters what is kept of that pass.
     """
-    curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
+    curated = P.with_repeats_marked(curated).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        history_rows = P.history_rows(curated)
-        store.upsert_history(spark, out.history, history_rows)
+        messages = curated.where(~F.col(P.IS_COPY))
+        # Without a shuffle before the write, small loads would get a file for each partition.
+        files = spark.sparkContext.defaultParallelism
+        history_rows = P.accepted(messages).where(F.col(P.IS_NEWEST)).select("seq", *P.HISTORY_COLUMNS)
+        store.upsert_history(spark, out.history, history_rows, resolved=True)
         sent = Observation(f"delivered-{load_id}")
-        documents = P.analytics_rows(curated).observe(sent, F.count(F.lit(1)).alias("messages"))
-        store.write_load(documents, out.analytics, load_id)
-        store.write_load(P.rejects(curated), out.rejects, load_id)
+        documents = P.accepted(messages).select("seq", *P.ANALYTICS_COLUMNS)
+        documents = documents.observe(sent, F.count(F.lit(1)).alias("messages"))
+        store.write_load(documents.coalesce(files), out.analytics, load_id)
+        rejected = messages.where(F.col("reject_reason").isNotNull()).select(*P.REJECT_COLUMNS)
+        store.write_load(rejected.coalesce(files), out.rejects, load_id)
         store.write_load(_fanout_log(spark, sent.get["messages"]), out.fanout, load_id)
         if maintain_latest:
             store.upsert_latest(spark, out.latest, history_rows)

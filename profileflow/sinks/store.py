@@ -139,10 +139,11 @@ def _write_history_partitions(rows: DataFrame, path: str, mode: str = "overwrite
     )
 
 
-def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
+def upsert_history(spark: SparkSession, path: str, rows: DataFrame, resolved: bool = False) -> None:
     """Merge history rows (with ``seq``) into the table at ``path``.
 
     A new key is inserted; a stored key is replaced when the new row has a higher ``seq``.
+    ``resolved`` says that no key is repeated in ``rows``.
 
     Keys rarely repeat, so the stored side is first probed with the load's keys, reading
     only the key columns of the insertion dates the load touches (a semi-join on the
@@ -155,16 +156,15 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
       the checkpoint folder first, so the overwrite never reads the files it replaces.
     """
     require_store_settings(spark)
+    new = with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))
+    if not resolved:
+        new = resolve_keys(new)
     if not exists(spark, path):
-        _write_history_partitions(
-            resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))), path
-        )
+        _write_history_partitions(new, path)
         return
     finish_rewrite(spark, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
     # The load is read by the key probe and by the write; keep it instead of deriving twice.
-    new = resolve_keys(with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = stored_on_touched_dates(spark, path, new)
         # One value per calendar day at most.

@@ -88,3 +88,9 @@ def test_drift_report_counts_structures_once(spark, sf001):
     plan = _plan(departures(tables.messages_in(spark, sf001)))
     assert "BroadcastHashJoin [seq" in plan and "LeftSemi" in plan
     assert "partial_count(1)" not in plan
+
+
+def test_consumer_moves_profiles_once_before_the_stores(spark, sf001):
+    marked = P.with_repeats_marked(P.curated_profiles(tables.messages_in(spark, sf001), TEST_KEY))
+    plan = _plan(marked)
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
