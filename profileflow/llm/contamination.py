@@ -25,6 +25,8 @@ from profileflow.llm.words import LOWER, NOT_ALNUM, covered, find_words, hash_wo
 
 # Words of passages that one pass over the index looks for; more passages take more passes.
 PASS_WORDS = 2_000_000
+# Blocks, of some megabytes each, that a task writes or reads at once.
+FILE_BLOCKS = 8
 # A passage is close by when this many of its rarest terms lie within NEAR_WORDS words. Terms that
 # the corpus lacks don't count, but it has to have more than half of the passage's terms.
 NEAR_TERMS, NEAR_WORDS = 4, 40
@@ -55,7 +57,7 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"keys array<{kind}>, first array<int>, terms array<long>, counts array<int>, positions array<int>"
-    return stored(docs.select(key, text).mapInArrow(blocks, schema), "postings")
+    return stored(docs.select(key, text).mapInArrow(blocks, schema), "postings", FILE_BLOCKS)
 
 
 def _cell(values) -> pa.Array:
