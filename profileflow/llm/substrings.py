@@ -9,7 +9,9 @@ smallest hash:
 1. Neighbouring strings with the same anchor form a piece of text. Pieces whose anchor occurs
    nowhere else repeat nothing.
 2. Of equal pieces, all but the one in the earliest text are repeats as a whole.
-3. Only pieces that share an anchor but differ are left. Shards of them, by anchor, are sorted by
+3. Only pieces that share an anchor but differ are left. A string that two of them share reaches
+   far beyond the anchor on one side at least, so pieces that no other text equals on either side
+   repeat nothing. The others are sorted in shards, by anchor, by
    :class:`~profileflow.llm.suffixes.SuffixArray`, which tells string by string.
 4. An anchor with too many different pieces for one suffix array, such as a common phrase, is
    split further: each of its strings goes by all its bytes, not only those of the anchor.
@@ -29,8 +31,7 @@ from profileflow.llm.suffixes import END, SuffixArray
 from profileflow.llm.words import covered, hash_bytes, hash_runs, least_in_window, mix, text_bytes
 
 EARLIER, SORT, SPLIT = 1, 2, 3
-SHARDS = 4  # suffix arrays per bucket; sorting takes some fifty times the memory of its text
-MOST_PIECES = 1 << 16  # in one suffix array; some 5 MB of text
+MOST_PIECES = 1 << 16  # in one suffix array; some 5 MB of text, and sorting takes fifty times its memory
 
 
 class _Pieces:
@@ -49,11 +50,13 @@ class _Pieces:
         self.start = np.flatnonzero(new)
         self.text = np.searchsorted(self.at, self.start, "right") - 1
         self.count = np.minimum(np.append(self.start[1:], len(self.data)), (self.at[:-1] + strings)[self.text]) - self.start
-        self.anchor = mix(hashes[anchor[self.start]])  # smallest hashes alone would crowd the first buckets
-        self.length = length
+        self.place = anchor[self.start]
+        self.anchor = mix(hashes[self.place])  # smallest hashes alone would crowd the first buckets
+        self.length, self.inner = length, inner
 
     def take(self, own: np.ndarray) -> None:
-        self.start, self.count, self.anchor, self.text = (x[own] for x in (self.start, self.count, self.anchor, self.text))
+        self.start, self.count, self.text = self.start[own], self.count[own], self.text[own]
+        self.place, self.anchor = self.place[own], self.anchor[own]
 
     def classes(self, keys: pa.Array) -> None:
         """Number the distinct pieces by anchor and bytes, and find the earliest text of each."""
@@ -67,6 +70,22 @@ class _Pieces:
         self.own[order] = np.cumsum(new) - 1
         self.content = content
 
+    def sides(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the anchor with the bytes before it and with those after it; 0 if the piece has too few.
+
+        They take half the bytes that a string has besides its anchor, so each string has one of them whole.
+        """
+        half = (self.length - self.inner + 1) // 2
+        place, start = self.place[own], self.start[own]
+        end = start + self.count[own] + self.length - 1
+        found = []
+        for a, b in ((place - half, place + self.inner), (place, place + self.inner + half)):
+            whole = (a >= start) & (b <= end)
+            side = np.zeros(len(own), np.uint32)
+            side[whole] = hash_bytes(self.data, a[whole], b[whole]).astype(np.uint32) | np.uint32(1)
+            found.append(side)
+        return found[0], found[1]
+
     def strings(self, own: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every string of some pieces: piece, place in it, number of its bytes' class.
 
@@ -117,20 +136,24 @@ def remove_repeats(
 
     def ask_pieces(chunk, keys, texts, seen):
         p = candidates(keys, texts, seen)
-        yield from questions(chunk, buckets, p.anchor[p.first], p.content[p.first], p.doc[p.first])
+        yield from questions(chunk, buckets, p.anchor[p.first], p.content[p.first], p.doc[p.first], *p.sides(p.first))
 
-    def compare(anchor, chunk, content, doc):
+    def compare(anchor, chunk, content, doc, before, after):
         content, doc = np.frombuffer(content, np.uint64), np.frombuffer(doc, np.int64)
         order = np.lexsort((doc, content, anchor))
         a, c = anchor[order], content[order]
         new_anchor = np.concatenate([[True], a[1:] != a[:-1]])
         new = new_anchor | np.concatenate([[True], c[1:] != c[:-1]])
-        kinds = np.add.reduceat(new, np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
+        own = order[new]
+        near = np.zeros(len(order), bool)
+        for side in (before, after):
+            near[new] |= _in_several_texts(anchor[own], np.frombuffer(side, np.uint32)[own], doc[own])
+        kinds = np.add.reduceat(near.astype(np.int64), np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
         out = np.empty(len(order), np.uint8)
-        out[order] = np.where(~new, EARLIER, np.where(kinds > MOST_PIECES, SPLIT, np.where(kinds > 1, SORT, 0)))
+        out[order] = np.where(~new, EARLIER, np.where(~near, 0, np.where(kinds > MOST_PIECES, SPLIT, SORT)))
         return [out]
 
-    asked = chunks.each(ask_pieces, question_schema(2), seen)
+    asked = chunks.each(ask_pieces, question_schema(4), seen)
     verdicts = stored(answered(asked, compare, ("verdict",), buckets), "strings")
     width = 2 * length - inner  # bytes of the longest piece
 
@@ -142,11 +165,11 @@ def remove_repeats(
         place = np.arange(width)
         padded = np.concatenate([p.data + np.uint8(1), np.zeros(width, np.uint8)])  # UTF-8 has no byte 255
         strings = np.where(place < size[:, None], padded[p.start[own][:, None] + place], END).astype(np.uint8)
-        yield from questions(chunk, buckets * SHARDS, p.anchor[own], p.doc[own], strings)
+        yield from questions(chunk, buckets, p.anchor[own], p.doc[own], strings)
         if (verdict == SPLIT).any():
             *_, hashes, least = p.strings(p.first[verdict == SPLIT])
             none = np.empty((len(hashes), 0), np.uint8)
-            yield from questions(chunk, buckets * SHARDS, hashes, least, none, first=buckets * SHARDS)
+            yield from questions(chunk, buckets, hashes, least, none, first=buckets)
 
     def later(hashes, chunk, doc, strings):
         """For each piece a bit per string that an earlier text has; for split strings only one."""
@@ -184,7 +207,7 @@ def remove_repeats(
         return found
 
     asked = chunks.each(ask_strings, question_schema(2), seen, verdicts)
-    strings = stored(answered(asked, later, ("later",), buckets * SHARDS), "strings")
+    strings = stored(answered(asked, later, ("later",), buckets), "strings")
     out, kind = ("kept_sha256", "string") if digest_only else ("kept", "binary")
 
     def cut(chunk, keys, texts, seen, verdicts, strings):
@@ -222,6 +245,17 @@ def remove_repeats(
     return chunks.each(cut, schema, seen, verdicts, strings).withColumnRenamed("key", key)
 
 
+def _in_several_texts(anchor: np.ndarray, side: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether another text has the same bytes at this side of the same anchor."""
+    both = anchor ^ side
+    order = np.lexsort((doc, both))
+    heads = np.flatnonzero(np.concatenate([[True], both[order][1:] != both[order][:-1]]))
+    ends = np.append(heads[1:], len(order))
+    several = np.empty(len(order), bool)
+    several[order] = np.repeat(doc[order[heads]] != doc[order[ends - 1]], ends - heads)
+    return several & (side > 0)
+
+
 def _equal_strings(array: SuffixArray, length: int):
     """Groups of suffixes that share ``length`` bytes: places, and True where a group begins."""
     rest = np.zeros(0, np.int64), np.zeros(0, bool)

@@ -19,6 +19,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
 LONG_WORD = 32
+BLOCK = 1 << 14  # places handled at a time where each takes many steps, so that they stay in the cache
 
 # Bytes that end a word: space and the controls from tab to carriage return.
 WHITE = np.zeros(256, bool)
@@ -149,14 +150,17 @@ def hash_words(words: Words) -> np.ndarray:
 
 def hash_runs(data: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` bytes from each place on, as :func:`hash_bytes` gives it."""
-    up, down = _BYTES.to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[:-1], out=sums[1:])
-    n = max(len(data) - size + 1, 0)
-    runs = sums[size:] - sums[:n]
-    runs *= down[:n]
-    runs += np.uint64(size)
-    return mix(runs)
+    found = np.empty(max(len(data) - size + 1, 0), np.uint64)
+    for begin in range(0, len(found), BLOCK):
+        part = data[begin : begin + BLOCK + size - 1]
+        up, down = _BYTES.to(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_VALUES[part] * up[:-1], out=sums[1:])
+        runs = sums[size:] - sums[:-size]
+        runs *= down[: len(runs)]
+        runs += np.uint64(size)
+        found[begin : begin + BLOCK] = mix(runs)
+    return found
 
 
 def hash_items(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -178,10 +182,13 @@ def least_in_window(hashes: np.ndarray, width: int) -> np.ndarray:
     The lowest bits of a value hold how far ahead it is, so that one minimum finds both.
     """
     ahead = np.uint64((1 << (width - 1).bit_length()) - 1)
-    least, reach = hashes & ~ahead, 1
-    while reach < width:
-        shift = min(reach, width - reach)
-        later = least[shift:] + np.uint64(shift)
-        least = np.minimum(later, least[: len(later)], out=later)
-        reach += shift
-    return np.arange(len(least)) + (least & ahead).astype(np.int64)
+    places = np.arange(max(len(hashes) - width + 1, 0))
+    for begin in range(0, len(places), BLOCK):
+        least, reach = hashes[begin : begin + BLOCK + width - 1] & ~ahead, 1
+        while reach < width:
+            shift = min(reach, width - reach)
+            later = least[shift:] + np.uint64(shift)
+            least = np.minimum(later, least[: len(later)], out=later)
+            reach += shift
+        places[begin : begin + BLOCK] += (least & ahead).astype(np.int64)
+    return places

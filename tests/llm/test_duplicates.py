@@ -82,6 +82,17 @@ def test_common_phrase_does_not_fill_a_suffix_array(spark, monkeypatch):
     assert {r["doc_id"]: r["n_removed"] for r in found} == expected
 
 
+def test_texts_that_share_only_a_phrase_are_not_sorted(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = [(i, "".join(rng.choice(list("abcdefgh "), 60)) + "as the saying goes, " + "".join(rng.choice(list("abcdefgh "), 60))) for i in range(40)]
+
+    def none(text, depth):
+        raise AssertionError("nothing here is repeated")
+
+    monkeypatch.setattr(substrings, "SuffixArray", none)
+    assert {r["n_removed"] for r in substrings.remove_repeats(frame(spark, rows)).collect()} == {0}
+
+
 def test_suffix_order_and_shared_prefixes():
     rng = np.random.default_rng(3)
     for depth in (3, 10, 50) * 20:
