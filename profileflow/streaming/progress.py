@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -74,6 +75,23 @@ def start(
             spark.conf.set(key, previous)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give a session other settings for a while.
+
+    A stream notes those of its session with each micro-batch, so they have to be put back before
+    the next one.
+    """
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def finish(query: StreamingQuery) -> None:
     """Wait until the query ends; raise what made it fail."""
     query.awaitTermination()

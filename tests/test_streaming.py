@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 from example_key import TEST_KEY
+from profiles import golden, messages
 from pyspark.sql import functions as F
 
 from profileflow.operators import history as H
@@ -15,6 +16,7 @@ from profileflow.plans.consumer import run_consumer_batch
 from profileflow.schemas import HISTORY_COLUMNS
 from profileflow.sinks import store
 from profileflow.sources import tables
+from profileflow.streaming import consumer
 from profileflow.streaming.consumer import run_consumer_stream
 from profileflow.streaming.progress import bind_output_to_checkpoint
 
@@ -88,6 +90,28 @@ def test_stream_with_restart_and_replay_equals_batch(spark, sf001):
     assert latest == Counter(map(tuple, newest.select(*HISTORY_COLUMNS, "seq").collect()))
 
 
+def test_stores_are_not_written_in_the_few_partitions_of_the_state(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="partitions-")
+    for seq in (0, 5):
+        # Made-up messages of invented people.
+        messages(spark, [golden()], start_seq=seq).coalesce(1).write.mode("append").parquet(f"{root}/landed")
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
+    used = []
+
+    def write(_, curated, *args, **kwargs):
+        used.append([curated.sparkSession.conf.get(name) for name in names])
+        curated.count()  # a batch has to be read for its state to be kept
+
+    monkeypatch.setattr(consumer, "write_curated", write)
+    run_consumer_stream(
+        spark, f"{root}/landed", f"{root}/out", f"{root}/ck", TEST_KEY, max_files_per_trigger=1, state_partitions=2
+    )
+    assert used == [[spark.conf.get(name) for name in names]] * 2
+    for batch in ("0", "1"):
+        with open(f"{root}/ck/offsets/{batch}") as noted:
+            assert '"spark.sql.shuffle.partitions":"2"' in noted.read()
+
+
 def test_output_is_tied_to_one_checkpoint(spark):
     root = tempfile.mkdtemp(prefix="bind-")
     bind_output_to_checkpoint(spark, f"{root}/out", f"{root}/ck-a")
