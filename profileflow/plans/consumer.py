@@ -48,6 +48,7 @@ def write_curated(
     out: ConsumerOutput,
     load_id: str,
     maintain_latest: bool = False,
+    placed: bool = False,
 ) -> None:
     """Fan one curated load out to the stores, history first.
 
@@ -55,7 +56,8 @@ def write_curated(
     (a replayed micro-batch) leaves every table as one successful write would.
 
     The rows are brought together and sorted once, by history key: copies of a message share it
-    too, so each store only filters what is kept of that pass.
+    too, so each store only filters what is kept of that pass. ``placed`` says that the rows come
+    from messages in ranges of their insertion time; then no profile is moved any more.
     """
     curated = P.with_repeats_marked(curated).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -63,7 +65,7 @@ def write_curated(
         # Without a shuffle before the write, small loads would get a file for each partition.
         files = spark.sparkContext.defaultParallelism
         history_rows = P.accepted(messages).where(F.col(P.IS_NEWEST)).select("seq", *P.HISTORY_COLUMNS)
-        store.upsert_history(spark, out.history, history_rows, resolved=True)
+        store.upsert_history(spark, out.history, history_rows, resolved=True, placed=placed)
         sent = Observation(f"delivered-{load_id}")
         documents = P.accepted(messages).select("seq", *P.ANALYTICS_COLUMNS)
         documents = documents.observe(sent, F.count(F.lit(1)).alias("messages"))
@@ -116,7 +118,7 @@ def run_consumer_batch(
     require_utc(spark)
     k = resolve_key(spark, key)
     out = output_at(out_root)
-    write_curated(spark, P.curated_profiles(messages, k, as_of), out, load_id)
+    write_curated(spark, P.curated_profiles(P.by_insertion_time(messages), k, as_of), out, load_id, placed=True)
     return out
 
 
@@ -161,8 +163,8 @@ def write_history(spark: SparkSession, tables_dir: str, key: bytes | None = None
     require_utc(spark)
     k = resolve_key(spark, key)
     path = fresh_output_dir(spark, "history")
-    curated = P.curated_profiles(tables.messages_in(spark, tables_dir), k)
-    store.upsert_history(spark, path, P.history_rows(curated))
+    curated = P.curated_profiles(P.by_insertion_time(tables.messages_in(spark, tables_dir)), k)
+    store.upsert_history(spark, path, P.history_rows(curated), placed=True)
     return store.read_history(spark, path).select(*P.HISTORY_COLUMNS)
 
 

@@ -127,10 +127,15 @@ def _write_history_partitions(rows: DataFrame, path: str, mode: str = "overwrite
     Inside each file rows are clustered by email, newest first, which keeps Parquet
     row-group statistics selective for lookups by email.
     """
+    rows = rows.select(*HISTORY_COLUMNS, "seq", INGEST_DATE)
+    _write_placed_history(rows.repartitionByRange(INGEST_DATE, "email", "insertion_timestamp"), path, mode)
+
+
+def _write_placed_history(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows whose partitions have few dates each, without moving them."""
     require_store_settings(rows.sparkSession)
     (
         rows.select(*HISTORY_COLUMNS, "seq", INGEST_DATE)
-        .repartitionByRange(INGEST_DATE, "email", "insertion_timestamp")
         .sortWithinPartitions(INGEST_DATE, "email", F.col("insertion_timestamp").desc())
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -139,11 +144,14 @@ def _write_history_partitions(rows: DataFrame, path: str, mode: str = "overwrite
     )
 
 
-def upsert_history(spark: SparkSession, path: str, rows: DataFrame, resolved: bool = False) -> None:
+def upsert_history(
+    spark: SparkSession, path: str, rows: DataFrame, resolved: bool = False, placed: bool = False
+) -> None:
     """Merge history rows (with ``seq``) into the table at ``path``.
 
     A new key is inserted; a stored key is replaced when the new row has a higher ``seq``.
-    ``resolved`` says that no key is repeated in ``rows``.
+    ``resolved`` says that no key is repeated in ``rows``, ``placed`` that they are in ranges of
+    their insertion time.
 
     Keys rarely repeat, so the stored side is first probed with the load's keys, reading
     only the key columns of the insertion dates the load touches (a semi-join on the
@@ -156,11 +164,12 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame, resolved: bo
       the checkpoint folder first, so the overwrite never reads the files it replaces.
     """
     require_store_settings(spark)
+    write = _write_placed_history if placed else _write_history_partitions
     new = with_ingest_date(rows.select(*HISTORY_COLUMNS, "seq"))
     if not resolved:
         new = resolve_keys(new)
     if not exists(spark, path):
-        _write_history_partitions(new, path)
+        write(new, path)
         return
     finish_rewrite(spark, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
     # The load is read by the key probe and by the write; keep it instead of deriving twice.
@@ -170,14 +179,14 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame, resolved: bo
         # One value per calendar day at most.
         dates = [r[0] for r in repeated_keys(stored, new).select(INGEST_DATE).distinct().collect()]
         if not dates:
-            _write_history_partitions(new, path, mode="append")
+            write(new, path, mode="append")
             return
         repeated = F.col(INGEST_DATE).isin(dates)
         merged = resolve_keys(read_history(spark, path).where(repeated).unionByName(new.where(repeated)))
         staging = fresh_output_dir(spark, "history-merge")
         merged.write.mode("errorifexists").parquet(staging)
         fresh = new.where(~repeated | F.col(INGEST_DATE).isNull())
-        _write_history_partitions(fresh, path, mode="append")
+        write(fresh, path, mode="append")
     finally:
         new.unpersist()
     rewrite_from(spark, staging, path, HISTORY_STORE_SCHEMA, _write_history_partitions)
@@ -322,8 +331,11 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
 
 
 def replace_history(rows: DataFrame, path: str) -> None:
-    """Replace the history of the dates in ``rows``, which must not be read from the table itself."""
-    _write_history_partitions(rows, path)
+    """Replace the history of the dates in ``rows``, read from another history table and not from this one.
+
+    That table has few files per date, so its rows are written as they are read.
+    """
+    _write_placed_history(rows, path)
 
 
 def replace_loads(documents: DataFrame, path: str) -> None:

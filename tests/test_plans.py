@@ -94,3 +94,13 @@ def test_consumer_moves_profiles_once_before_the_stores(spark, sf001):
     marked = P.with_repeats_marked(P.curated_profiles(tables.messages_in(spark, sf001), TEST_KEY))
     plan = _plan(marked)
     assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
+
+
+def test_placed_messages_are_not_moved_again(spark, sf001):
+    placed = P.by_insertion_time(tables.messages_in(spark, sf001))
+    curated = P.curated_profiles(placed, TEST_KEY)
+    for rows in (P.with_repeats_marked(curated), H.resolve_keys(P.history_rows(curated))):
+        plan = _plan(rows)
+        assert plan.count("Exchange") == 1 and plan.count("from_json") == 1
+        # Raw messages are moved, before anything is parsed.
+        assert plan.index("from_json") < plan.index("Exchange rangepartitioning")

@@ -95,3 +95,18 @@ def test_lost_stores_are_built_again(spark):
     out = output_at(folder())
     assert found_in(reconcile(spark, out, truth)) == {("history", 1): (1, 1, 0), ("analytics", 1): (1, 1, 0)}
     assert contents(spark, out) == contents(spark, truth)
+
+
+def test_only_digests_are_moved_to_compare_rows(spark):
+    rows = spark.range(9).selectExpr("current_date() AS day", "CAST(id AS string) AS text", "id")
+    plan = differences(rows, rows, "day")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(day" in plan and "hashpartitioning(text" not in plan and "text" not in plan.split("sha2")[0]
+
+
+def test_digests_keep_values_apart(spark):
+    schema = "day date, a string, b string"
+    day = dt.date(2024, 1, 1)
+    held = [(day, "x", "1:y"), (day, None, ""), (day, "-", None), (day, "1:", "x")]
+    expected = [(day, "x1:", "y"), (day, "", None), (day, None, "-"), (day, "1", ":x")]
+    found = differences(spark.createDataFrame(held, schema), spark.createDataFrame(expected, schema), "day")
+    assert [tuple(r) for r in found.collect()] == [(day, 4, 4, 4)]
