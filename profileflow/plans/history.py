@@ -130,9 +130,10 @@ def enriched_events(events: DataFrame, history: DataFrame) -> DataFrame:
 
     A user's newest version inserted by the time of the event counts; later ones never do.
     """
-    versions = history.select("email", "insertion_timestamp", F.col("email").alias("known_email"), "gender", "nat", F.col("insertion_timestamp").alias("profile_timestamp"))
-    found = as_of_join(events, versions, "email", "event_ts", "insertion_timestamp", ["known_email", "gender", "nat", "profile_timestamp"])
-    return found.select("event_id", "user_id", "event_type", "event_ts", F.col("known_email").alias("email"), "gender", "nat", "profile_timestamp")
+    versions = history.select("email", "insertion_timestamp", "gender", "nat", F.col("insertion_timestamp").alias("profile_timestamp"))
+    found = as_of_join(events, versions, "email", "event_ts", "insertion_timestamp", ["gender", "nat", "profile_timestamp"])
+    email = F.when(F.col("profile_timestamp").isNotNull(), F.col("email")).alias("email")
+    return found.select("event_id", "user_id", "event_type", "event_ts", email, "gender", "nat", "profile_timestamp")
 
 
 def link_people(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:

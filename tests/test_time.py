@@ -23,8 +23,9 @@ from profileflow.streaming.gaps import feed_gaps, read_gaps, run_gap_stream
 at = lambda minutes: BASE_TIME + dt.timedelta(minutes=minutes)
 
 
+@pytest.mark.parametrize("busy_rows", [0, 100, 10**5])
 @pytest.mark.parametrize("slot_seconds", [60, 7200, 10**7])
-def test_as_of_join(spark, slot_seconds):
+def test_as_of_join(spark, slot_seconds, busy_rows):
     rng = random.Random(2)
     # One user has most versions and most questions.
     users = ["busy"] * 8 + ["a", "b", "c", "unseen"]
@@ -33,7 +34,7 @@ def test_as_of_join(spark, slot_seconds):
     asked += asked[:20]
     left = spark.createDataFrame([(i, u, t if t is None else at(t), "own") for i, u, t in asked], "id int, user string, time timestamp, _at string")
     right = spark.createDataFrame([(u, at(t), n, t) for (u, t), n in versions.items()], "user string, since timestamp, nat string, made int")
-    found = Counter((r["id"], r["nat"], r["made"]) for r in as_of_join(left, right, "user", "time", "since", ["nat", "made"], slot_seconds).collect())
+    found = Counter((r["id"], r["nat"], r["made"]) for r in as_of_join(left, right, "user", "time", "since", ["nat", "made"], slot_seconds, busy_rows).collect())
 
     def newest(user, time):
         made = max((t for u, t in versions if u == user and time is not None and t <= time), default=None)
@@ -44,6 +45,13 @@ def test_as_of_join(spark, slot_seconds):
     assert as_of_join(left, right.limit(0), "user", "time", "since", ["nat"]).where("nat IS NULL").count() == len(asked)
 
 
+def test_as_of_join_moves_versions_once(spark):
+    rows = spark.range(9).selectExpr("id AS user", "timestamp_seconds(id) AS time")
+    plan = as_of_join(rows, rows, "user", "time", "time", ["user"])._jdf.queryExecution().executedPlan().toString()
+    # One shuffle for all rows; the other two are for the slots of busy keys.
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning(_by") <= 3
+
+
 def test_every_day_is_what_its_last_moment_gives(spark):
     rng = random.Random(5)
     people = [golden(email=f"{rng.choice('aaab')}{rng.randint(0, 3)}@example.com", nat=rng.choice(["DE", "FR", None])) for _ in range(60)]
