@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from profileflow.functions import crypto
-from profileflow.operators.numbering import number_rows, with_previous
+from profileflow.operators.busy import BUSY_ROWS, SLOT, with_slots
+from profileflow.operators.numbering import number_rows
 from profileflow.schemas import HISTORY_COLUMNS, HISTORY_KEY
 
 INGEST_DATE = "ingest_date"
@@ -123,13 +124,21 @@ COMPARED = {
 }
 
 
-def version_diffs(history: DataFrame) -> DataFrame:
+def version_diffs(history: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """For every version but a user's first, what differs from the version just before it.
 
-    Encryption is deterministic, so equal ciphertexts mean equal values.
+    Encryption is deterministic, so equal ciphertexts mean equal values. The versions of users with
+    more than ``busy_rows`` are compared in slots of time, each with the last version before it.
     """
     columns = [*HISTORY_KEY, *COMPARED.values()]
-    before = {c: f"previous_{c}" for c in columns} | {"insertion_timestamp": "previous_timestamp"}
-    rows = with_previous(history.select(*columns), [F.col(c) for c in HISTORY_KEY], before)
-    changed = [(~F.col(c).eqNullSafe(F.col(before[c]))).alias(flag) for flag, c in COMPARED.items()]
-    return rows.where(F.col("email") == F.col("previous_email")).select(*HISTORY_KEY, "previous_timestamp", *changed)
+    rows = with_slots(history.select(*columns).where("email IS NOT NULL"), "email", "insertion_timestamp", busy_rows)
+    last = rows.where(F.col(SLOT).isNotNull()).groupBy("email", SLOT).agg(
+        F.max_by(F.struct(*columns), "insertion_timestamp").alias("_last")
+    )
+    following = F.lead(SLOT).over(Window.partitionBy("email").orderBy(SLOT))
+    handed = last.select("_last", following.alias(SLOT)).where(F.col(SLOT).isNotNull()).select("_last.*", SLOT)
+    both = rows.withColumn("_handed", F.lit(False)).unionByName(handed.withColumn("_handed", F.lit(True)))
+    order = Window.partitionBy("email", SLOT).orderBy("insertion_timestamp")
+    changed = [(~F.col(c).eqNullSafe(F.lag(c).over(order))).alias(flag) for flag, c in COMPARED.items()]
+    compared = both.select(*HISTORY_KEY, F.lag("insertion_timestamp").over(order).alias("previous_timestamp"), *changed, "_handed")
+    return compared.where(~F.col("_handed") & F.col("previous_timestamp").isNotNull()).drop("_handed")

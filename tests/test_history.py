@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 from collections import Counter
 
 from example_key import TEST_KEY
-from profiles import golden, messages
+from profiles import BASE_TIME, golden, messages
 from pyspark.sql import functions as F
 
 from profileflow.operators import history as H
 from profileflow.operators import profiles as P
 from profileflow.operators.numbering import number_rows
-from profileflow.plans.consumer import output_at, run_consumer_batch
+from profileflow.plans.consumer import consumer_tables, output_at, run_consumer_batch
 from profileflow.sinks import store
 
 
@@ -112,3 +113,26 @@ def test_number_rows_with_adaptive_ranges(spark):
     got = sorted(out, key=lambda r: r.position)
     assert [r.position for r in got] == list(range(1, 20001))
     assert [(r.v, r.id) for r in got] == sorted(((r.v, r.id) for r in out), key=lambda x: (x[0], -x[1]))
+
+
+def test_version_diffs_of_busy_and_ordinary_users(spark):
+    # Made-up versions: one user has most of them, spread over some days.
+    rng = random.Random(4)
+    times = {(rng.choice(["busy"] * 9 + ["a", "b", "once"]), rng.randint(0, 5000)) for _ in range(400)}
+    rows = [(u, BASE_TIME + dt.timedelta(minutes=m), *[rng.choice("xy") for _ in range(4)], rng.choice(["z", None])) for u, m in times]
+    history = spark.createDataFrame(rows, "email string, insertion_timestamp timestamp, complete_name string, complete_address string, nat string, phone string, cell string")
+    wanted, before = set(), {}
+    for r in sorted(rows, key=lambda r: r[:2]):
+        if old := before.get(r[0]):
+            wanted.add((r[0], r[1], old[1], *[x != y for x, y in zip(r[2:], old[2:], strict=True)]))
+        before[r[0]] = r
+    utc = lambda t: t.replace(tzinfo=dt.timezone.utc)
+    for busy_rows in (0, 50, 10**5):
+        found = H.version_diffs(history, busy_rows)
+        assert sorted((r[0], utc(r[1]), utc(r[2]), *r[3:]) for r in found.collect()) == sorted((r[0], utc(r[1]), utc(r[2]), *r[3:]) for r in wanted)
+    assert H.version_diffs(history.limit(0)).count() == 0
+
+
+def test_versions_are_moved_once_to_be_compared(spark, sf001):
+    plan = H.version_diffs(store.read_history(spark, consumer_tables(spark, sf001, TEST_KEY).history))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ExistingRDD" not in plan
